@@ -1,24 +1,34 @@
-"""Shared pieces of the named jobs: reading inputs and ranking top-k lists."""
+"""Shared pieces of the named jobs: reading inputs and the stored reference SQL."""
 
 from __future__ import annotations
 
 import os
+import re
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from churnwatch.functions.timewin import DEFAULT_AS_OF
 from churnwatch.operators.features import customer_features
+from churnwatch.operators.reports import top_k
 from churnwatch.operators.scoring import predict
 from churnwatch.sources.tables import Tables
 
 SQL_DIR = os.path.dirname(__file__)
 
 
+_INCLUDE = re.compile(r"@([a-z_0-9]+)")
+
+
 def reference_sql(name: str) -> str:
-    """The DuckDB statement stored beside the jobs that states what ``name`` returns."""
+    """The DuckDB statement stored beside the jobs that states what ``name`` returns.
+
+    ``@other`` inside a statement stands for the statement in ``other.sql``,
+    so shared parts (features, scores, the analyst view) are written once.
+    """
     with open(os.path.join(SQL_DIR, f"{name}.sql"), encoding="utf-8") as handle:
-        return handle.read()
+        text = handle.read()
+    body = "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
+    return _INCLUDE.sub(lambda m: reference_sql(m.group(1)), body).strip().rstrip(";")
 
 
 def features_of(t: Tables, as_of=DEFAULT_AS_OF, join_fanout: bool = False) -> DataFrame:
@@ -32,14 +42,3 @@ def predictions_of(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 def tables(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
-
-
-def top_k(df: DataFrame, order: list[Column], k: int, columns: list[str]) -> DataFrame:
-    """The first ``k`` rows in ``order`` numbered ``rank`` 1 upward.
-
-    ``orderBy().limit()`` runs as a per-partition top-k followed by one small
-    merge, so no partition ever holds more than ``k`` candidate rows.
-    """
-    head = df.orderBy(*order).limit(k)
-    ranked = head.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-    return ranked.select("rank", *columns)
