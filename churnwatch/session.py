@@ -15,7 +15,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session time, ANSI arithmetic (overflow
-# raises instead of wrapping), adaptive execution with partition coalescing
+# raises instead of wrapping), JSON objects with a repeated key keep the last
+# value (as common JSON parsers do), adaptive execution with partition coalescing
 # and runtime skew splitting for joins on hot keys, and no web UI.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -26,6 +27,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

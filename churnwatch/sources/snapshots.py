@@ -39,14 +39,23 @@ class SnapshotStore:
     def _dir(self, snapshot_id: int, name: str) -> str:
         return f"{self.path}/snapshot_id={snapshot_id}/{name}"
 
-    def publish(self, tables: dict[str, DataFrame], as_of: dt.datetime,
-                snapshot_id: int | None = None) -> int:
-        """Write every table of the snapshot, then index it; returns its id."""
+    def publish(self, tables: dict, as_of: dt.datetime, snapshot_id: int | None = None) -> int:
+        """Write every table of the snapshot in order, then index it; returns its id.
+
+        A table may be given as a function of a reader for the tables already
+        written to this snapshot, so a later table can be derived from the
+        stored form of an earlier one instead of recomputing it.
+        """
         if snapshot_id is None:
             latest = self.latest_id()
             snapshot_id = 1 if latest is None else latest + 1
+
+        def written(name: str) -> DataFrame:
+            return self.spark.read.parquet(self._dir(snapshot_id, name))
+
         for name, df in tables.items():
-            df.write.mode("overwrite").parquet(self._dir(snapshot_id, name))
+            frame = df(written) if callable(df) else df
+            frame.write.mode("overwrite").parquet(self._dir(snapshot_id, name))
         self.spark.createDataFrame([(snapshot_id, as_of)], INDEX_SCHEMA) \
             .write.mode("append").parquet(self.index_path)
         return snapshot_id
