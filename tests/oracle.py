@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -22,7 +23,7 @@ def duck_frame(sql: str, root: str) -> pd.DataFrame:
 
 
 def _norm(value):
-    if value is None:
+    if value is None or value is pd.NA or value is pd.NaT:
         return None
     if isinstance(value, float):
         if math.isnan(value):
@@ -32,6 +33,10 @@ def _norm(value):
         return bytes(value)
     if hasattr(value, "to_pydatetime"):
         return value.to_pydatetime().replace(tzinfo=None)
+    if isinstance(value, dt.datetime):
+        return value.replace(tzinfo=None)
+    if isinstance(value, dt.date):
+        return dt.datetime(value.year, value.month, value.day)
     if hasattr(value, "item"):
         return _norm(value.item())
     return value
