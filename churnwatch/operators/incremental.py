@@ -73,3 +73,12 @@ def newly_high(previous: DataFrame, current: DataFrame) -> DataFrame:
     joined = now.join(before, "customer_id", "left")
     return joined.filter(F.col("previous_class").isNull() | (F.col("previous_class") != "HIGH")) \
         .select("customer_id", "previous_class", "churn_score")
+
+
+def transitions(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """Distinct customers per (previous class, current class); NULL means absent."""
+    now = current.groupBy("customer_id").agg(F.max("risk_class").alias("current_class"))
+    before = previous.groupBy("customer_id").agg(F.max("risk_class").alias("previous_class"))
+    both = now.join(before, "customer_id", "full")
+    return both.groupBy("previous_class", "current_class").agg(
+        F.count(F.lit(1)).alias("customers"))

@@ -95,3 +95,21 @@ def predict(features: DataFrame, customers: DataFrame, as_of=DEFAULT_AS_OF,
         points_to_score("score_points").alias("churn_score"),
         risk_class_of_points("score_points").alias("risk_class"),
         ts_literal(as_of).alias("computed_at"))
+
+
+RULE_NAMES = ("large_wires", "many_cases", "unhappy_cases", "many_errors", "low_activity")
+
+
+def rule_hits(features: DataFrame, rules=DEFAULT_RULES, names=RULE_NAMES) -> DataFrame:
+    """Per rule: how many feature rows it fires for, and their share of all rows.
+
+    One aggregation computes every rule's count; ``unpivot`` turns the single
+    result row into one row per rule.
+    """
+    agg = features.agg(F.count(F.lit(1)).alias("rows"), *[
+        F.sum(F.when(rule.fires(), F.lit(1)).otherwise(F.lit(0))).cast("long").alias(name)
+        for rule, name in zip(rules, names)])
+    long = agg.unpivot(["rows"], list(names), "rule", "customers")
+    return long.select(
+        "rule", F.coalesce("customers", F.lit(0)).cast("long").alias("customers"),
+        F.when(F.col("rows") > 0, F.col("customers") / F.col("rows")).alias("share"))

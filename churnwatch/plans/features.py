@@ -45,8 +45,9 @@ def churn_predictions(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Da
     return predictions_of(tables(spark, root), as_of)
 
 
-def _single_feature(spark, root, as_of, name: str) -> DataFrame:
-    return features_of(tables(spark, root), as_of).select("customer_id", name)
+def rule_hits(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per churn rule, how many customers it fires for and their share."""
+    return scoring.rule_hits(features_of(tables(spark, root), as_of))
 
 
 def txn_count_30d(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -67,9 +67,7 @@ def incremental_features(spark: SparkSession, root: str, prev_as_of=PREVIOUS_AS_
     return snaps.read("features")
 
 
-def new_high_risk(spark: SparkSession, root: str, prev_as_of=PREVIOUS_AS_OF,
-                  as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Customers HIGH now who were not HIGH at the previous reporting time."""
+def _two_predictions(spark: SparkSession, root: str, prev_as_of, as_of):
     prev_as_of, as_of = as_timestamp(prev_as_of), as_timestamp(as_of)
     t = tables(spark, root)
     current = predict(customer_features(t.customers, t.accounts, t.ledger, t.logs, t.cases,
@@ -77,4 +75,18 @@ def new_high_risk(spark: SparkSession, root: str, prev_as_of=PREVIOUS_AS_OF,
     customers, accounts, ledger, logs, cases = _history_until(spark, root, prev_as_of)
     previous = predict(customer_features(customers, accounts, ledger, logs, cases,
                                          as_of=prev_as_of), customers, prev_as_of)
+    return previous, current
+
+
+def new_high_risk(spark: SparkSession, root: str, prev_as_of=PREVIOUS_AS_OF,
+                  as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Customers HIGH now who were not HIGH at the previous reporting time."""
+    previous, current = _two_predictions(spark, root, prev_as_of, as_of)
     return incremental.newly_high(previous, current)
+
+
+def risk_transitions(spark: SparkSession, root: str, prev_as_of=PREVIOUS_AS_OF,
+                     as_of=DEFAULT_AS_OF) -> DataFrame:
+    """How many customers moved between risk classes since the previous reporting time."""
+    previous, current = _two_predictions(spark, root, prev_as_of, as_of)
+    return incremental.transitions(previous, current)

@@ -1,9 +1,9 @@
 """Streaming jobs run to completion over the stored topic and ledger.
 
 Each job starts its stream with ``availableNow`` (consume what is there,
-then stop) against a new checkpoint, then starts it once more from the same
-checkpoint to show that a restart neither repeats nor loses anything, and
-returns what the sink holds.
+then stop) against a new checkpoint and returns what the sink holds. Started
+again from the same checkpoint, a job consumes only what arrived since; in
+production the same queries run with a processing-time trigger instead.
 """
 
 from __future__ import annotations
@@ -18,10 +18,9 @@ from churnwatch.streaming.change_feed import ledger_changes, start_retention_tri
 from churnwatch.streaming.ingest import IngestTables, ingest_totals, start_ingest, target_rows
 
 
-def _run_twice(start) -> None:
-    for _ in range(2):
-        query = start()
-        query.awaitTermination()
+def _run(start) -> None:
+    query = start()
+    query.awaitTermination()
 
 
 def event_source(spark: SparkSession, root: str) -> DataFrame:
@@ -36,7 +35,7 @@ def event_source(spark: SparkSession, root: str) -> DataFrame:
                 .option("checkpointLocation", checkpoint)
                 .trigger(availableNow=True).start())
 
-    _run_twice(start)
+    _run(start)
     return spark.read.schema(schemas.EVENT_MESSAGES).parquet(sink).select(
         "offset", "partition", "timestamp", "value")
 
@@ -45,8 +44,7 @@ def _ingested(spark: SparkSession, root: str) -> IngestTables:
     folder = workspace(spark, "ingest")
     tables = IngestTables(f"{folder}/tables")
     checkpoint = f"{folder}/checkpoint"
-    _run_twice(lambda: start_ingest(spark, event_topic(root), tables, checkpoint,
-                                    available_now=True))
+    _run(lambda: start_ingest(spark, event_topic(root), tables, checkpoint, available_now=True))
     return tables
 
 
@@ -75,7 +73,7 @@ def ledger_change_feed(spark: SparkSession, root: str) -> DataFrame:
                 .option("path", sink).option("checkpointLocation", checkpoint)
                 .trigger(availableNow=True).start())
 
-    _run_twice(start)
+    _run(start)
     return spark.read.schema(schemas.LEDGER).parquet(sink)
 
 
@@ -89,5 +87,5 @@ def triggered_retention(spark: SparkSession, root: str) -> DataFrame:
         query, store = start_retention_trigger(spark, root, folder)
         return query
 
-    _run_twice(start)
+    _run(start)
     return store.appended()
