@@ -31,48 +31,47 @@ UNROUTED = "unrouted"
 _ISO_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 _ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 _DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
-_NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE", "DECIMAL")
+_JSON_NUMBER = r"^-?\d"
+_OPENS_OBJECT = r"^\s*\{"
+_CLOSES_OBJECT = r"\}\s*$"
 
 
-def _variant_type(v: Column) -> Column:
-    return F.schema_of_variant(v)
-
+def _field(payload: Column, name: str) -> Column:
+    """The payload's field as a variant; SQL NULL when the key is absent."""
+    return F.variant_get(payload, f"$.{name}", "variant")
 
-def _is_object(v: Column) -> Column:
-    return F.coalesce(_variant_type(v).startswith("OBJECT"), F.lit(False))
 
+def message_variant(value: Column) -> Column:
+    """The parsed message when it is valid UTF-8 JSON text of an object, else NULL.
 
-def _is_number(v: Column) -> Column:
-    t = _variant_type(v)
-    out = F.lit(False)
-    for name in _NUMBER_TYPES:
-        out = out | t.startswith(name)
-    return F.coalesce(out, F.lit(False))
+    Valid JSON text that starts with '{' and ends with '}' is an object, so
+    no schema of the parsed value has to be built to tell.
+    """
+    text = value.cast("string")
+    looks_like_object = text.rlike(_OPENS_OBJECT) & text.rlike(_CLOSES_OBJECT)
+    return F.when(F.is_valid_utf8(text) & looks_like_object, F.try_parse_json(text))
 
 
-def _field(payload: Column, name: str) -> Column:
-    """The payload's field as a variant; SQL NULL when the key is absent."""
-    return F.variant_get(payload, f"$.{name}", "variant")
+def envelope_parts(v: Column) -> tuple[Column, Column, Column, Column]:
+    """(event_type, payload variant, payload JSON text, reason) of a parsed message."""
+    ok = v.isNotNull()
+    event_type = F.when(_field(v, "event_type").isNull(), F.lit("TXN")).otherwise(
+        F.try_variant_get(v, "$.event_type", "string"))
+    payload_v = F.coalesce(_field(v, "payload"), v)
+    payload_text = F.when(~F.is_variant_null(payload_v), F.to_json(payload_v))
+    payload_is_object = F.coalesce(payload_text.startswith("{"), F.lit(False))
+    reason = (F.when(~ok, F.lit("bad_json"))
+               .when(~F.coalesce(event_type.isin(*ROUTES), F.lit(False)), F.lit("unknown_type"))
+               .when(~payload_is_object, F.lit("bad_payload")))
+    return F.when(ok, event_type), payload_v, F.when(ok, payload_text), reason
 
 
 def decode(raw: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``event_type``, ``payload`` (JSON text) and ``reason`` to each message."""
-    text = F.col(value_col).cast("string")
-    trimmed = F.rtrim(text)
-    v = F.when(F.is_valid_utf8(text) & trimmed.endswith("}"), F.try_parse_json(text))
-    ok = _is_object(v)
-    type_v = _field(v, "event_type")
-    payload_v = F.coalesce(_field(v, "payload"), v)
-    event_type = F.when(type_v.isNull(), F.lit("TXN")).otherwise(
-        F.try_variant_get(v, "$.event_type", "string"))
-    payload = F.when(~F.is_variant_null(payload_v), F.to_json(payload_v))
-    reason = (F.when(~ok, F.lit("bad_json"))
-               .when(~F.coalesce(event_type.isin(*ROUTES), F.lit(False)), F.lit("unknown_type"))
-               .when(~_is_object(payload_v), F.lit("bad_payload")))
-    return raw.select("*",
-                      F.when(ok, event_type).alias("event_type"),
-                      F.when(ok, payload).alias("payload"),
-                      reason.alias("reason"))
+    with_v = raw.withColumn("__message", message_variant(F.col(value_col)))
+    event_type, _, payload_text, reason = envelope_parts(F.col("__message"))
+    return with_v.select(*raw.columns, event_type.alias("event_type"),
+                         payload_text.alias("payload"), reason.alias("reason"))
 
 
 def route_of(event_type: str | Column = "event_type", reason: str | Column = "reason") -> Column:
@@ -90,10 +89,6 @@ def routed(decoded: DataFrame, event_type: str) -> DataFrame:
     return decoded.filter(F.col("reason").isNull() & (F.col("event_type") == event_type))
 
 
-def _payload_variant() -> Column:
-    return F.try_parse_json(F.col("payload"))
-
-
 def _text(p: Column, name: str) -> Column:
     """A field as text: strings as they are, numbers as their text, NULL if absent."""
     return F.try_variant_get(p, f"$.{name}", "string")
@@ -112,25 +107,19 @@ def _date(p: Column, name: str) -> Column:
 
 def _amount(p: Column, name: str) -> Column:
     """A JSON number, or text holding a decimal number, as double; else NULL."""
-    f = _field(p, name)
     s = _text(p, name)
-    return (F.when(_is_number(f), F.try_variant_get(p, f"$.{name}", "double"))
-             .when(F.schema_of_variant(f) == "STRING",
-                   F.when(s.rlike(_DECIMAL_TEXT), s.try_cast("double"))))
+    return F.when(s.rlike(_DECIMAL_TEXT), s.try_cast("double"))
 
 
 def _number(p: Column, name: str) -> Column:
     """A JSON number as double; text and anything else NULL."""
-    return F.when(_is_number(_field(p, name)), F.try_variant_get(p, f"$.{name}", "double"))
+    return F.when(F.to_json(_field(p, name)).rlike(_JSON_NUMBER),
+                  F.try_variant_get(p, f"$.{name}", "double"))
 
 
-def parse_transactions(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Ledger rows from TXN messages, keeping ``offset``, ``partition`` and ``keep``."""
-    rows = routed(decoded, "TXN").select("offset", "partition", *keep,
-                                         _payload_variant().alias("p"))
-    p = F.col("p")
-    return rows.select(
-        "offset", "partition", *keep,
+def ledger_columns(p: Column) -> list[Column]:
+    """The eight ledger columns from a TXN payload variant."""
+    return [
         _text(p, "transaction_ref").alias("transaction_ref"),
         _text(p, "account_id").alias("account_id"),
         _timestamp(p, "posting_date").alias("posting_date"),
@@ -138,23 +127,54 @@ def parse_transactions(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
         _amount(p, "amount").alias("amount"),
         cut(blank_if_null(_text(p, "merchant_description")), 255).alias("merchant_description"),
         cut(blank_if_null(_text(p, "merchant_category_code")), 10).alias("merchant_category_code"),
-        cut(blank_if_null(_text(p, "channel_id")), 20).alias("channel_id"))
+        cut(blank_if_null(_text(p, "channel_id")), 20).alias("channel_id")]
 
 
-def parse_logs(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """App-log rows from LOG messages; NULLs and lengths as sent."""
-    rows = routed(decoded, "LOG").select("offset", "partition", *keep,
-                                         _payload_variant().alias("p"))
-    p = F.col("p")
-    return rows.select(
-        "offset", "partition", *keep,
+def log_columns(p: Column) -> list[Column]:
+    """The seven app-log columns from a LOG payload variant, as sent."""
+    return [
         _text(p, "log_id").alias("log_id"),
         _text(p, "customer_id").alias("customer_id"),
         _text(p, "event_type").alias("event_type"),
         _timestamp(p, "event_timestamp").alias("event_timestamp"),
         _text(p, "device_os").alias("device_os"),
         _text(p, "page_url").alias("page_url"),
-        _text(p, "error_code").alias("error_code"))
+        _text(p, "error_code").alias("error_code")]
+
+
+def user_columns(p: Column, stored_at: Column) -> list[Column]:
+    """The customer columns from a USER payload variant; ``created_at`` = ``stored_at``."""
+    return [
+        _text(p, "customer_id").alias("customer_id"),
+        _text(p, "full_name").alias("full_name"),
+        _text(p, "email").alias("email"),
+        _text(p, "segment").alias("segment"),
+        _date(p, "join_date").alias("join_date"),
+        _number(p, "risk_profile_score").alias("risk_profile_score"),
+        stored_at.alias("created_at")]
+
+
+def arrival_time() -> Column:
+    """The broker arrival time without zone: the default ``created_at`` of sign-ups."""
+    return F.col("timestamp").cast("timestamp_ntz")
+
+
+def _payload_variant() -> Column:
+    return F.try_parse_json(F.col("payload"))
+
+
+def parse_transactions(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Ledger rows from TXN messages, keeping ``offset``, ``partition`` and ``keep``."""
+    rows = routed(decoded, "TXN").select("offset", "partition", *keep,
+                                         _payload_variant().alias("p"))
+    return rows.select("offset", "partition", *keep, *ledger_columns(F.col("p")))
+
+
+def parse_logs(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """App-log rows from LOG messages; NULLs and lengths as sent."""
+    rows = routed(decoded, "LOG").select("offset", "partition", *keep,
+                                         _payload_variant().alias("p"))
+    return rows.select("offset", "partition", *keep, *log_columns(F.col("p")))
 
 
 def parse_users(decoded: DataFrame, keep: tuple[str, ...] = (),
@@ -164,21 +184,12 @@ def parse_users(decoded: DataFrame, keep: tuple[str, ...] = (),
     ``created_at`` is the time the row is stored; by default the message's
     arrival time, so a replayed batch stores identical rows.
     """
-    stored = stored_at if stored_at is not None else \
-        F.col("timestamp").cast("timestamp_ntz")
+    stored = stored_at if stored_at is not None else arrival_time()
     rows = routed(decoded, "USER").select("offset", "partition", *keep,
                                           stored.alias("stored_at"),
                                           _payload_variant().alias("p"))
-    p = F.col("p")
-    return rows.select(
-        "offset", "partition", *keep,
-        _text(p, "customer_id").alias("customer_id"),
-        _text(p, "full_name").alias("full_name"),
-        _text(p, "email").alias("email"),
-        _text(p, "segment").alias("segment"),
-        _date(p, "join_date").alias("join_date"),
-        _number(p, "risk_profile_score").alias("risk_profile_score"),
-        F.col("stored_at").alias("created_at"))
+    return rows.select("offset", "partition", *keep,
+                       *user_columns(F.col("p"), F.col("stored_at")))
 
 
 PARSERS = {"TXN": parse_transactions, "LOG": parse_logs, "USER": parse_users}

@@ -38,6 +38,7 @@ from pyspark.sql import functions as F
 from churnwatch.functions.exact import (SENTIMENT_UNIT, cents_to_money, exact_mean,
                                         to_cents, to_units)
 from churnwatch.functions.timewin import DEFAULT_AS_OF, trailing_window, ts_literal
+from churnwatch.operators.skew import DEFAULT_ROWS_PER_TASK, salted_join
 
 FEATURE_COLUMNS = ["txn_count_30d", "total_spend_30d", "wire_out_30d", "error_count_30d",
                    "support_cases_30d", "avg_sentiment", "active_days_30d"]
@@ -56,18 +57,20 @@ def recent_ledger(ledger: DataFrame, as_of=DEFAULT_AS_OF, days: int = 30) -> Dat
 
 
 def ledger_summary(accounts: DataFrame, ledger: DataFrame, as_of=DEFAULT_AS_OF,
-                   days: int = 30) -> DataFrame:
+                   days: int = 30, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """Per customer: distinct refs and exact spend and wire sums, in cents.
 
     Ledger rows reach a customer through each distinct ownership pair of their
-    account; rows on unknown accounts reach nobody.
+    account; rows on unknown accounts reach nobody. The ledger-to-owner join
+    is salted, so an account holding a large share of the ledger is joined by
+    several tasks (see ``operators.skew``).
     """
     recent = recent_ledger(ledger, as_of, days).select(
         "account_id", "transaction_ref",
         to_cents("amount").alias("cents"),
         F.when(F.col("transaction_code") == WIRE_CODE, to_cents("amount"))
          .otherwise(F.lit(0)).alias("wire_cents"))
-    owned = recent.join(account_owners(accounts), "account_id")
+    owned = salted_join(recent, account_owners(accounts), "account_id", "inner", rows_per_task)
     return owned.groupBy("customer_id").agg(
         F.count_distinct("transaction_ref").alias("txn_count_30d"),
         F.sum("cents").alias("spend_cents"),
@@ -121,10 +124,11 @@ def _fanout_ledger(customers: DataFrame, accounts: DataFrame, ledger: DataFrame,
 
 def customer_features(customers: DataFrame, accounts: DataFrame, ledger: DataFrame,
                       logs: DataFrame, cases: DataFrame, as_of=DEFAULT_AS_OF,
-                      days: int = 30, join_fanout: bool = False) -> DataFrame:
+                      days: int = 30, join_fanout: bool = False,
+                      rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """One row per distinct customer id with the seven features and ``computed_at``."""
     ids = customers.select("customer_id").distinct()
-    led = ledger_summary(accounts, ledger, as_of, days)
+    led = ledger_summary(accounts, ledger, as_of, days, rows_per_task)
     lg = log_summary(logs, as_of, days)
     cs = case_summary(cases, as_of, days)
     joined = ids.join(led, "customer_id", "left").join(lg, "customer_id", "left") \

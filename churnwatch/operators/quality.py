@@ -17,18 +17,22 @@ from pyspark.sql import functions as F
 from churnwatch.sources import schemas
 
 
-def first_failure(table: str, columns: list[str]) -> Column:
-    """Text naming the first column (in table order) that breaks the contract."""
+def first_failure(table: str, columns: list[str], prefix: str = "") -> Column:
+    """Text naming the first column (in table order) that breaks the contract.
+
+    ``prefix`` addresses the columns inside a struct (``"row."``).
+    """
     required = set(schemas.REQUIRED[table])
     limits = schemas.MAX_LENGTH[table]
     order = schemas.BASE_TABLES[table].fieldNames()
     reason = F.lit(None).cast("string")
     for name in reversed([c for c in order if c in columns]):
+        col = F.col(f"{prefix}{name}")
         if name in limits:
-            reason = F.when(F.char_length(F.col(name)) > limits[name],
+            reason = F.when(F.char_length(col) > limits[name],
                             F.lit(f"{name}: longer than {limits[name]} characters")).otherwise(reason)
         if name in required:
-            reason = F.when(F.col(name).isNull(), F.lit(f"{name}: missing")).otherwise(reason)
+            reason = F.when(col.isNull(), F.lit(f"{name}: missing")).otherwise(reason)
     return reason
 
 

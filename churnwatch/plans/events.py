@@ -12,10 +12,12 @@ from churnwatch.plans.common import tables
 from churnwatch.session import workspace
 from churnwatch.sources.tables import read_event_messages, table_path
 from churnwatch.sources.topic import TopicConfig, publish, read_batch
+from churnwatch.streaming.ingest import spread
 
 
 def decoded_messages(spark: SparkSession, root: str) -> DataFrame:
-    return events.decode(read_event_messages(spark, root))
+    """Decoded messages; a topic dump in few files is spread over the cores first."""
+    return events.decode(spread(read_event_messages(spark, root)))
 
 
 def decode_events(spark: SparkSession, root: str) -> DataFrame:

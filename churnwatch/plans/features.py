@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from churnwatch.functions.timewin import DEFAULT_AS_OF, trailing_window
 from churnwatch.operators import features as feat
 from churnwatch.operators import scoring
+from churnwatch.operators.skew import salted_join
 from churnwatch.plans.common import features_of, predictions_of, tables
 from churnwatch.sources.tables import read_table
 
@@ -131,12 +132,20 @@ def join_customer_accounts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def join_recent_transactions(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Each account row with its ledger rows of the last 30 days; idle accounts kept."""
+    """Each account row with its ledger rows of the last 30 days; idle accounts kept.
+
+    Written as a salted inner join plus the idle accounts instead of an outer
+    join, so a hot account's ledger rows are joined by several tasks (an
+    outer join could not split the ledger side). The idle accounts come from
+    an anti-join against the distinct account ids of the window.
+    """
     t = tables(spark, root)
     recent = feat.recent_ledger(t.ledger, as_of).select(
         "account_id", "transaction_ref", "posting_date", "transaction_code", "amount")
-    return t.accounts.select("account_id", "customer_id").join(
-        recent, "account_id", "left").select(
+    accounts = t.accounts.select("account_id", "customer_id")
+    matched = salted_join(recent, accounts, "account_id", "inner")
+    idle = accounts.join(recent.select("account_id").distinct(), "account_id", "left_anti")
+    return matched.unionByName(idle, allowMissingColumns=True).select(
         "account_id", "customer_id", "transaction_ref", "posting_date",
         "transaction_code", "amount")
 

@@ -85,12 +85,15 @@ def _stored_predictions(spark: SparkSession, root: str, as_of, folder: str) -> D
 def retention_run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, run_id: int = 1,
                   cap: int = outreach.DEFAULT_CAP,
                   model: outreach.TextModel | None = None) -> DataFrame:
-    """One run against a new intervention log seeded with the stored one."""
+    """One run against a new intervention log seeded with the stored one.
+
+    A single run reads the predictions once, so they stay a lazy plan; the
+    drain, which reads them once per run, stores them first.
+    """
     t = tables(spark, root)
     folder = workspace(spark, "retention-run")
     store = InterventionStore(spark, f"{folder}/interventions", base=t.interventions)
-    predictions = _stored_predictions(spark, root, as_of, folder)
-    rows, _ = run_retention(spark, predictions, store, as_of, run_id, cap, model)
+    rows, _ = run_retention(spark, predictions_of(t, as_of), store, as_of, run_id, cap, model)
     return rows
 
 

@@ -27,7 +27,9 @@ class TopicConfig:
     ``"files"`` (``path``: a Parquet file, folder or glob of the topic dump).
     ``starting_offsets`` is ``"latest"`` in production and ``"earliest"`` to
     replay history. ``max_per_trigger`` bounds a micro-batch (offsets for
-    Kafka, files for a file topic) so its size does not grow with a backlog.
+    Kafka, files for a file topic) so its size does not grow with a backlog;
+    ``min_partitions`` lets the Kafka source split offset ranges into at least
+    that many tasks, so decoding uses the whole cluster without a shuffle.
     """
     kind: str = "files"
     path: str | None = None
@@ -35,6 +37,7 @@ class TopicConfig:
     topic: str = "core.account-events"
     starting_offsets: str = "latest"
     max_per_trigger: int | None = None
+    min_partitions: int | None = None
     extra: dict[str, str] = field(default_factory=dict)
 
 
@@ -60,6 +63,8 @@ def read_stream(spark: SparkSession, cfg: TopicConfig) -> DataFrame:
         reader = _kafka_reader(spark.readStream, cfg)
         if cfg.max_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(cfg.max_per_trigger))
+        if cfg.min_partitions:
+            reader = reader.option("minPartitions", str(cfg.min_partitions))
         return reader.load()
     reader = spark.readStream.schema(schemas.EVENT_MESSAGES)
     if cfg.max_per_trigger:

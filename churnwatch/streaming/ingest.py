@@ -9,7 +9,8 @@ Every write replaces exactly the ``batch_id=N`` directory of its table, and
 the streaming checkpoint commits the batch only after ``foreachBatch``
 returns, so a batch replayed after a failure rewrites the same rows instead
 of adding them, and a restart neither loses nor repeats a message. The map
-from message to rows is row-local: there is no shuffle in the ingest.
+from message to rows is row-local; the only shuffle is the optional spread of
+a batch that arrives in fewer partitions than there are cores.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -67,42 +68,84 @@ class IngestTables:
             return spark.createDataFrame([], schema)
 
 
+ROUTE_COLUMNS = {"TXN": "txn", "LOG": "log", "USER": "usr"}
+
+
+def spread(batch: DataFrame) -> DataFrame:
+    """Spread a batch that arrives in fewer partitions than the cluster has cores.
+
+    Decoding is CPU-bound and row-local; a topic dump stored as one file, or
+    a topic with few partitions, would otherwise be decoded by a handful of
+    tasks. A Kafka source should rather set ``minPartitions``, which splits
+    offset ranges without a shuffle.
+    """
+    cores = batch.sparkSession.sparkContext.defaultParallelism
+    return batch.repartition(cores) if batch.rdd.getNumPartitions() < cores else batch
+
+
+def classify_messages(batch: DataFrame) -> DataFrame:
+    """One projection: decode, parse the matching shape, check its contract.
+
+    Output per message: offset, partition, value, the parsed row of its route
+    in ``txn``, ``log`` or ``usr`` (NULL for the others), ``target`` (the table
+    it lands in, or 'rejects'), and ``stage`` and ``reason`` for rejects.
+    """
+    with_v = batch.select("offset", "partition", "timestamp", "value",
+                          events.message_variant(F.col("value")).alias("__m"))
+    event_type, payload_v, _, reason = events.envelope_parts(F.col("__m"))
+    decoded = with_v.select("offset", "partition", "value", events.arrival_time().alias("__at"),
+                            event_type.alias("event_type"), reason.alias("decode_reason"),
+                            payload_v.alias("__p"))
+    p = F.col("__p")
+    shapes = {"TXN": F.struct(*events.ledger_columns(p)),
+              "LOG": F.struct(*events.log_columns(p)),
+              "USER": F.struct(*events.user_columns(p, F.col("__at")))}
+    clean = F.col("decode_reason").isNull()
+    parsed = decoded.select(
+        "offset", "partition", "value", "event_type", "decode_reason",
+        *[F.when(clean & (F.col("event_type") == etype), shape).alias(ROUTE_COLUMNS[etype])
+          for etype, shape in shapes.items()])
+    check = F.lit(None).cast("string")
+    target = F.lit("rejects")
+    for etype, table in events.ROUTES.items():
+        col = ROUTE_COLUMNS[etype]
+        failure = quality.first_failure(table, schemas.BASE_TABLES[table].fieldNames(), f"{col}.")
+        is_route = F.col(col).isNotNull()
+        check = F.when(is_route, failure).otherwise(check)
+        target = F.when(is_route & failure.isNull(), F.lit(table)).otherwise(target)
+    return parsed.select(
+        "offset", "partition", "value", "txn", "log", "usr", target.alias("target"),
+        F.when(F.col("decode_reason").isNotNull(), F.lit("decode"))
+         .when(check.isNotNull(), F.lit("check")).alias("stage"),
+        F.coalesce("decode_reason", check).alias("reason"))
+
+
 def land_batch(batch: DataFrame, batch_id: int, tables: IngestTables) -> dict[str, int]:
     """Decode, route, parse, check and land one batch; returns rows per target.
 
-    The batch is cached once because four writes (three routes and the
-    rejects) read it. A route without rows writes nothing.
+    The classified batch is cached once because four writes (three tables
+    and the rejects) and one count read it; each write replaces only this
+    batch's directory.
     """
     spark = batch.sparkSession
-    decoded = events.decode(batch).select(
-        "offset", "partition", "timestamp", "value", "event_type", "payload", "reason").persist()
+    classified = classify_messages(spread(batch)).persist()
     try:
-        landed: dict[str, int] = {}
-        rejects = [decoded.filter(F.col("reason").isNotNull()).select(
-            "offset", "partition", F.lit("decode").alias("stage"), "reason", "value")]
-        for event_type, table in events.ROUTES.items():
-            parsed = events.PARSERS[event_type](decoded, keep=("value",))
-            checked = quality.check_rows(parsed, table)
-            table_cols = schemas.BASE_TABLES[table].fieldNames()
-            counter = Observation(f"landed_{table}_{batch_id}")
-            valid = checked.filter(F.col("valid")).select(*table_cols) \
-                .observe(counter, F.count(F.lit(1)).alias("n"))
-            write_partition(valid, tables.path(table), "batch_id", batch_id)
-            landed[table] = int(counter.get["n"])
-            rejects.append(checked.filter(~F.col("valid")).select(
-                "offset", "partition", F.lit("check").alias("stage"), "reason", "value"))
-        reject_counter = Observation(f"rejects_{batch_id}")
-        all_rejects = reduce(DataFrame.unionByName, rejects) \
-            .observe(reject_counter, F.count(F.lit(1)).alias("n"))
-        write_partition(all_rejects, tables.path("rejects"), "batch_id", batch_id)
-        landed["rejects"] = int(reject_counter.get["n"])
-        counts = [(etype, landed[table]) for etype, table in events.ROUTES.items()]
-        counts.append((REJECT, landed["rejects"]))
-        write_partition(spark.createDataFrame(counts, COUNTS_SCHEMA), tables.path("counts"),
+        counts = {r["target"]: r["n"] for r in
+                  classified.groupBy("target").agg(F.count(F.lit(1)).alias("n")).collect()}
+        landed = {name: int(counts.get(name, 0)) for name in TARGETS}
+        for etype, table in events.ROUTES.items():
+            rows = classified.filter(F.col("target") == table).select(f"{ROUTE_COLUMNS[etype]}.*")
+            write_partition(rows, tables.path(table), "batch_id", batch_id)
+        rejects = classified.filter(F.col("target") == "rejects").select(
+            "offset", "partition", "stage", "reason", "value")
+        write_partition(rejects, tables.path("rejects"), "batch_id", batch_id)
+        per_route = [(etype, landed[table]) for etype, table in events.ROUTES.items()]
+        per_route.append((REJECT, landed["rejects"]))
+        write_partition(spark.createDataFrame(per_route, COUNTS_SCHEMA), tables.path("counts"),
                         "batch_id", batch_id)
         return landed
     finally:
-        decoded.unpersist()
+        classified.unpersist()
 
 
 def start_ingest(spark: SparkSession, topic: TopicConfig, tables: IngestTables,
