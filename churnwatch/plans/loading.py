@@ -75,20 +75,18 @@ def load_seed(spark: SparkSession, root: str, target_root: str,
         if not sinks.is_empty(spark, target, table):
             results.append((table, False, 0, 0))
             continue
-        checked = quality.check_rows(read_table(spark, root, table), table).persist()
-        try:
-            valid = checked.filter(F.col("valid")).drop("valid", "reason")
-            appended = sinks.append(valid, target, table, load_time)
-            counter = Observation(f"rejected_{table}")
-            rejected_rows = checked.filter(~F.col("valid")).select(
-                F.lit(table).alias("table_name"), "reason",
-                F.to_json(F.struct(*[F.col(c) for c in schemas.BASE_TABLES[table].fieldNames()]))
-                .alias("row")).observe(counter, F.count(F.lit(1)).alias("n"))
-            rejected_rows.write.mode("append").parquet(f"{target_root}/rejects")
-            rejected = int(counter.get["n"])
-        finally:
-            checked.unpersist()
-        results.append((table, True, appended, rejected))
+        # Two passes over the raw table (valid rows, then rejects) instead of
+        # caching it: a columnar rescan is cheaper than caching a whole table.
+        checked = quality.check_rows(read_table(spark, root, table), table)
+        valid = checked.filter(F.col("valid")).drop("valid", "reason")
+        appended = sinks.append(valid, target, table, load_time)
+        counter = Observation(f"rejected_{table}")
+        rejected_rows = checked.filter(~F.col("valid")).select(
+            F.lit(table).alias("table_name"), "reason",
+            F.to_json(F.struct(*[F.col(c) for c in schemas.BASE_TABLES[table].fieldNames()]))
+            .alias("row")).observe(counter, F.count(F.lit(1)).alias("n"))
+        rejected_rows.write.mode("append").parquet(f"{target_root}/rejects")
+        results.append((table, True, appended, int(counter.get["n"])))
     return results
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from churnwatch.functions.timewin import ts_literal
 from churnwatch.sources import schemas
+from churnwatch.sources.store import ensure_table
 
 
 def to_table_schema(df: DataFrame, table: str, load_time: dt.datetime) -> DataFrame:
@@ -35,12 +36,10 @@ def to_table_schema(df: DataFrame, table: str, load_time: dt.datetime) -> DataFr
     return df.select(*cols)
 
 
-def read_stored(spark: SparkSession, path: str, table: str) -> DataFrame | None:
-    """A stored table, or None when nothing was ever written at ``path``."""
-    try:
-        return spark.read.schema(schemas.BASE_TABLES[table]).parquet(path)
-    except Exception:
-        return None
+def read_stored(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """The table stored at ``path``, created empty if it does not exist yet."""
+    ensure_table(spark, path, schemas.BASE_TABLES[table])
+    return spark.read.schema(schemas.BASE_TABLES[table]).parquet(path)
 
 
 def append(df: DataFrame, path: str, table: str, load_time: dt.datetime) -> int:
@@ -52,8 +51,7 @@ def append(df: DataFrame, path: str, table: str, load_time: dt.datetime) -> int:
 
 
 def is_empty(spark: SparkSession, path: str, table: str) -> bool:
-    stored = read_stored(spark, path, table)
-    return stored is None or stored.isEmpty()
+    return read_stored(spark, path, table).isEmpty()
 
 
 def load_if_empty(df: DataFrame, path: str, table: str, load_time: dt.datetime) -> tuple[bool, int]:

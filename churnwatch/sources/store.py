@@ -33,12 +33,17 @@ def write_partition(df: DataFrame, path: str, key: str, value: int) -> None:
        .parquet(path))
 
 
-def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Create an empty table at ``path`` if it has never been written."""
-    try:
-        spark.read.schema(schema).parquet(path).limit(0).collect()
-    except Exception:
-        spark.createDataFrame([], schema).write.mode("append").parquet(path)
+def ensure_table(spark: SparkSession, path: str, schema: T.StructType,
+                 partition_by: str | None = None) -> None:
+    """Make sure a table exists at ``path`` by appending no rows to it.
+
+    Appending an empty DataFrame creates the folder when it is missing and
+    leaves existing rows untouched, so readers never meet a missing path.
+    """
+    writer = spark.createDataFrame([], schema).write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
 
 
 class InterventionStore:
@@ -58,12 +63,10 @@ class InterventionStore:
                                 + [T.StructField("run_id", T.LongType(), True)])
         self.appended_schema = appended
         ensure_table(spark, self.runs_path, RUNS_SCHEMA)
+        ensure_table(spark, self.log_path, appended, partition_by="run_id")
 
     def appended(self, exclude_run: int | None = None) -> DataFrame:
-        try:
-            rows = self.spark.read.schema(self.appended_schema).parquet(self.log_path)
-        except Exception:
-            rows = self.spark.createDataFrame([], self.appended_schema)
+        rows = self.spark.read.schema(self.appended_schema).parquet(self.log_path)
         if exclude_run is not None:
             rows = rows.filter(F.col("run_id") != F.lit(exclude_run))
         return rows.drop("run_id")
@@ -82,10 +85,7 @@ class InterventionStore:
         return not self.runs().filter(F.col("run_id") == run_id).isEmpty()
 
     def run_rows(self, run_id: int) -> DataFrame:
-        try:
-            rows = self.spark.read.schema(self.appended_schema).parquet(self.log_path)
-        except Exception:
-            rows = self.spark.createDataFrame([], self.appended_schema)
+        rows = self.spark.read.schema(self.appended_schema).parquet(self.log_path)
         return rows.filter(F.col("run_id") == run_id).drop("run_id")
 
     def append_run(self, rows: DataFrame, run_id: int, as_of: dt.datetime) -> int:

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from churnwatch.operators import events, quality
 from churnwatch.sources import schemas
-from churnwatch.sources.store import write_partition
+from churnwatch.sources.store import ensure_table, write_partition
 from churnwatch.sources.topic import TopicConfig, read_stream
 
 REJECTS_SCHEMA = T.StructType([
@@ -53,19 +53,24 @@ class IngestTables:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
-    def read(self, spark: SparkSession, name: str) -> DataFrame:
-        """A landed table without its ``batch_id`` column."""
+    @staticmethod
+    def stored_schema(name: str) -> T.StructType:
         if name == "rejects":
             schema = REJECTS_SCHEMA
         elif name == "counts":
             schema = COUNTS_SCHEMA
         else:
             schema = schemas.BASE_TABLES[name]
-        full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType(), True)])
-        try:
-            return spark.read.schema(full).parquet(self.path(name)).drop("batch_id")
-        except Exception:
-            return spark.createDataFrame([], schema)
+        return T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType(), True)])
+
+    def ensure(self, spark: SparkSession) -> None:
+        """Create every landed table (empty) so readers never meet a missing path."""
+        for name in [*TARGETS, "counts"]:
+            ensure_table(spark, self.path(name), self.stored_schema(name), partition_by="batch_id")
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        """A landed table without its ``batch_id`` column."""
+        return spark.read.schema(self.stored_schema(name)).parquet(self.path(name)).drop("batch_id")
 
 
 ROUTE_COLUMNS = {"TXN": "txn", "LOG": "log", "USER": "usr"}
@@ -152,6 +157,7 @@ def start_ingest(spark: SparkSession, topic: TopicConfig, tables: IngestTables,
                  checkpoint: str, available_now: bool = False,
                  processing_time: str = "5 seconds") -> StreamingQuery:
     """Start the ingest stream; ``available_now`` drains what is there and stops."""
+    tables.ensure(spark)
     stream = read_stream(spark, topic)
     writer = (stream.writeStream
               .foreachBatch(lambda df, batch_id: land_batch(df, batch_id, tables))
