@@ -6,9 +6,12 @@ execution splits oversized partitions at runtime, but it measures partitions
 in compressed bytes, and the rows of one hot key compress very well, so a hot
 key can go unnoticed. ``salted_join`` splits hot keys explicitly:
 
-1. count rows per key (map-side combined, one row per key) and keep the keys
-   with more than ``rows_per_task`` rows; there are at most
-   ``rows / rows_per_task`` of them, which bounds the broadcast;
+1. count rows per key on a seeded sample sized so that a key with
+   ``rows_per_task`` rows is expected to appear about 64 times (the whole
+   input when that fraction reaches 1), and keep the keys whose estimated
+   count exceeds ``rows_per_task``; there are at most about
+   ``rows / rows_per_task`` of them, which bounds the broadcast, and the
+   counting shuffle carries only sampled keys, not one row per key;
 2. give each row of a hot key a salt in ``[0, ceil(count / rows_per_task))``
    from a hash of its own values (deterministic, so a retried task puts every
    row in the same place), and every other row salt 0;
@@ -25,14 +28,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_TASK = 2_000_000
+SAMPLED_HITS = 64
+SAMPLE_SEED = 17
 
 _SALT = "__salt"
 _SALTS = "__salts"
 
 
 def hot_keys(df: DataFrame, key: str, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
-    """(key, number of salts) for keys holding more than ``rows_per_task`` rows."""
-    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    """(key, number of salts) for keys holding more than ``rows_per_task`` rows.
+
+    Counts are estimated from a seeded Bernoulli sample; a key near the
+    threshold may be split or not, which changes only how work is spread,
+    never the join result.
+    """
+    fraction = min(1.0, SAMPLED_HITS / rows_per_task)
+    keys = df.select(key).filter(F.col(key).isNotNull())
+    if fraction < 1.0:
+        keys = keys.sample(withReplacement=False, fraction=fraction, seed=SAMPLE_SEED)
+    counts = keys.groupBy(key).agg((F.count(F.lit(1)) / F.lit(fraction)).alias("n"))
     return counts.filter(F.col("n") > rows_per_task).select(
         key, F.ceil(F.col("n") / F.lit(rows_per_task)).cast("int").alias(_SALTS))
 

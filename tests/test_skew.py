@@ -43,3 +43,13 @@ def test_summary_does_not_depend_on_salting(spark, mid_root):
     with redirect_stdout(buf):
         a.explain()
     assert "__salt" in buf.getvalue()
+
+
+def test_sampled_detection_finds_the_hot_account(spark):
+    import os
+    t = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    recent = recent_ledger(t.ledger)
+    hot = {r["account_id"]: r["__salts"] for r in hot_keys(recent, "account_id", 1000).collect()}
+    exact = recent.filter(F.col("account_id") == "A10000003").count()
+    assert set(hot) == {"A10000003"}
+    assert abs(hot["A10000003"] - exact / 1000) <= 2
