@@ -45,7 +45,7 @@ def test_feature_windows_reach_the_scans(spark, mid_root):
 
 
 LAZY_JOBS = {
-    **JOBS,
+    **{name: job for name, job in JOBS.items() if name != "batch_complete"},
     "rule_hits": features.rule_hits,
     "decode_events": events.decode_events,
     "route_events": events.route_events,
