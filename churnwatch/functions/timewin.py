@@ -3,8 +3,8 @@
 All windows hang on an explicit reporting time ``as_of`` instead of the wall
 clock, so a job re-run over history selects the same rows. Times are
 timestamps without zone. A window keeps the time of day of ``as_of`` and has
-no upper bound: rows dated after ``as_of`` stay in, as they do in the
-warehouse queries this library reproduces.
+no upper bound: rows dated after ``as_of`` stay in, as the feature
+definitions require.
 """
 
 from __future__ import annotations

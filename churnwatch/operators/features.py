@@ -22,8 +22,8 @@ broadcast decision to adaptive execution, which broadcasts the owner map only
 when its measured size is under the broadcast threshold and otherwise splits
 a hot account's partition at runtime.
 
-``join_fanout=True`` reproduces the warehouse query that joins all five
-tables before grouping: the counts and the mean are unchanged, but each money
+``join_fanout=True`` gives the sums of a query that joins all five tables
+before grouping (kept for comparison with reports built that way): the counts and the mean are unchanged, but each money
 sum is multiplied by (customer rows with the id) x max(1, in-window log rows)
 x max(1, in-window case rows), and an account row repeated for the same owner
 counts its ledger once per row. This is computed from per-source counts, not

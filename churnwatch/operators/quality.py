@@ -1,6 +1,6 @@
 """Row contracts, key audits and seeded sampling.
 
-The warehouse DDL declares NOT NULL columns, text lengths, primary, unique
+The table definitions declare NOT NULL columns, text lengths, primary, unique
 and foreign keys, but the data does not honour the keys. Instead of failing
 a whole load, ``check_rows`` marks each row valid or not with the first
 failing column, and ``audit_keys`` counts key breaches so they can be

@@ -1,8 +1,8 @@
 """Declared schemas of the base tables, their row contracts and defaults.
 
 Each base table has a fixed column list and types. The row contract is what
-the warehouse DDL enforces on insert: required (NOT NULL) columns and
-maximum text lengths in characters. Spark's own VARCHAR type would fail a
+the table definitions require of every inserted row: required (NOT NULL)
+columns and maximum text lengths in characters. Spark's own VARCHAR type would fail a
 whole write on one long value, so columns stay ``StringType`` and the limits
 are checked row by row (see ``operators.quality.check_rows``).
 """
