@@ -31,9 +31,13 @@ CANDIDATE_COLUMNS = ["customer_id", "full_name", "segment", "email", "churn_scor
 
 def recently_contacted(interventions: DataFrame, as_of=DEFAULT_AS_OF,
                        days: int = COOLDOWN_DAYS) -> DataFrame:
-    """Customers with a contact strictly inside the cooldown (no upper bound)."""
+    """Distinct customers with a contact strictly inside the cooldown (no upper bound).
+
+    Reduced to one row per customer (combined map-side) before it meets the
+    predictions, so a customer contacted many times costs one row.
+    """
     return trailing_window(interventions, "created_at", as_of, days, inclusive=False) \
-        .select("customer_id")
+        .select("customer_id").distinct()
 
 
 def cooldown(predictions: DataFrame, interventions: DataFrame, as_of=DEFAULT_AS_OF,

@@ -121,12 +121,20 @@ def join_recent_cases(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Da
 
 
 def join_customer_accounts(spark: SparkSession, root: str) -> DataFrame:
-    """Each customer row with each of its account rows; customers without accounts kept."""
+    """Each customer row with each of its account rows; customers without accounts kept.
+
+    A salted inner join (a customer owning a large share of the accounts is
+    split across tasks) plus the customers without any account, instead of
+    an outer join whose account side could not be split.
+    """
     t = tables(spark, root)
-    return t.customers.select("customer_id", "full_name", "segment").join(
-        t.accounts.select("customer_id", "account_id", "product_code",
-                          "available_balance", "account_status"),
-        "customer_id", "left").select(
+    customers = t.customers.select("customer_id", "full_name", "segment")
+    accounts = t.accounts.select("customer_id", "account_id", "product_code",
+                                 "available_balance", "account_status")
+    matched = salted_join(accounts, customers, "customer_id", "inner")
+    owners = accounts.select("customer_id").distinct()
+    without = customers.join(owners, "customer_id", "left_anti")
+    return matched.unionByName(without, allowMissingColumns=True).select(
         "customer_id", "full_name", "segment", "account_id", "product_code",
         "available_balance", "account_status")
 
