@@ -12,28 +12,34 @@ For each distinct customer id the features are
 
 all over rows dated at or after ``as_of`` minus 30 days, plus ``computed_at``.
 
-Each source is aggregated on its own and only the per-customer results are
-joined, so one customer's ledger rows are never multiplied by their log and
-case rows. Aggregates are planned by Spark with map-side partial
-aggregation; distinct counts shuffle on (customer, value) pairs first, so a
-customer or account holding a large share of the rows is spread across many
-tasks before its rows collapse to one. The account-to-owner join leaves the
-broadcast decision to adaptive execution, which broadcasts the owner map only
-when its measured size is under the broadcast threshold and otherwise splits
-a hot account's partition at runtime.
+Each source is reduced on its own to rows at its distinct-value level
+(customer and transaction ref, customer and error log id or calendar day,
+customer and case id); those rows and the customer ids are unioned and a
+single ``groupBy(customer_id)`` computes every feature, so one customer's
+ledger rows are never multiplied by their log and case rows, and there is no
+chain of per-customer joins. Each grouping aggregates partially on the map
+side and shuffles on (customer, value) pairs first, so a customer holding a
+large share of the rows is spread across many tasks before its rows collapse
+to one. The ledger-to-owner join, the one place a hot account's raw rows meet
+a dimension, is salted: hot accounts are split across several tasks.
+Broadcasting the owner map is left to adaptive execution, which does it only
+when the map's measured size is under the broadcast threshold.
 
 ``join_fanout=True`` gives the sums of a query that joins all five tables
-before grouping (kept for comparison with reports built that way): the counts and the mean are unchanged, but each money
-sum is multiplied by (customer rows with the id) x max(1, in-window log rows)
-x max(1, in-window case rows), and an account row repeated for the same owner
-counts its ledger once per row. This is computed from per-source counts, not
-by materialising the join.
+before grouping (kept for comparison with reports built that way): the counts
+and the mean are unchanged, but each money sum is multiplied by (customer rows
+with the id) x max(1, in-window log rows) x max(1, in-window case rows), and an
+account row repeated for the same owner counts its ledger once per row. This
+is computed from per-source counts, not by materialising the join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnwatch.functions.exact import (SENTIMENT_UNIT, cents_to_money, exact_mean,
                                         to_cents, to_units)
@@ -101,58 +107,146 @@ def case_summary(cases: DataFrame, as_of=DEFAULT_AS_OF, days: int = 30) -> DataF
                    NEUTRAL_SENTIMENT).alias("avg_sentiment"))
 
 
-def _fanout_ledger(customers: DataFrame, accounts: DataFrame, ledger: DataFrame,
-                   as_of, days: int) -> DataFrame:
-    """Per customer: money sums as the five-table join before grouping has them.
+# The rows every source contributes to the final per-customer aggregation.
+_PARTS = T.StructType([
+    T.StructField("customer_id", T.StringType()), T.StructField("kind", T.StringType()),
+    T.StructField("value", T.StringType()), T.StructField("n", T.LongType()),
+    T.StructField("cents", T.LongType()), T.StructField("wire", T.LongType()),
+    T.StructField("units", T.LongType()), T.StructField("scored", T.LongType())])
+
+
+def _part(df: DataFrame, kind: str | Column, value: Column | None = None, **cols: Column) -> DataFrame:
+    """Project rows onto the common (customer, kind, value, measures) layout."""
+    out = [F.col("customer_id"), (F.lit(kind) if isinstance(kind, str) else kind).alias("kind"),
+           (value if value is not None else F.lit(None)).cast("string").alias("value")]
+    for field in _PARTS.fields[3:]:
+        out.append(cols.get(field.name, F.lit(None)).cast("long").alias(field.name))
+    return df.select(*out)
+
+
+def _ledger_parts(accounts: DataFrame, ledger: DataFrame, as_of, days: int,
+                  rows_per_task: int) -> DataFrame:
+    """One row per (customer, transaction ref) with its exact cent sums."""
+    recent = recent_ledger(ledger, as_of, days).select(
+        "account_id", "transaction_ref", to_cents("amount").alias("cents"),
+        F.when(F.col("transaction_code") == WIRE_CODE, to_cents("amount"))
+         .otherwise(F.lit(0)).alias("wire_cents"))
+    owned = salted_join(recent, account_owners(accounts), "account_id", "inner", rows_per_task)
+    per_ref = owned.groupBy("customer_id", "transaction_ref").agg(
+        F.sum("cents").alias("cents"), F.sum("wire_cents").alias("wire"))
+    return _part(per_ref, "ref", F.col("transaction_ref"), cents=F.col("cents"),
+                 wire=F.col("wire"))
+
+
+def _log_parts(logs: DataFrame, as_of, days: int) -> DataFrame:
+    """One row per (customer, error log id), (customer, day), plus a row count.
+
+    A single scan feeds all three: each log row is exploded into its three
+    keys and the grouped count collapses repeats map-side.
+    """
+    recent = trailing_window(logs, "event_timestamp", as_of, days).filter(
+        F.col("customer_id").isNotNull())
+    keyed = recent.select("customer_id", F.explode(F.array(
+        F.struct(F.lit("err").alias("kind"),
+                 F.when(F.col("error_code").isNotNull(), F.col("log_id")).alias("value")),
+        F.struct(F.lit("day").alias("kind"),
+                 F.to_date("event_timestamp").cast("string").alias("value")),
+        F.struct(F.lit("logrows").alias("kind"), F.lit(None).cast("string").alias("value")),
+    )).alias("k"))
+    grouped = keyed.groupBy("customer_id", "k.kind", "k.value").agg(F.count(F.lit(1)).alias("n"))
+    return _part(grouped, F.col("kind"), F.col("value"), n=F.col("n"))
+
+
+def _case_parts(cases: DataFrame, as_of, days: int) -> DataFrame:
+    """One row per (customer, case id) with its rows and sentiment sums."""
+    recent = trailing_window(cases, "open_timestamp", as_of, days).filter(
+        F.col("customer_id").isNotNull())
+    per_case = recent.groupBy("customer_id", "case_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(to_units("sentiment_score", SENTIMENT_UNIT)).alias("units"),
+        F.count("sentiment_score").alias("scored"))
+    return _part(per_case, "case", F.col("case_id"), n=F.col("n"), units=F.col("units"),
+                 scored=F.col("scored"))
+
+
+def _fanout_parts(accounts: DataFrame, ledger: DataFrame, as_of, days: int) -> DataFrame:
+    """Per customer: ledger sums over every account row (not distinct owners).
 
     The ledger is first reduced to one row per account (partial aggregation
-    collapses a hot account map-side), then spread over every account row of
-    the owner and scaled by the number of customer rows with the id.
+    collapses a hot account map-side), so the join meets one row per account.
     """
     per_account = (recent_ledger(ledger, as_of, days)
                    .groupBy("account_id")
                    .agg(F.sum(to_cents("amount")).alias("cents"),
                         F.sum(F.when(F.col("transaction_code") == WIRE_CODE,
-                                     to_cents("amount")).otherwise(F.lit(0))).alias("wire_cents")))
-    per_owner = (accounts.select("account_id", "customer_id")
-                 .join(per_account, "account_id")
-                 .groupBy("customer_id")
-                 .agg(F.sum("cents").alias("row_cents"), F.sum("wire_cents").alias("row_wire")))
-    customer_rows = customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("customer_rows"))
-    return customer_rows.join(per_owner, "customer_id")
+                                     to_cents("amount")).otherwise(F.lit(0))).alias("wire")))
+    per_row = accounts.select("account_id", "customer_id").filter(
+        F.col("customer_id").isNotNull()).join(per_account, "account_id")
+    return _part(per_row, "fan", cents=F.col("cents"), wire=F.col("wire"))
 
 
 def customer_features(customers: DataFrame, accounts: DataFrame, ledger: DataFrame,
                       logs: DataFrame, cases: DataFrame, as_of=DEFAULT_AS_OF,
                       days: int = 30, join_fanout: bool = False,
                       rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
-    """One row per distinct customer id with the seven features and ``computed_at``."""
-    ids = customers.select("customer_id").distinct()
-    led = ledger_summary(accounts, ledger, as_of, days, rows_per_task)
-    lg = log_summary(logs, as_of, days)
-    cs = case_summary(cases, as_of, days)
-    joined = ids.join(led, "customer_id", "left").join(lg, "customer_id", "left") \
-                .join(cs, "customer_id", "left")
+    """One row per distinct customer id with the seven features and ``computed_at``.
+
+    Each source contributes rows at its distinct-value level (customer and
+    ref, customer and log id or day, customer and case); those rows and the
+    customer ids are unioned and one ``groupBy(customer_id)`` computes every
+    feature with conditional aggregates. That single aggregation replaces a
+    chain of per-customer outer joins: one shuffle instead of one per join,
+    and its partial aggregation collapses a hot customer map-side.
+    """
+    ids = customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
+    parts = [_part(ids, "customer", n=F.col("n")),
+             _ledger_parts(accounts, ledger, as_of, days, rows_per_task),
+             _log_parts(logs, as_of, days),
+             _case_parts(cases, as_of, days)]
+    if join_fanout:
+        parts.append(_fanout_parts(accounts, ledger, as_of, days))
+    rows = reduce(DataFrame.unionByName, parts)
+
+    def of(kind: str, col: str = "n", distinct_value: bool = False) -> Column:
+        cond = F.col("kind") == kind
+        if distinct_value:
+            cond = cond & F.col("value").isNotNull()
+        return F.when(cond, F.col(col))
+
+    agg = rows.groupBy("customer_id").agg(
+        F.sum(of("customer")).alias("customer_rows"),
+        F.count(of("ref", "value")).alias("txn_count_30d"),
+        F.sum(of("ref", "cents")).alias("spend_cents"),
+        F.sum(of("ref", "wire")).alias("wire_cents"),
+        F.count(of("err", "value", True)).alias("error_count_30d"),
+        F.count(of("day", "value", True)).alias("active_days_30d"),
+        F.sum(of("logrows")).alias("log_rows"),
+        F.count(of("case", "value", True)).alias("support_cases_30d"),
+        F.sum(of("case")).alias("case_rows"),
+        F.sum(of("case", "units")).alias("sentiment_units"),
+        F.sum(of("case", "scored")).alias("sentiment_n"),
+        F.sum(of("fan", "cents")).alias("fan_cents"),
+        F.sum(of("fan", "wire")).alias("fan_wire"))
+    present = agg.filter(F.col("customer_rows") > 0)
     if join_fanout:
-        fan = _fanout_ledger(customers, accounts, ledger, as_of, days)
         multiplier = (F.col("customer_rows")
                       * F.greatest(F.coalesce("log_rows", F.lit(0)), F.lit(1))
                       * F.greatest(F.coalesce("case_rows", F.lit(0)), F.lit(1)))
-        joined = joined.join(fan, "customer_id", "left")
-        spend = F.coalesce(F.col("row_cents") * multiplier, F.lit(0))
-        wire = F.coalesce(F.col("row_wire") * multiplier, F.lit(0))
+        spend = F.coalesce(F.col("fan_cents") * multiplier, F.lit(0))
+        wire = F.coalesce(F.col("fan_wire") * multiplier, F.lit(0))
     else:
         spend = F.coalesce("spend_cents", F.lit(0))
         wire = F.coalesce("wire_cents", F.lit(0))
-    return joined.select(
+    return present.select(
         "customer_id",
-        F.coalesce("txn_count_30d", F.lit(0)).cast("long").alias("txn_count_30d"),
+        F.col("txn_count_30d").cast("long").alias("txn_count_30d"),
         cents_to_money(spend).alias("total_spend_30d"),
         cents_to_money(wire).alias("wire_out_30d"),
-        F.coalesce("error_count_30d", F.lit(0)).cast("long").alias("error_count_30d"),
-        F.coalesce("support_cases_30d", F.lit(0)).cast("long").alias("support_cases_30d"),
-        F.coalesce("avg_sentiment", F.lit(NEUTRAL_SENTIMENT)).alias("avg_sentiment"),
-        F.coalesce("active_days_30d", F.lit(0)).cast("long").alias("active_days_30d"),
+        F.col("error_count_30d").cast("long").alias("error_count_30d"),
+        F.col("support_cases_30d").cast("long").alias("support_cases_30d"),
+        exact_mean("sentiment_units", F.coalesce("sentiment_n", F.lit(0)), SENTIMENT_UNIT,
+                   NEUTRAL_SENTIMENT).alias("avg_sentiment"),
+        F.col("active_days_30d").cast("long").alias("active_days_30d"),
         ts_literal(as_of).alias("computed_at"))
 
 
