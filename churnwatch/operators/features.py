@@ -37,13 +37,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from churnwatch.functions.exact import (SENTIMENT_UNIT, cents_to_money, exact_mean,
+from churnwatch.functions.exact import (SENTIMENT_UNIT, exact_mean,
                                         to_cents, to_units)
-from churnwatch.functions.timewin import DEFAULT_AS_OF, trailing_window, ts_literal
+from churnwatch.functions.timewin import (DEFAULT_AS_OF, as_timestamp, trailing_window,
+                                         window_start)
 from churnwatch.operators.skew import DEFAULT_ROWS_PER_TASK, salted_join
 
 FEATURE_COLUMNS = ["txn_count_30d", "total_spend_30d", "wire_out_30d", "error_count_30d",
@@ -107,35 +107,37 @@ def case_summary(cases: DataFrame, as_of=DEFAULT_AS_OF, days: int = 30) -> DataF
                    NEUTRAL_SENTIMENT).alias("avg_sentiment"))
 
 
-# The rows every source contributes to the final per-customer aggregation.
-_PARTS = T.StructType([
-    T.StructField("customer_id", T.StringType()), T.StructField("kind", T.StringType()),
-    T.StructField("value", T.StringType()), T.StructField("n", T.LongType()),
-    T.StructField("cents", T.LongType()), T.StructField("wire", T.LongType()),
-    T.StructField("units", T.LongType()), T.StructField("scored", T.LongType())])
+# The rows every source contributes to the final per-customer aggregation:
+# (customer_id, kind, value, n, cents, wire, units, scored).
+_MEASURES = ("n", "cents", "wire", "units", "scored")
 
 
-def _part(df: DataFrame, kind: str | Column, value: Column | None = None, **cols: Column) -> DataFrame:
-    """Project rows onto the common (customer, kind, value, measures) layout."""
-    out = [F.col("customer_id"), (F.lit(kind) if isinstance(kind, str) else kind).alias("kind"),
-           (value if value is not None else F.lit(None)).cast("string").alias("value")]
-    for field in _PARTS.fields[3:]:
-        out.append(cols.get(field.name, F.lit(None)).cast("long").alias(field.name))
-    return df.select(*out)
+def _part(df: DataFrame, kind: str, value: str = "NULL", **cols: str) -> DataFrame:
+    """Project rows onto the common layout; ``kind``, ``value`` and ``cols`` are SQL."""
+    exprs = ["customer_id", f"CAST({kind} AS STRING) AS kind",
+             f"CAST({value} AS STRING) AS value"]
+    exprs += [f"CAST({cols.get(m, 'NULL')} AS BIGINT) AS {m}" for m in _MEASURES]
+    return df.selectExpr(*exprs)
+
+
+def _window_sql(col: str, as_of, days: int) -> str:
+    start = window_start(as_of, days).isoformat(sep=" ", timespec="microseconds")
+    return f"{col} >= TIMESTAMP_NTZ '{start}'"
+
+
+_CENTS = "CAST(ROUND(amount * 100) AS BIGINT)"
 
 
 def _ledger_parts(accounts: DataFrame, ledger: DataFrame, as_of, days: int,
                   rows_per_task: int) -> DataFrame:
     """One row per (customer, transaction ref) with its exact cent sums."""
-    recent = recent_ledger(ledger, as_of, days).select(
-        "account_id", "transaction_ref", to_cents("amount").alias("cents"),
-        F.when(F.col("transaction_code") == WIRE_CODE, to_cents("amount"))
-         .otherwise(F.lit(0)).alias("wire_cents"))
+    recent = ledger.filter(_window_sql("posting_date", as_of, days)).selectExpr(
+        "account_id", "transaction_ref", f"{_CENTS} AS cents",
+        f"CASE WHEN transaction_code = '{WIRE_CODE}' THEN {_CENTS} ELSE 0 END AS wire_cents")
     owned = salted_join(recent, account_owners(accounts), "account_id", "inner", rows_per_task)
     per_ref = owned.groupBy("customer_id", "transaction_ref").agg(
-        F.sum("cents").alias("cents"), F.sum("wire_cents").alias("wire"))
-    return _part(per_ref, "ref", F.col("transaction_ref"), cents=F.col("cents"),
-                 wire=F.col("wire"))
+        F.expr("sum(cents) AS cents"), F.expr("sum(wire_cents) AS wire"))
+    return _part(per_ref, "'ref'", "transaction_ref", cents="cents", wire="wire")
 
 
 def _log_parts(logs: DataFrame, as_of, days: int) -> DataFrame:
@@ -144,29 +146,25 @@ def _log_parts(logs: DataFrame, as_of, days: int) -> DataFrame:
     A single scan feeds all three: each log row is exploded into its three
     keys and the grouped count collapses repeats map-side.
     """
-    recent = trailing_window(logs, "event_timestamp", as_of, days).filter(
-        F.col("customer_id").isNotNull())
-    keyed = recent.select("customer_id", F.explode(F.array(
-        F.struct(F.lit("err").alias("kind"),
-                 F.when(F.col("error_code").isNotNull(), F.col("log_id")).alias("value")),
-        F.struct(F.lit("day").alias("kind"),
-                 F.to_date("event_timestamp").cast("string").alias("value")),
-        F.struct(F.lit("logrows").alias("kind"), F.lit(None).cast("string").alias("value")),
-    )).alias("k"))
-    grouped = keyed.groupBy("customer_id", "k.kind", "k.value").agg(F.count(F.lit(1)).alias("n"))
-    return _part(grouped, F.col("kind"), F.col("value"), n=F.col("n"))
+    recent = logs.filter(_window_sql("event_timestamp", as_of, days)) \
+                 .filter("customer_id IS NOT NULL")
+    keyed = recent.selectExpr("customer_id", """explode(array(
+        named_struct('kind', 'err', 'value', CASE WHEN error_code IS NOT NULL THEN log_id END),
+        named_struct('kind', 'day', 'value', CAST(to_date(event_timestamp) AS STRING)),
+        named_struct('kind', 'logrows', 'value', CAST(NULL AS STRING)))) AS k""")
+    grouped = keyed.groupBy("customer_id", "k.kind", "k.value").agg(F.expr("count(1) AS n"))
+    return _part(grouped, "kind", "value", n="n")
 
 
 def _case_parts(cases: DataFrame, as_of, days: int) -> DataFrame:
     """One row per (customer, case id) with its rows and sentiment sums."""
-    recent = trailing_window(cases, "open_timestamp", as_of, days).filter(
-        F.col("customer_id").isNotNull())
+    recent = cases.filter(_window_sql("open_timestamp", as_of, days)) \
+                  .filter("customer_id IS NOT NULL")
     per_case = recent.groupBy("customer_id", "case_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(to_units("sentiment_score", SENTIMENT_UNIT)).alias("units"),
-        F.count("sentiment_score").alias("scored"))
-    return _part(per_case, "case", F.col("case_id"), n=F.col("n"), units=F.col("units"),
-                 scored=F.col("scored"))
+        F.expr("count(1) AS n"),
+        F.expr(f"sum(CAST(ROUND(sentiment_score * {SENTIMENT_UNIT}) AS BIGINT)) AS units"),
+        F.expr("count(sentiment_score) AS scored"))
+    return _part(per_case, "'case'", "case_id", n="n", units="units", scored="scored")
 
 
 def _fanout_parts(accounts: DataFrame, ledger: DataFrame, as_of, days: int) -> DataFrame:
@@ -175,14 +173,31 @@ def _fanout_parts(accounts: DataFrame, ledger: DataFrame, as_of, days: int) -> D
     The ledger is first reduced to one row per account (partial aggregation
     collapses a hot account map-side), so the join meets one row per account.
     """
-    per_account = (recent_ledger(ledger, as_of, days)
-                   .groupBy("account_id")
-                   .agg(F.sum(to_cents("amount")).alias("cents"),
-                        F.sum(F.when(F.col("transaction_code") == WIRE_CODE,
-                                     to_cents("amount")).otherwise(F.lit(0))).alias("wire")))
+    per_account = ledger.filter(_window_sql("posting_date", as_of, days)).groupBy(
+        "account_id").agg(
+        F.expr(f"sum({_CENTS}) AS cents"),
+        F.expr(f"sum(CASE WHEN transaction_code = '{WIRE_CODE}' THEN {_CENTS} ELSE 0 END) AS wire"))
     per_row = accounts.select("account_id", "customer_id").filter(
-        F.col("customer_id").isNotNull()).join(per_account, "account_id")
-    return _part(per_row, "fan", cents=F.col("cents"), wire=F.col("wire"))
+        "customer_id IS NOT NULL").join(per_account, "account_id")
+    return _part(per_row, "'fan'", cents="cents", wire="wire")
+
+
+# Per customer aggregates over the unioned rows: (output, SQL aggregate).
+_FEATURE_AGGREGATES = [
+    ("customer_rows", "sum(CASE WHEN kind = 'customer' THEN n END)"),
+    ("txn_count_30d", "count(CASE WHEN kind = 'ref' THEN value END)"),
+    ("spend_cents", "sum(CASE WHEN kind = 'ref' THEN cents END)"),
+    ("wire_cents", "sum(CASE WHEN kind = 'ref' THEN wire END)"),
+    ("error_count_30d", "count(CASE WHEN kind = 'err' THEN value END)"),
+    ("active_days_30d", "count(CASE WHEN kind = 'day' THEN value END)"),
+    ("log_rows", "sum(CASE WHEN kind = 'logrows' THEN n END)"),
+    ("support_cases_30d", "count(CASE WHEN kind = 'case' THEN value END)"),
+    ("case_rows", "sum(CASE WHEN kind = 'case' THEN n END)"),
+    ("sentiment_units", "sum(CASE WHEN kind = 'case' THEN units END)"),
+    ("sentiment_n", "sum(CASE WHEN kind = 'case' THEN scored END)"),
+    ("fan_cents", "sum(CASE WHEN kind = 'fan' THEN cents END)"),
+    ("fan_wire", "sum(CASE WHEN kind = 'fan' THEN wire END)"),
+]
 
 
 def customer_features(customers: DataFrame, accounts: DataFrame, ledger: DataFrame,
@@ -198,56 +213,36 @@ def customer_features(customers: DataFrame, accounts: DataFrame, ledger: DataFra
     chain of per-customer outer joins: one shuffle instead of one per join,
     and its partial aggregation collapses a hot customer map-side.
     """
-    ids = customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
-    parts = [_part(ids, "customer", n=F.col("n")),
+    ids = customers.groupBy("customer_id").agg(F.expr("count(1) AS n"))
+    parts = [_part(ids, "'customer'", n="n"),
              _ledger_parts(accounts, ledger, as_of, days, rows_per_task),
              _log_parts(logs, as_of, days),
              _case_parts(cases, as_of, days)]
     if join_fanout:
         parts.append(_fanout_parts(accounts, ledger, as_of, days))
-    rows = reduce(DataFrame.unionByName, parts)
-
-    def of(kind: str, col: str = "n", distinct_value: bool = False) -> Column:
-        cond = F.col("kind") == kind
-        if distinct_value:
-            cond = cond & F.col("value").isNotNull()
-        return F.when(cond, F.col(col))
-
+    rows = reduce(DataFrame.union, parts)
     agg = rows.groupBy("customer_id").agg(
-        F.sum(of("customer")).alias("customer_rows"),
-        F.count(of("ref", "value")).alias("txn_count_30d"),
-        F.sum(of("ref", "cents")).alias("spend_cents"),
-        F.sum(of("ref", "wire")).alias("wire_cents"),
-        F.count(of("err", "value", True)).alias("error_count_30d"),
-        F.count(of("day", "value", True)).alias("active_days_30d"),
-        F.sum(of("logrows")).alias("log_rows"),
-        F.count(of("case", "value", True)).alias("support_cases_30d"),
-        F.sum(of("case")).alias("case_rows"),
-        F.sum(of("case", "units")).alias("sentiment_units"),
-        F.sum(of("case", "scored")).alias("sentiment_n"),
-        F.sum(of("fan", "cents")).alias("fan_cents"),
-        F.sum(of("fan", "wire")).alias("fan_wire"))
-    present = agg.filter(F.col("customer_rows") > 0)
+        *[F.expr(f"{sql} AS {name}") for name, sql in _FEATURE_AGGREGATES])
     if join_fanout:
-        multiplier = (F.col("customer_rows")
-                      * F.greatest(F.coalesce("log_rows", F.lit(0)), F.lit(1))
-                      * F.greatest(F.coalesce("case_rows", F.lit(0)), F.lit(1)))
-        spend = F.coalesce(F.col("fan_cents") * multiplier, F.lit(0))
-        wire = F.coalesce(F.col("fan_wire") * multiplier, F.lit(0))
+        multiplier = ("customer_rows * greatest(coalesce(log_rows, 0), 1)"
+                      " * greatest(coalesce(case_rows, 0), 1)")
+        spend = f"coalesce(fan_cents * {multiplier}, 0)"
+        wire = f"coalesce(fan_wire * {multiplier}, 0)"
     else:
-        spend = F.coalesce("spend_cents", F.lit(0))
-        wire = F.coalesce("wire_cents", F.lit(0))
-    return present.select(
+        spend, wire = "coalesce(spend_cents, 0)", "coalesce(wire_cents, 0)"
+    computed_at = as_timestamp(as_of).isoformat(sep=" ", timespec="microseconds")
+    return agg.filter("customer_rows > 0").selectExpr(
         "customer_id",
-        F.col("txn_count_30d").cast("long").alias("txn_count_30d"),
-        cents_to_money(spend).alias("total_spend_30d"),
-        cents_to_money(wire).alias("wire_out_30d"),
-        F.col("error_count_30d").cast("long").alias("error_count_30d"),
-        F.col("support_cases_30d").cast("long").alias("support_cases_30d"),
-        exact_mean("sentiment_units", F.coalesce("sentiment_n", F.lit(0)), SENTIMENT_UNIT,
-                   NEUTRAL_SENTIMENT).alias("avg_sentiment"),
-        F.col("active_days_30d").cast("long").alias("active_days_30d"),
-        ts_literal(as_of).alias("computed_at"))
+        "CAST(txn_count_30d AS BIGINT) AS txn_count_30d",
+        f"CAST({spend} AS DOUBLE) / 100.0D AS total_spend_30d",
+        f"CAST({wire} AS DOUBLE) / 100.0D AS wire_out_30d",
+        "CAST(error_count_30d AS BIGINT) AS error_count_30d",
+        "CAST(support_cases_30d AS BIGINT) AS support_cases_30d",
+        f"CASE WHEN coalesce(sentiment_n, 0) > 0 THEN CAST(sentiment_units AS DOUBLE)"
+        f" / (CAST(sentiment_n AS DOUBLE) * {float(SENTIMENT_UNIT)}D)"
+        f" ELSE {NEUTRAL_SENTIMENT}D END AS avg_sentiment",
+        "CAST(active_days_30d AS BIGINT) AS active_days_30d",
+        f"TIMESTAMP_NTZ '{computed_at}' AS computed_at")
 
 
 def per_customer(customers: DataFrame, summary: DataFrame, columns: dict) -> DataFrame:

@@ -46,9 +46,15 @@ def changed_customers(accounts: DataFrame, ledger: DataFrame, logs: DataFrame,
 
 def advance_features(previous: DataFrame, customers: DataFrame, accounts: DataFrame,
                      ledger: DataFrame, logs: DataFrame, cases: DataFrame,
-                     prev_as_of: dt.datetime, as_of: dt.datetime, days: int = 30) -> DataFrame:
-    """The feature snapshot at ``as_of`` from the one at ``prev_as_of``."""
-    changed = changed_customers(accounts, ledger, logs, cases, prev_as_of, as_of, days)
+                     prev_as_of: dt.datetime, as_of: dt.datetime, days: int = 30,
+                     changed: DataFrame | None = None) -> DataFrame:
+    """The feature snapshot at ``as_of`` from the one at ``prev_as_of``.
+
+    ``changed`` may be given as a stored table of the changed customer ids;
+    it is read by five joins, so storing it once saves recomputing it.
+    """
+    if changed is None:
+        changed = changed_customers(accounts, ledger, logs, cases, prev_as_of, as_of, days)
     mine = customers.join(changed, "customer_id", "left_semi")
     my_accounts = accounts.join(changed, "customer_id", "left_semi")
     my_ledger = ledger.join(my_accounts.select("account_id").distinct(), "account_id", "left_semi")

@@ -35,6 +35,10 @@ _SALT = "__salt"
 _SALTS = "__salts"
 
 
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def hot_keys(df: DataFrame, key: str, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """(key, number of salts) for keys holding more than ``rows_per_task`` rows.
 
@@ -43,12 +47,12 @@ def hot_keys(df: DataFrame, key: str, rows_per_task: int = DEFAULT_ROWS_PER_TASK
     never the join result.
     """
     fraction = min(1.0, SAMPLED_HITS / rows_per_task)
-    keys = df.select(key).filter(F.col(key).isNotNull())
+    keys = df.select(key).filter(f"{_quote(key)} IS NOT NULL")
     if fraction < 1.0:
         keys = keys.sample(withReplacement=False, fraction=fraction, seed=SAMPLE_SEED)
-    counts = keys.groupBy(key).agg((F.count(F.lit(1)) / F.lit(fraction)).alias("n"))
-    return counts.filter(F.col("n") > rows_per_task).select(
-        key, F.ceil(F.col("n") / F.lit(rows_per_task)).cast("int").alias(_SALTS))
+    counts = keys.groupBy(key).agg(F.expr(f"count(1) / {fraction!r}D AS n"))
+    return counts.filter(f"n > {rows_per_task}").selectExpr(
+        _quote(key), f"CAST(ceil(n / {rows_per_task}) AS INT) AS {_SALTS}")
 
 
 def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
@@ -60,11 +64,14 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how}")
     hot = F.broadcast(hot_keys(big, key, rows_per_task))
-    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
-    salted_big = big.join(hot, key, "left").withColumn(
-        _SALT, F.when(F.col(_SALTS).isNull(), F.lit(0))
-                .otherwise(F.pmod(row_hash, F.col(_SALTS)).cast("int"))).drop(_SALTS)
-    salted_small = small.join(hot, key, "left").withColumn(
-        _SALT, F.explode(F.when(F.col(_SALTS).isNull(), F.array(F.lit(0)))
-                          .otherwise(F.sequence(F.lit(0), F.col(_SALTS) - 1)))).drop(_SALTS)
+    big_cols = [_quote(c) for c in big.columns]
+    small_cols = [_quote(c) for c in small.columns]
+    salted_big = big.join(hot, key, "left").selectExpr(
+        *big_cols,
+        f"CASE WHEN {_SALTS} IS NULL THEN 0"
+        f" ELSE CAST(pmod(xxhash64({', '.join(big_cols)}), {_SALTS}) AS INT) END AS {_SALT}")
+    salted_small = small.join(hot, key, "left").selectExpr(
+        *small_cols,
+        f"explode(CASE WHEN {_SALTS} IS NULL THEN array(0)"
+        f" ELSE sequence(0, {_SALTS} - 1) END) AS {_SALT}")
     return salted_big.join(salted_small, [key, _SALT], how).drop(_SALT)

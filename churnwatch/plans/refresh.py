@@ -61,9 +61,12 @@ def incremental_features(spark: SparkSession, root: str, prev_as_of=PREVIOUS_AS_
                                                  as_of=prev_as_of)}, prev_as_of)
     previous = snaps.read("features")
     t = tables(spark, root)
-    advanced = incremental.advance_features(
-        previous, t.customers, t.accounts, t.ledger, t.logs, t.cases, prev_as_of, as_of)
-    snaps.publish({"features": advanced}, as_of)
+    snaps.publish({
+        "changed_customers": incremental.changed_customers(
+            t.accounts, t.ledger, t.logs, t.cases, prev_as_of, as_of),
+        "features": lambda written: incremental.advance_features(
+            previous, t.customers, t.accounts, t.ledger, t.logs, t.cases, prev_as_of, as_of,
+            changed=written("changed_customers"))}, as_of)
     return snaps.read("features")
 
 

@@ -28,24 +28,32 @@ def read_event_messages(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schemas.EVENT_MESSAGES).parquet(table_path(root, "event_messages"))
 
 
+_ALIASES = {
+    "customers": "dim_customers",
+    "accounts": "dim_accounts",
+    "ledger": "fact_transaction_ledger",
+    "logs": "app_activity_logs",
+    "cases": "support_cases",
+    "interventions": "agent_intervention_log",
+}
+
+
 class Tables:
-    """Lazy accessors for the base tables under one root folder."""
+    """Lazy accessors for the base tables under one root folder.
+
+    Each table is resolved once per instance (one file listing and schema
+    resolution), and the same DataFrame is handed to every use in a job.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        aliases = {
-            "customers": "dim_customers",
-            "accounts": "dim_accounts",
-            "ledger": "fact_transaction_ledger",
-            "logs": "app_activity_logs",
-            "cases": "support_cases",
-            "interventions": "agent_intervention_log",
-        }
-        if name in aliases:
-            return read_table(self.spark, self.root, aliases[name])
-        if name == "events":
-            return read_event_messages(self.spark, self.root)
-        raise AttributeError(name)
+        if name.startswith("_") or (name not in _ALIASES and name != "events"):
+            raise AttributeError(name)
+        if name not in self._frames:
+            self._frames[name] = (read_event_messages(self.spark, self.root) if name == "events"
+                                  else read_table(self.spark, self.root, _ALIASES[name]))
+        return self._frames[name]
