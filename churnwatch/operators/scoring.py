@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnwatch.functions.timewin import DEFAULT_AS_OF, ts_literal
+from churnwatch.functions.timewin import DEFAULT_AS_OF, as_timestamp
 
 
 @dataclass(frozen=True)
@@ -24,10 +24,13 @@ class Rule:
     threshold: float
     points: int
 
+    def sql(self) -> str:
+        if self.op not in (">", ">=", "<", "<="):
+            raise ValueError(f"unsupported comparison {self.op}")
+        return f"`{self.column}` {self.op} {float(self.threshold)!r}D"
+
     def fires(self) -> Column:
-        c = F.col(self.column)
-        t = F.lit(self.threshold)
-        return {">": c > t, ">=": c >= t, "<": c < t, "<=": c <= t}[self.op]
+        return F.expr(self.sql())
 
 
 # The production rules: large outgoing wires, many support cases, unhappy
@@ -45,23 +48,34 @@ HIGH_FROM = 70
 MEDIUM_FROM = 40
 
 
+def score_points_sql(rules=DEFAULT_RULES) -> str:
+    """SQL of the clamped rule sum in integer points (0..100)."""
+    terms = " + ".join(f"(CASE WHEN {rule.sql()} THEN {int(rule.points)} ELSE 0 END)"
+                       for rule in rules)
+    return f"least(100, greatest(0, {terms or '0'}))"
+
+
 def score_points(rules=DEFAULT_RULES) -> Column:
     """The clamped rule sum in integer points (0..100)."""
-    total = F.lit(0)
-    for rule in rules:
-        total = total + F.when(rule.fires(), F.lit(rule.points)).otherwise(F.lit(0))
-    return F.least(F.lit(100), F.greatest(F.lit(0), total))
+    return F.expr(score_points_sql(rules))
 
 
 def points_to_score(points: str | Column) -> Column:
-    c = F.col(points) if isinstance(points, str) else points
-    return c.cast("double") / F.lit(100.0)
+    if isinstance(points, str):
+        return F.expr(f"CAST(`{points}` AS DOUBLE) / 100.0D")
+    return points.cast("double") / F.lit(100.0)
+
+
+def risk_class_sql(points: str) -> str:
+    return (f"CASE WHEN `{points}` >= {HIGH_FROM} THEN 'HIGH' "
+            f"WHEN `{points}` >= {MEDIUM_FROM} THEN 'MEDIUM' ELSE 'LOW' END")
 
 
 def risk_class_of_points(points: str | Column) -> Column:
-    c = F.col(points) if isinstance(points, str) else points
-    return (F.when(c >= HIGH_FROM, F.lit("HIGH"))
-             .when(c >= MEDIUM_FROM, F.lit("MEDIUM"))
+    if isinstance(points, str):
+        return F.expr(risk_class_sql(points))
+    return (F.when(points >= HIGH_FROM, F.lit("HIGH"))
+             .when(points >= MEDIUM_FROM, F.lit("MEDIUM"))
              .otherwise(F.lit("LOW")))
 
 
@@ -77,8 +91,9 @@ def classify(score: str | Column) -> Column:
 
 def score(features: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
     """Feature rows plus ``score_points`` and ``churn_score``."""
-    return (features.withColumn("score_points", score_points(rules))
-                    .withColumn("churn_score", points_to_score("score_points")))
+    points = score_points_sql(rules)
+    return features.selectExpr("*", f"{points} AS score_points",
+                               f"CAST({points} AS DOUBLE) / 100.0D AS churn_score")
 
 
 def predict(features: DataFrame, customers: DataFrame, as_of=DEFAULT_AS_OF,
@@ -88,13 +103,14 @@ def predict(features: DataFrame, customers: DataFrame, as_of=DEFAULT_AS_OF,
     The features hold one row per id, so the inner join keeps every customer
     row once; a repeated id gives several predictions with one score.
     """
-    scored = score(features, rules).select("customer_id", "score_points")
+    scored = features.selectExpr("customer_id", f"{score_points_sql(rules)} AS score_points")
     profile = customers.select("customer_id", "full_name", "segment", "email")
-    return profile.join(scored, "customer_id").select(
+    computed_at = as_timestamp(as_of).isoformat(sep=" ", timespec="microseconds")
+    return profile.join(scored, "customer_id").selectExpr(
         "customer_id", "full_name", "segment", "email",
-        points_to_score("score_points").alias("churn_score"),
-        risk_class_of_points("score_points").alias("risk_class"),
-        ts_literal(as_of).alias("computed_at"))
+        "CAST(score_points AS DOUBLE) / 100.0D AS churn_score",
+        f"{risk_class_sql('score_points')} AS risk_class",
+        f"TIMESTAMP_NTZ '{computed_at}' AS computed_at")
 
 
 RULE_NAMES = ("large_wires", "many_cases", "unhappy_cases", "many_errors", "low_activity")
@@ -106,8 +122,8 @@ def rule_hits(features: DataFrame, rules=DEFAULT_RULES, names=RULE_NAMES) -> Dat
     One aggregation computes every rule's count; ``unpivot`` turns the single
     result row into one row per rule.
     """
-    agg = features.agg(F.count(F.lit(1)).alias("rows"), *[
-        F.sum(F.when(rule.fires(), F.lit(1)).otherwise(F.lit(0))).cast("long").alias(name)
+    agg = features.agg(F.expr("count(1) AS rows"), *[
+        F.expr(f"CAST(sum(CASE WHEN {rule.sql()} THEN 1 ELSE 0 END) AS BIGINT) AS {name}")
         for rule, name in zip(rules, names)])
     long = agg.unpivot(["rows"], list(names), "rule", "customers")
     return long.select(
