@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnwatch.functions.timewin import DEFAULT_AS_OF
 from churnwatch.operators.features import customer_features
-from churnwatch.operators.reports import top_k
 from churnwatch.operators.scoring import predict
 from churnwatch.sources.tables import Tables
 
