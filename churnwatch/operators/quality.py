@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwatch.sources import schemas
@@ -102,3 +102,39 @@ def sample_rows(df: DataFrame, n: int, seed: int) -> DataFrame:
     cols = [F.col(c) for c in df.columns]
     key = F.xxhash64(F.lit(seed), *cols)
     return df.orderBy(key, *[c.asc_nulls_last() for c in cols]).limit(n)
+
+
+# The keys whose concentration decides how joins and aggregations split:
+# (table, key column).
+HOT_KEY_COLUMNS = [
+    ("fact_transaction_ledger", "account_id"),
+    ("app_activity_logs", "customer_id"),
+    ("support_cases", "customer_id"),
+    ("agent_intervention_log", "customer_id"),
+    ("dim_accounts", "customer_id"),
+]
+
+
+def key_profile(df: DataFrame, table: str, column: str, k: int = 20) -> DataFrame:
+    """The ``k`` keys of ``column`` holding the most rows, with their share.
+
+    Rows are counted per key with map-side partial aggregation; the top k is
+    a per-partition top-k and one small merge; the table's row count is one
+    aggregate value.
+    """
+    total = df.count()
+    per_key = df.groupBy(F.col(column).alias("key")).agg(F.count(F.lit(1)).alias("rows"))
+    top = per_key.orderBy(F.col("rows").desc(), F.col("key").asc_nulls_last()).limit(k)
+    return top.selectExpr(
+        f"'{table}' AS table_name", f"'{column}' AS key_column", "key", "rows",
+        f"CAST(rows AS DOUBLE) / {max(total, 1)}D AS share")
+
+
+def hot_key_profile(tables: dict[str, DataFrame], k: int = 20) -> DataFrame:
+    """Top keys per (table, key column), ranked within each table."""
+    parts = [key_profile(tables[t], t, c, k) for t, c in HOT_KEY_COLUMNS]
+    ranked = reduce(DataFrame.unionByName, parts).withColumn(
+        "rank", F.row_number().over(
+            Window.partitionBy("table_name").orderBy(F.col("rows").desc(),
+                                                     F.col("key").asc_nulls_last())).cast("int"))
+    return ranked.select("table_name", "key_column", "rank", "key", "rows", "share")

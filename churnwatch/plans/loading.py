@@ -25,6 +25,12 @@ def key_audit(spark: SparkSession, root: str) -> DataFrame:
                                for name in schemas.BASE_TABLES})
 
 
+def hot_key_profile(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The busiest keys of each fact table and their share of its rows."""
+    return quality.hot_key_profile({name: read_table(spark, root, name)
+                                    for name in schemas.BASE_TABLES}, k)
+
+
 def sample_rows(spark: SparkSession, root: str, n: int = 100, seed: int = 7) -> DataFrame:
     """A seeded, fixed-size sample of customer rows."""
     return quality.sample_rows(read_table(spark, root, "dim_customers"), n, seed)
