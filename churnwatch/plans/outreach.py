@@ -78,8 +78,9 @@ def run_retention(spark: SparkSession, predictions: DataFrame, store: Interventi
 def _stored_predictions(spark: SparkSession, root: str, as_of, folder: str) -> DataFrame:
     """Predictions computed once and published, so repeated runs read files."""
     snaps = SnapshotStore(spark, f"{folder}/snapshots")
-    snaps.publish({"predictions": predictions_of(tables(spark, root), as_of)}, as_of)
-    return snaps.read("predictions")
+    snaps.publish({"predictions": predictions_of(tables(spark, root), as_of)}, as_of,
+                  snapshot_id=1)
+    return snaps.read("predictions", 1)
 
 
 def retention_run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, run_id: int = 1,

@@ -37,8 +37,8 @@ def refresh(spark: SparkSession, root: str, path: str, as_of=DEFAULT_AS_OF,
 
 def refresh_snapshots(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Recompute and store features and predictions; returns the stored predictions."""
-    snaps = refresh(spark, root, workspace(spark, "snapshots"), as_of)
-    return snaps.read("predictions")
+    snaps = refresh(spark, root, workspace(spark, "snapshots"), as_of, snapshot_id=1)
+    return snaps.read("predictions", 1)
 
 
 def _history_until(spark: SparkSession, root: str, until: dt.datetime):
@@ -58,16 +58,16 @@ def incremental_features(spark: SparkSession, root: str, prev_as_of=PREVIOUS_AS_
     snaps = SnapshotStore(spark, workspace(spark, "feature-snapshots"))
     customers, accounts, ledger, logs, cases = _history_until(spark, root, prev_as_of)
     snaps.publish({"features": customer_features(customers, accounts, ledger, logs, cases,
-                                                 as_of=prev_as_of)}, prev_as_of)
-    previous = snaps.read("features")
+                                                 as_of=prev_as_of)}, prev_as_of, snapshot_id=1)
+    previous = snaps.read("features", 1)
     t = tables(spark, root)
     snaps.publish({
         "changed_customers": incremental.changed_customers(
             t.accounts, t.ledger, t.logs, t.cases, prev_as_of, as_of),
         "features": lambda written: incremental.advance_features(
             previous, t.customers, t.accounts, t.ledger, t.logs, t.cases, prev_as_of, as_of,
-            changed=written("changed_customers"))}, as_of)
-    return snaps.read("features")
+            changed=written("changed_customers"))}, as_of, snapshot_id=2)
+    return snaps.read("features", 2)
 
 
 def _two_predictions(spark: SparkSession, root: str, prev_as_of, as_of):

@@ -19,7 +19,8 @@ def error_log_corpus(spark: SparkSession, root: str) -> DataFrame:
     return search.error_corpus(tables(spark, root).logs)
 
 
-def build_index(spark: SparkSession, root: str, path: str) -> SnapshotStore:
+def build_index(spark: SparkSession, root: str, path: str,
+                version: int | None = None) -> SnapshotStore:
     """Store the documents and postings as a new index version under ``path``.
 
     Readers always resolve the latest complete version, so a rebuild
@@ -29,21 +30,21 @@ def build_index(spark: SparkSession, root: str, path: str) -> SnapshotStore:
     docs = search.documents(error_log_corpus(spark, root))
     store.publish({"documents": docs,
                    "postings": lambda written: search.postings(written("documents"))},
-                  DEFAULT_AS_OF)
+                  DEFAULT_AS_OF, version)
     return store
 
 
 def log_search_index(spark: SparkSession, root: str) -> DataFrame:
     """The stored term postings: term, log_id, tf, doc_len."""
-    store = build_index(spark, root, workspace(spark, "log-index"))
-    return store.read("postings").select("term", "log_id", "tf", "doc_len")
+    store = build_index(spark, root, workspace(spark, "log-index"), version=1)
+    return store.read("postings", 1).select("term", "log_id", "tf", "doc_len")
 
 
 def log_search(spark: SparkSession, root: str, query: str = "ERR timeout 503",
                k: int = 10, where=None) -> DataFrame:
     """The top ``k`` error logs for a free-text question, ranked by BM25."""
-    store = build_index(spark, root, workspace(spark, "log-index"))
-    return search.search(store.read("postings"), store.read("documents"), query, k, where)
+    store = build_index(spark, root, workspace(spark, "log-index"), version=1)
+    return search.search(store.read("postings", 1), store.read("documents", 1), query, k, where)
 
 
 EXAMPLE_SQL = """
