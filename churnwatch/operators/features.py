@@ -135,7 +135,8 @@ def _ledger_parts(accounts: DataFrame, ledger: DataFrame, as_of, days: int,
         "account_id", "transaction_ref", f"{_CENTS} AS cents",
         f"CASE WHEN transaction_code = '{WIRE_CODE}' THEN {_CENTS} ELSE 0 END AS wire_cents")
     owned = salted_join(recent, account_owners(accounts), "account_id", "inner", rows_per_task)
-    per_ref = owned.filter("customer_id IS NOT NULL").groupBy("customer_id", "transaction_ref").agg(
+    per_ref = owned.filter("customer_id IS NOT NULL").groupBy(
+        "customer_id", "transaction_ref").agg(
         F.expr("sum(cents) AS cents"), F.expr("sum(wire_cents) AS wire"))
     return _part(per_ref, "'ref'", "transaction_ref", cents="cents", wire="wire")
 

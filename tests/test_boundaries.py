@@ -143,3 +143,14 @@ def test_features_do_not_depend_on_partitioning(spark, mid_root):
     many = job(spark, mid_root).repartition(17)
     assert sorted(few_rows) == sorted(many.collect())
     assert few.filter(F.col("customer_id").isNull()).isEmpty()
+
+
+def test_null_ids_never_match(spark):
+    """A NULL customer id keeps its own all-zero row; NULL owners reach nobody."""
+    customers = [customer(C), dict(customer("X"), customer_id=None)]
+    accounts = [account(A, C), dict(account("A2", "X"), customer_id=None)]
+    ledger = [txn("T1", A, 10.0), txn("T2", "A2", 99.0)]
+    logs = [dict(log("L1", "X"), customer_id=None)]
+    feats, _ = _run(spark, customers, accounts, ledger, logs)
+    by_id = {r["customer_id"]: _features(r) for r in feats}
+    assert by_id == {C: (1, 10.0, 0.0, 0, 0, 0.5, 0), None: (0, 0.0, 0.0, 0, 0, 0.5, 0)}
