@@ -129,3 +129,12 @@ def top_k(df: DataFrame, order: list[Column], k: int, columns: list[str]) -> Dat
     head = df.orderBy(*order).limit(k)
     ranked = head.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.select("rank", *columns)
+
+
+def contact_coverage(view: DataFrame) -> DataFrame:
+    """Per (segment, risk class): view rows, rows contacted within the cooldown, share."""
+    agg = view.groupBy("segment", "risk_class").agg(
+        F.expr("count(1) AS customers"),
+        F.expr("CAST(sum(CASE WHEN email_sent_7d THEN 1 ELSE 0 END) AS BIGINT) AS contacted_7d"))
+    return agg.selectExpr("segment", "risk_class", "customers", "contacted_7d",
+                          "CAST(contacted_7d AS DOUBLE) / customers AS contacted_share")

@@ -70,6 +70,11 @@ def intervention_measures(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
                             measures.INTERVENTION_MEASURES, measures.INTERVENTION_DIMENSIONS)
 
 
+def segment_contact_coverage(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per segment and risk class, how many customers were contacted in the last 7 days."""
+    return reports.contact_coverage(analyst_view_of(spark, root, as_of))
+
+
 def risk_summary(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Dashboard headline: totals per risk class and the mean score."""
     return reports.risk_summary(predictions_of(tables(spark, root), as_of))
