@@ -9,6 +9,7 @@ from churnwatch.functions.timewin import DEFAULT_AS_OF
 from churnwatch.operators import measures, reports
 from churnwatch.operators.features import FEATURE_COLUMNS
 from churnwatch.operators.reports import by_then_names, top_k
+from churnwatch.operators.scoring import predict
 from churnwatch.plans.common import features_of, predictions_of, tables
 
 
@@ -31,8 +32,9 @@ def join_prediction_features(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF
     """Each prediction next to the features that produced it."""
     t = tables(spark, root)
     features = features_of(t, as_of)
-    return predictions_of(t, as_of).select("customer_id", "full_name", "churn_score",
-                                           "risk_class").join(features, "customer_id").select(
+    predictions = predict(features, t.customers, as_of)
+    return predictions.select("customer_id", "full_name", "churn_score", "risk_class").join(
+        features, "customer_id").select(
         "customer_id", "full_name", "churn_score", "risk_class", *FEATURE_COLUMNS)
 
 
