@@ -40,8 +40,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnwatch.functions.exact import (SENTIMENT_UNIT, exact_mean,
-                                        to_cents, to_units)
+from churnwatch.functions.exact import SENTIMENT_UNIT
 from churnwatch.functions.timewin import (DEFAULT_AS_OF, as_timestamp, trailing_window,
                                          window_start)
 from churnwatch.operators.skew import DEFAULT_ROWS_PER_TASK, salted_join
@@ -62,51 +61,6 @@ def recent_ledger(ledger: DataFrame, as_of=DEFAULT_AS_OF, days: int = 30) -> Dat
     return trailing_window(ledger, "posting_date", as_of, days)
 
 
-def ledger_summary(accounts: DataFrame, ledger: DataFrame, as_of=DEFAULT_AS_OF,
-                   days: int = 30, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
-    """Per customer: distinct refs and exact spend and wire sums, in cents.
-
-    Ledger rows reach a customer through each distinct ownership pair of their
-    account; rows on unknown accounts reach nobody. The ledger-to-owner join
-    is salted, so an account holding a large share of the ledger is joined by
-    several tasks (see ``operators.skew``).
-    """
-    recent = recent_ledger(ledger, as_of, days).select(
-        "account_id", "transaction_ref",
-        to_cents("amount").alias("cents"),
-        F.when(F.col("transaction_code") == WIRE_CODE, to_cents("amount"))
-         .otherwise(F.lit(0)).alias("wire_cents"))
-    owned = salted_join(recent, account_owners(accounts), "account_id", "inner", rows_per_task)
-    return owned.groupBy("customer_id").agg(
-        F.count_distinct("transaction_ref").alias("txn_count_30d"),
-        F.sum("cents").alias("spend_cents"),
-        F.sum("wire_cents").alias("wire_cents"))
-
-
-def log_summary(logs: DataFrame, as_of=DEFAULT_AS_OF, days: int = 30) -> DataFrame:
-    """Per customer: in-window log rows, distinct error log ids, active days."""
-    recent = trailing_window(logs, "event_timestamp", as_of, days)
-    return recent.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("log_rows"),
-        F.count_distinct(F.when(F.col("error_code").isNotNull(), F.col("log_id")))
-         .alias("error_count_30d"),
-        F.count_distinct(F.to_date("event_timestamp")).alias("active_days_30d"))
-
-
-def case_summary(cases: DataFrame, as_of=DEFAULT_AS_OF, days: int = 30) -> DataFrame:
-    """Per customer: in-window case rows, distinct case ids, exact mean sentiment."""
-    recent = trailing_window(cases, "open_timestamp", as_of, days)
-    agg = recent.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("case_rows"),
-        F.count_distinct("case_id").alias("support_cases_30d"),
-        F.sum(to_units("sentiment_score", SENTIMENT_UNIT)).alias("sentiment_units"),
-        F.count("sentiment_score").alias("sentiment_n"))
-    return agg.select(
-        "customer_id", "case_rows", "support_cases_30d",
-        exact_mean("sentiment_units", "sentiment_n", SENTIMENT_UNIT,
-                   NEUTRAL_SENTIMENT).alias("avg_sentiment"))
-
-
 # The rows every source contributes to the final per-customer aggregation:
 # (customer_id, kind, value, n, cents, wire, units, scored).
 _MEASURES = ("n", "cents", "wire", "units", "scored")
@@ -201,59 +155,86 @@ _FEATURE_AGGREGATES = [
 ]
 
 
-def customer_features(customers: DataFrame, accounts: DataFrame, ledger: DataFrame,
-                      logs: DataFrame, cases: DataFrame, as_of=DEFAULT_AS_OF,
-                      days: int = 30, join_fanout: bool = False,
-                      rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
-    """One row per distinct customer id with the seven features and ``computed_at``.
+SOURCES = ("ledger", "logs", "cases")
+
+
+def feature_aggregates(customers: DataFrame, accounts: DataFrame | None = None,
+                       ledger: DataFrame | None = None, logs: DataFrame | None = None,
+                       cases: DataFrame | None = None, as_of=DEFAULT_AS_OF, days: int = 30,
+                       join_fanout: bool = False,
+                       rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+    """Raw per-customer aggregates for every distinct customer id.
 
-    Each source contributes rows at its distinct-value level (customer and
-    ref, customer and log id or day, customer and case); those rows and the
+    Each given source contributes rows at its distinct-value level (customer
+    and ref, customer and log id or day, customer and case); those rows and the
     customer ids are unioned and one ``groupBy(customer_id)`` computes every
-    feature with conditional aggregates. That single aggregation replaces a
-    chain of per-customer outer joins: one shuffle instead of one per join,
-    and its partial aggregation collapses a hot customer map-side.
+    aggregate with conditional sums and counts. A source left out (None)
+    contributes nothing, so reports that need one source read only that one.
+    This single aggregation replaces a chain of per-customer outer joins: one
+    shuffle instead of one per join, and its partial aggregation collapses a
+    hot customer map-side.
     """
     ids = customers.groupBy("customer_id").agg(F.expr("count(1) AS n"))
-    parts = [_part(ids, "'customer'", n="n"),
-             _ledger_parts(accounts, ledger, as_of, days, rows_per_task),
-             _log_parts(logs, as_of, days),
-             _case_parts(cases, as_of, days)]
-    if join_fanout:
-        parts.append(_fanout_parts(accounts, ledger, as_of, days))
+    parts = [_part(ids, "'customer'", n="n")]
+    if ledger is not None:
+        parts.append(_ledger_parts(accounts, ledger, as_of, days, rows_per_task))
+        if join_fanout:
+            parts.append(_fanout_parts(accounts, ledger, as_of, days))
+    if logs is not None:
+        parts.append(_log_parts(logs, as_of, days))
+    if cases is not None:
+        parts.append(_case_parts(cases, as_of, days))
     rows = reduce(DataFrame.union, parts)
     agg = rows.groupBy("customer_id").agg(
         *[F.expr(f"{sql} AS {name}") for name, sql in _FEATURE_AGGREGATES])
+    return agg.filter("customer_rows > 0")
+
+
+_MEAN_SENTIMENT = (f"CASE WHEN coalesce(sentiment_n, 0) > 0 THEN CAST(sentiment_units AS DOUBLE)"
+                   f" / (CAST(sentiment_n AS DOUBLE) * {float(SENTIMENT_UNIT)}D)"
+                   f" ELSE {NEUTRAL_SENTIMENT}D END")
+
+# Output columns over ``feature_aggregates``: (name, SQL).
+FEATURE_SQL = {
+    "txn_count_30d": "CAST(coalesce(txn_count_30d, 0) AS BIGINT)",
+    "total_spend_30d": "CAST(coalesce(spend_cents, 0) AS DOUBLE) / 100.0D",
+    "wire_out_30d": "CAST(coalesce(wire_cents, 0) AS DOUBLE) / 100.0D",
+    "error_count_30d": "CAST(coalesce(error_count_30d, 0) AS BIGINT)",
+    "support_cases_30d": "CAST(coalesce(support_cases_30d, 0) AS BIGINT)",
+    "avg_sentiment": _MEAN_SENTIMENT,
+    "active_days_30d": "CAST(coalesce(active_days_30d, 0) AS BIGINT)",
+    "log_rows": "CAST(coalesce(log_rows, 0) AS BIGINT)",
+    "case_rows": "CAST(coalesce(case_rows, 0) AS BIGINT)",
+}
+
+
+def select_features(aggregates: DataFrame, names: list[str]) -> DataFrame:
+    """``customer_id`` and the named output columns of ``feature_aggregates``."""
+    return aggregates.selectExpr("customer_id", *[f"{FEATURE_SQL[n]} AS {n}" for n in names])
+
+
+def customer_features(customers: DataFrame, accounts: DataFrame, ledger: DataFrame,
+                      logs: DataFrame, cases: DataFrame, as_of=DEFAULT_AS_OF,
+                      days: int = 30, join_fanout: bool = False,
+                      rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+    """One row per distinct customer id with the seven features and ``computed_at``."""
+    agg = feature_aggregates(customers, accounts, ledger, logs, cases, as_of, days,
+                             join_fanout, rows_per_task)
     if join_fanout:
         multiplier = ("customer_rows * greatest(coalesce(log_rows, 0), 1)"
                       " * greatest(coalesce(case_rows, 0), 1)")
-        spend = f"coalesce(fan_cents * {multiplier}, 0)"
-        wire = f"coalesce(fan_wire * {multiplier}, 0)"
+        spend = f"CAST(coalesce(fan_cents * {multiplier}, 0) AS DOUBLE) / 100.0D"
+        wire = f"CAST(coalesce(fan_wire * {multiplier}, 0) AS DOUBLE) / 100.0D"
     else:
-        spend, wire = "coalesce(spend_cents, 0)", "coalesce(wire_cents, 0)"
+        spend, wire = FEATURE_SQL["total_spend_30d"], FEATURE_SQL["wire_out_30d"]
     computed_at = as_timestamp(as_of).isoformat(sep=" ", timespec="microseconds")
-    return agg.filter("customer_rows > 0").selectExpr(
+    return agg.selectExpr(
         "customer_id",
-        "CAST(txn_count_30d AS BIGINT) AS txn_count_30d",
-        f"CAST({spend} AS DOUBLE) / 100.0D AS total_spend_30d",
-        f"CAST({wire} AS DOUBLE) / 100.0D AS wire_out_30d",
-        "CAST(error_count_30d AS BIGINT) AS error_count_30d",
-        "CAST(support_cases_30d AS BIGINT) AS support_cases_30d",
-        f"CASE WHEN coalesce(sentiment_n, 0) > 0 THEN CAST(sentiment_units AS DOUBLE)"
-        f" / (CAST(sentiment_n AS DOUBLE) * {float(SENTIMENT_UNIT)}D)"
-        f" ELSE {NEUTRAL_SENTIMENT}D END AS avg_sentiment",
-        "CAST(active_days_30d AS BIGINT) AS active_days_30d",
+        f"{FEATURE_SQL['txn_count_30d']} AS txn_count_30d",
+        f"{spend} AS total_spend_30d",
+        f"{wire} AS wire_out_30d",
+        f"{FEATURE_SQL['error_count_30d']} AS error_count_30d",
+        f"{FEATURE_SQL['support_cases_30d']} AS support_cases_30d",
+        f"{FEATURE_SQL['avg_sentiment']} AS avg_sentiment",
+        f"{FEATURE_SQL['active_days_30d']} AS active_days_30d",
         f"TIMESTAMP_NTZ '{computed_at}' AS computed_at")
-
-
-def per_customer(customers: DataFrame, summary: DataFrame, columns: dict) -> DataFrame:
-    """Distinct customer ids left-joined to a per-customer summary.
-
-    ``columns`` maps output names to (summary column, value when absent).
-    """
-    ids = customers.select("customer_id").distinct()
-    joined = ids.join(summary, "customer_id", "left")
-    return joined.select("customer_id", *[
-        F.coalesce(F.col(src), F.lit(default)).alias(name)
-        for name, (src, default) in columns.items()])
-

@@ -51,73 +51,67 @@ def rule_hits(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return scoring.rule_hits(features_of(tables(spark, root), as_of))
 
 
+def _ledger_features(spark, root, as_of, names: list[str]) -> DataFrame:
+    t = tables(spark, root)
+    return feat.select_features(
+        feat.feature_aggregates(t.customers, t.accounts, ledger=t.ledger, as_of=as_of), names)
+
+
+def _log_features(spark, root, as_of, names: list[str]) -> DataFrame:
+    t = tables(spark, root)
+    return feat.select_features(feat.feature_aggregates(t.customers, logs=t.logs, as_of=as_of),
+                                names)
+
+
+def _case_features(spark, root, as_of, names: list[str]) -> DataFrame:
+    t = tables(spark, root)
+    return feat.select_features(feat.feature_aggregates(t.customers, cases=t.cases, as_of=as_of),
+                                names)
+
+
 def txn_count_30d(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per customer, distinct transaction refs on their accounts in 30 days."""
-    t = tables(spark, root)
-    return feat.per_customer(t.customers, feat.ledger_summary(t.accounts, t.ledger, as_of),
-                             {"txn_count_30d": ("txn_count_30d", 0)})
+    return _ledger_features(spark, root, as_of, ["txn_count_30d"])
 
 
 def total_spend_30d(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per customer, exact sum of all amounts on their accounts in 30 days."""
-    t = tables(spark, root)
-    summary = feat.ledger_summary(t.accounts, t.ledger, as_of)
-    out = feat.per_customer(t.customers, summary, {"cents": ("spend_cents", 0)})
-    return out.select("customer_id", (F.col("cents") / F.lit(100.0)).alias("total_spend_30d"))
+    return _ledger_features(spark, root, as_of, ["total_spend_30d"])
 
 
 def wire_out_30d(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per customer, exact sum of outgoing wires on their accounts in 30 days."""
-    t = tables(spark, root)
-    summary = feat.ledger_summary(t.accounts, t.ledger, as_of)
-    out = feat.per_customer(t.customers, summary, {"cents": ("wire_cents", 0)})
-    return out.select("customer_id", (F.col("cents") / F.lit(100.0)).alias("wire_out_30d"))
+    return _ledger_features(spark, root, as_of, ["wire_out_30d"])
 
 
 def error_count_30d(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per customer, distinct app-log ids with an error code in 30 days."""
-    t = tables(spark, root)
-    return feat.per_customer(t.customers, feat.log_summary(t.logs, as_of),
-                             {"error_count_30d": ("error_count_30d", 0)})
+    return _log_features(spark, root, as_of, ["error_count_30d"])
 
 
 def active_days_30d(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per customer, distinct calendar days with app activity in 30 days."""
-    t = tables(spark, root)
-    return feat.per_customer(t.customers, feat.log_summary(t.logs, as_of),
-                             {"active_days_30d": ("active_days_30d", 0)})
+    return _log_features(spark, root, as_of, ["active_days_30d"])
 
 
 def support_cases_30d(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per customer, distinct support cases opened in 30 days."""
-    t = tables(spark, root)
-    return feat.per_customer(t.customers, feat.case_summary(t.cases, as_of),
-                             {"support_cases_30d": ("support_cases_30d", 0)})
+    return _case_features(spark, root, as_of, ["support_cases_30d"])
 
 
 def avg_sentiment(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per customer, exact mean sentiment of cases opened in 30 days, 0.5 if none."""
-    t = tables(spark, root)
-    return feat.per_customer(t.customers, feat.case_summary(t.cases, as_of),
-                             {"avg_sentiment": ("avg_sentiment", feat.NEUTRAL_SENTIMENT)})
+    return _case_features(spark, root, as_of, ["avg_sentiment"])
 
 
 def join_recent_logs(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per customer, the 30-day app-log summary; zeros for customers without logs."""
-    t = tables(spark, root)
-    return feat.per_customer(t.customers, feat.log_summary(t.logs, as_of), {
-        "log_rows": ("log_rows", 0),
-        "error_count_30d": ("error_count_30d", 0),
-        "active_days_30d": ("active_days_30d", 0)})
+    return _log_features(spark, root, as_of, ["log_rows", "error_count_30d", "active_days_30d"])
 
 
 def join_recent_cases(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per customer, the 30-day support-case summary; neutral sentiment if none."""
-    t = tables(spark, root)
-    return feat.per_customer(t.customers, feat.case_summary(t.cases, as_of), {
-        "case_rows": ("case_rows", 0),
-        "support_cases_30d": ("support_cases_30d", 0),
-        "avg_sentiment": ("avg_sentiment", feat.NEUTRAL_SENTIMENT)})
+    return _case_features(spark, root, as_of, ["case_rows", "support_cases_30d", "avg_sentiment"])
 
 
 def join_customer_accounts(spark: SparkSession, root: str) -> DataFrame:

@@ -8,11 +8,11 @@ from fractions import Fraction
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from churnwatch.operators.features import case_summary, customer_features
+from churnwatch.operators.features import customer_features, feature_aggregates, select_features
 from churnwatch.operators.incremental import advance_features
 from churnwatch.plans.refresh import _history_until
 from churnwatch.sources.tables import Tables
-from tables import AS_OF, case, frame
+from tables import AS_OF, case, customer, frame
 
 
 def _features_until(spark, root, as_of):
@@ -37,7 +37,9 @@ def test_incremental_equals_full_for_other_dates(spark, mid_root):
                 min_size=1, max_size=12))
 def test_mean_sentiment_is_the_exact_mean(spark, hundredths):
     rows = [case(f"K{i}", "C1", None if h is None else h / 100) for i, h in enumerate(hundredths)]
-    got = case_summary(frame(spark, "support_cases", rows), AS_OF).collect()[0]["avg_sentiment"]
+    aggregates = feature_aggregates(frame(spark, "dim_customers", [customer("C1")]),
+                                    cases=frame(spark, "support_cases", rows), as_of=AS_OF)
+    got = select_features(aggregates, ["avg_sentiment"]).collect()[0]["avg_sentiment"]
     present = [Fraction(h, 100) for h in hundredths if h is not None]
     want = float(sum(present) / len(present)) if present else 0.5
     assert got == want

@@ -7,7 +7,7 @@ from contextlib import redirect_stdout
 
 from pyspark.sql import functions as F
 
-from churnwatch.operators.features import account_owners, ledger_summary, recent_ledger
+from churnwatch.operators.features import account_owners, feature_aggregates, recent_ledger
 from churnwatch.operators.skew import hot_keys, salted_join
 from churnwatch.sources.tables import Tables
 
@@ -36,8 +36,8 @@ def test_hot_account_is_split_into_several_salts(spark, mid_root):
 
 def test_summary_does_not_depend_on_salting(spark, mid_root):
     t = Tables(spark, mid_root)
-    a = ledger_summary(t.accounts, t.ledger, rows_per_task=40)
-    b = ledger_summary(t.accounts, t.ledger, rows_per_task=10**9)
+    a = feature_aggregates(t.customers, t.accounts, ledger=t.ledger, rows_per_task=40)
+    b = feature_aggregates(t.customers, t.accounts, ledger=t.ledger, rows_per_task=10**9)
     assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
     buf = io.StringIO()
     with redirect_stdout(buf):
