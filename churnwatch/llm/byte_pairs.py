@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from churnwatch.llm.pretokens import Splitter, split_patterns
 
 #: Pieces whose ids a worker remembers; beyond it, it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 ID_TYPE = "i"
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from churnwatch.llm import byte_pairs
+from churnwatch.llm import byte_pairs, simhash
 
 
 def _read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -21,3 +22,10 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Token ids of every document and their decoding, as counts and digests."""
     return byte_pairs.token_digests(_read(spark, root, "documents"),
                                     _tokenizer("byte_bpe_multi_50k.tiktoken"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the group of near copies it is in."""
+    found = simhash.near_duplicates(_read(spark, root, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
+                        "component_id")
