@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwatch.llm import byte_pairs, simhash
+from churnwatch.llm import byte_pairs, languages, lines, prefix_counts, simhash
 
 
 def _read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -29,3 +29,26 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     found = simhash.near_duplicates(_read(spark, root, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
                         "component_id")
+
+
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the runs of lines that an earlier place already has."""
+    return lines.drop_repeated_lines(_read(spark, root, "documents")).select(
+        "doc_id", "text", "lines_removed")
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, by a model that never saw a quarter of them."""
+    docs = _read(spark, root, "documents").withColumn(
+        "held_out", languages.held_out(F.col("doc_id")))
+    model = languages.fit_languages(docs.where("not held_out"))
+    return languages.predict_languages(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Size in bytes and tokens of every document, and how much fits into 512 tokens."""
+    counted = prefix_counts.prefix_counts(_read(spark, root, "documents"),
+                                          _tokenizer("byte_bpe_50k.json"), limits=(512,))
+    return counted.select("doc_id", "n_bytes", "n_tokens",
+                          (F.col("n_tokens") > 512).alias("over_limit"),
+                          F.col("fits")[512].alias("chars_within_limit"))

@@ -130,8 +130,10 @@ def links(distinct: DataFrame, radius: int = 3) -> DataFrame:
         path = f"{folder}/{depth}"
         dealt.join(sizes, ["mask", "key"]).write.parquet(path)
         groups = spark.read.parquet(path)
-        small = groups.where(F.col("n") <= GROUP).groupBy("mask", "key").applyInPandas(
-            _links_within(radius), "a long, b long")
+        # A set number of partitions: by their few bytes, the groups would share one task.
+        spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        small = (groups.where(F.col("n") <= GROUP).repartition(spread, "mask", "key")
+                 .groupBy("mask", "key").applyInPandas(_links_within(radius), "a long, b long"))
         found = small if found is None else found.unionAll(small)
         level = groups.where(F.col("n") > GROUP).select("fp", "mask", "key")
         again = [r["mask"] for r in level.select("mask").distinct().collect()]
