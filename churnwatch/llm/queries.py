@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwatch.llm import byte_pairs, languages, lines, prefix_counts, simhash
+from churnwatch.llm import (byte_pairs, forest, languages, lines, prefix_counts, secrets,
+                            simhash, warc)
+from churnwatch.session import workspace
 
 
 def _read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -52,3 +54,35 @@ def token_counts(spark: SparkSession, root: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", "n_tokens",
                           (F.col("n_tokens") > 512).alias("over_limit"),
                           F.col("fits")[512].alias("chars_within_limit"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors by inner product for every twentieth embedding."""
+    return forest.nearest(_read(spark, root, "embeddings"), "vec_id % 20 = 0", k=20)
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document: counts by kind, and the places as text and digest."""
+    docs = _read(spark, root, "documents")
+    found = secrets.scan_versions(docs.select(
+        F.col("doc_id").alias("path"), F.lit(1).alias("version"), F.col("text").alias("content")))
+    base = F.filter("spans", lambda s: s["kind"].isin("assign", "access", "hex"))
+
+    def number(kind: str):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(F.col("path").alias("doc_id"), number("assign"), number("access"),
+                        number("hex"), F.sha2(secrets.spans_text(base), 256).alias("base_sha256"),
+                        secrets.spans_text(F.col("spans")).alias("spans"))
+
+
+def page_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages as web archives, read them back and index every capture.
+
+    The pages carry no capture time; their number stands in for it.
+    """
+    folder = workspace(spark, "warc")
+    warc.write_archives(_read(spark, root, "pages"), folder)
+    index = warc.capture_histories(warc.read_captures(spark, folder))
+    return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to",
+                        "url_key", "captured_at", "archive", "offset", "length")
