@@ -28,7 +28,7 @@ from churnwatch.llm.byte_pairs import merge_bytes
 from churnwatch.llm.pretokens import Splitter, split_patterns
 
 #: Pieces and token pairs whose counts a worker remembers; beyond it, it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 1_500_000
 #: White space that the next piece shares when more text follows.
 SHARED_SPACE = re.compile(r"\s{2,}(?=\S)")
 CONTRACTION = re.compile(r"'(?:s|t|re|ve|m|ll|d)")

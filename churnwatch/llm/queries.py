@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwatch.llm import (byte_pairs, forest, languages, lines, prefix_counts, secrets,
-                            simhash, warc)
+from churnwatch.llm import (byte_pairs, forest, languages, leaks, licenses, lines, prefix_counts,
+                            secrets, simhash, warc)
 from churnwatch.session import workspace
 
 
@@ -86,3 +86,13 @@ def page_archives(spark: SparkSession, root: str) -> DataFrame:
     index = warc.capture_histories(warc.read_captures(spark, folder))
     return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to",
                         "url_key", "captured_at", "archive", "offset", "length")
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every benchmark item that a document holds, word for word or paraphrased."""
+    return leaks.find_leaks(_read(spark, root, "documents"), _read(spark, root, "benchmark"))
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Every line, paragraph or text that is a licence notice or licence text."""
+    return licenses.find_licenses(_read(spark, root, "documents"))
