@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -61,7 +62,7 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 def _numbers(text: str, terms: dict[str, int]) -> np.ndarray:
     """Each word's term number; -1 for words that no item has."""
     words = WORD(text.lower())
-    return np.fromiter((terms.get(w, -1) for w in words), np.int32, len(words))
+    return np.fromiter(map(terms.get, words, repeat(-1)), np.int32, len(words))
 
 
 def common_subsequence(masks: dict[int, int], size: int, words: list[int]) -> int:
