@@ -97,7 +97,8 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 30) -> DataFrame:
 
     The first occurrence stays whole. Adds ``lines_removed``. All other lines,
     columns and rows stay as they are, null and empty texts included; a text
-    whose lines all repeat earlier ones becomes empty.
+    whose lines all repeat earlier ones becomes blank. Blank lines between two
+    removed stretches may stay.
     """
     kept = [F.col(f"d.`{c}`") for c in docs.columns if c not in ("text", "lines_removed")]
     joined = docs.alias("d").join(repeated_runs(docs, min_words).alias("r"),
