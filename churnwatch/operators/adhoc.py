@@ -18,8 +18,10 @@ def register(views: dict[str, DataFrame]) -> None:
 
 
 def run_query(spark: SparkSession, sql: str, args: dict | None = None) -> DataFrame:
-    """Run one read-only statement with named ``:parameters`` bound from ``args``."""
+    """Run one read-only statement with named ``:parameters`` bound from ``args``.
+
+    A second statement does not parse inside the brackets. The closing bracket
+    stands on a line of its own, so the statement may end in a comment.
+    """
     statement = sql.strip().rstrip(";")
-    if ";" in statement:
-        raise ValueError("only a single statement is allowed")
-    return spark.sql(f"SELECT * FROM ({statement}) AS adhoc_query", args=args or {})
+    return spark.sql(f"SELECT * FROM ({statement}\n) AS adhoc_query", args=args or {})

@@ -28,12 +28,12 @@ from churnwatch.sources import schemas
 ROUTES = {"TXN": "fact_transaction_ledger", "LOG": "app_activity_logs", "USER": "dim_customers"}
 UNROUTED = "unrouted"
 
-_ISO_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
-_ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
+_ISO_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
+_ISO_DATE = r"^\d{4}-\d{2}-\d{2}\z"
 _DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 _JSON_NUMBER = r"^-?\d"
 _OPENS_OBJECT = r"^\s*\{"
-_CLOSES_OBJECT = r"\}\s*$"
+_END = "end of message"
 
 
 def _field(payload: Column, name: str) -> Column:
@@ -44,12 +44,16 @@ def _field(payload: Column, name: str) -> Column:
 def message_variant(value: Column) -> Column:
     """The parsed message when it is valid UTF-8 JSON text of an object, else NULL.
 
-    Valid JSON text that starts with '{' and ends with '}' is an object, so
-    no schema of the parsed value has to be built to tell.
+    The parser stops after the first complete value, so the text is parsed
+    inside an array that an end marker closes: only if the marker is its second
+    and last element was there nothing behind the object.
     """
     text = value.cast("string")
-    looks_like_object = text.rlike(_OPENS_OBJECT) & text.rlike(_CLOSES_OBJECT)
-    return F.when(F.is_valid_utf8(text) & looks_like_object, F.try_parse_json(text))
+    parsed = F.when(F.is_valid_utf8(text) & text.rlike(_OPENS_OBJECT),
+                    F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{_END}"]'))))
+    whole = (F.try_variant_get(parsed, "$[1]", "string") == _END) \
+        & F.variant_get(parsed, "$[2]", "variant").isNull()
+    return F.when(whole, F.variant_get(parsed, "$[0]", "variant"))
 
 
 def envelope_parts(v: Column) -> tuple[Column, Column, Column, Column]:
@@ -106,9 +110,13 @@ def _date(p: Column, name: str) -> Column:
 
 
 def _amount(p: Column, name: str) -> Column:
-    """A JSON number, or text holding a decimal number, as double; else NULL."""
+    """A JSON number, or text holding a decimal number, as double; else NULL.
+
+    Numbers beyond the range of a double are NULL as well, not infinite.
+    """
     s = _text(p, name)
-    return F.when(s.rlike(_DECIMAL_TEXT), s.try_cast("double"))
+    number = F.when(s.rlike(_DECIMAL_TEXT), s.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def _number(p: Column, name: str) -> Column:

@@ -155,7 +155,7 @@ def _complete_batches(model: TextModel, prompt_col: str) -> Callable[[Iterator[p
                     results = [exc] * len(todo)
                 for idx, result in zip(todo.index, results):
                     if isinstance(result, BaseException):
-                        error[idx] = f"{type(result).__name__}: {result}"[:500]
+                        error[idx] = f"{type(result).__name__}: {result}"
                     else:
                         completion[idx] = clean_completion(result)
             out = pdf.copy()

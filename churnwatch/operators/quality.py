@@ -93,15 +93,16 @@ def audit_keys(tables: dict[str, DataFrame]) -> DataFrame:
 def sample_rows(df: DataFrame, n: int, seed: int) -> DataFrame:
     """A fixed-size seeded sample: the ``n`` rows with the smallest seeded hash.
 
-    The hash is a function of the seed and the row's values only, so the
-    sample does not depend on partitioning; every row is equally likely to be
-    among the smallest ``n``. The sort runs as a per-partition top-n and one
-    small merge, and identical rows tie on every column, so which copy is
-    taken does not change the output.
+    The hash is a function of the seed, the row's values and, among identical
+    rows, the copy's number, so the sample does not depend on partitioning and
+    copies are drawn independently. The sort runs as a per-partition top-n and
+    one small merge.
     """
     cols = [F.col(c) for c in df.columns]
-    key = F.xxhash64(F.lit(seed), *cols)
-    return df.orderBy(key, *[c.asc_nulls_last() for c in cols]).limit(n)
+    copies = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n")).select(
+        *cols, F.explode(F.sequence(F.lit(1), F.col("__n"))).alias("__copy"))
+    key = F.xxhash64(F.lit(seed), F.col("__copy"), *cols)
+    return copies.orderBy(key, *[c.asc_nulls_last() for c in cols]).limit(n).drop("__copy")
 
 
 # The keys whose concentration decides how joins and aggregations split:

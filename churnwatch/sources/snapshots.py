@@ -9,6 +9,7 @@ and the stored files cut the lineage of later jobs that read them.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from churnwatch.sources.store import ensure_table
 INDEX_SCHEMA = T.StructType([
     T.StructField("snapshot_id", T.LongType(), True),
     T.StructField("as_of", T.TimestampNTZType(), True),
+    T.StructField("folder", T.StringType(), True),
 ])
 
 
@@ -36,12 +38,20 @@ class SnapshotStore:
         row = self.index().agg(F.max("snapshot_id").alias("m")).first()
         return None if row is None else row["m"]
 
-    def _dir(self, snapshot_id: int, name: str) -> str:
-        return f"{self.path}/snapshot_id={snapshot_id}/{name}"
+    def _folder(self, snapshot_id: int) -> str:
+        """The folder that the index names for a published snapshot."""
+        row = self.index().filter(F.col("snapshot_id") == snapshot_id).agg(
+            F.min("folder").alias("folder")).first()
+        if row["folder"] is None:
+            raise LookupError(f"snapshot {snapshot_id} is not published under {self.path}")
+        return row["folder"]
 
     def publish(self, tables: dict, as_of: dt.datetime, snapshot_id: int | None = None) -> int:
         """Write every table of the snapshot in order, then index it; returns its id.
 
+        Each attempt writes to a folder of its own, which the index row names. A
+        snapshot that is published already stays as it is.
+
         A table may be given as a function of a reader for the tables already
         written to this snapshot, so a later table can be derived from the
         stored form of an earlier one instead of recomputing it.
@@ -49,14 +59,17 @@ class SnapshotStore:
         if snapshot_id is None:
             latest = self.latest_id()
             snapshot_id = 1 if latest is None else latest + 1
+        elif not self.index().filter(F.col("snapshot_id") == snapshot_id).isEmpty():
+            return snapshot_id
+        folder = f"{self.path}/snapshot_id={snapshot_id}/{uuid.uuid4().hex}"
 
         def written(name: str) -> DataFrame:
-            return self.spark.read.parquet(self._dir(snapshot_id, name))
+            return self.spark.read.parquet(f"{folder}/{name}")
 
         for name, df in tables.items():
             frame = df(written) if callable(df) else df
-            frame.write.mode("overwrite").parquet(self._dir(snapshot_id, name))
-        self.spark.createDataFrame([(snapshot_id, as_of)], INDEX_SCHEMA) \
+            frame.write.parquet(f"{folder}/{name}")
+        self.spark.createDataFrame([(snapshot_id, as_of, folder)], INDEX_SCHEMA) \
             .write.mode("append").parquet(self.index_path)
         return snapshot_id
 
@@ -66,4 +79,4 @@ class SnapshotStore:
             snapshot_id = self.latest_id()
             if snapshot_id is None:
                 raise LookupError(f"no snapshot published under {self.path}")
-        return self.spark.read.parquet(self._dir(snapshot_id, name))
+        return self.spark.read.parquet(f"{self._folder(snapshot_id)}/{name}")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,25 +25,38 @@ RUNS_SCHEMA = T.StructType([
 ])
 
 
-def write_partition(df: DataFrame, path: str, key: str, value: int) -> None:
-    """Replace exactly one ``key=value`` directory below ``path`` with ``df``."""
-    (df.withColumn(key, F.lit(value).cast("long"))
-       .write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(key)
-       .parquet(path))
+def write_partition(df: DataFrame, path: str, key: str, value: int,
+                    within: tuple[str, str] | None = None) -> None:
+    """Replace exactly one ``key=value`` directory below ``path`` with ``df``.
+
+    ``within`` names an outer directory (column, value) that holds it, so that
+    writers that number alike do not replace each other's output.
+    """
+    outer = [within[0]] if within else []
+    rows = df.withColumn(within[0], F.lit(within[1])) if within else df
+    (rows.withColumn(key, F.lit(value).cast("long"))
+         .write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*outer, key)
+         .parquet(path))
 
 
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType,
-                 partition_by: str | None = None) -> None:
-    """Make sure a table exists at ``path`` by appending no rows to it.
+                 partition_by: str | list[str] | None = None) -> None:
+    """Create an empty table at ``path`` if there is none, so readers find one.
 
-    Appending an empty DataFrame creates the folder when it is missing and
-    leaves existing rows untouched, so readers never meet a missing path.
+    An existing table is only looked up, never written to.
     """
+    try:
+        spark.read.schema(schema).parquet(path)
+        return
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
     writer = spark.createDataFrame([], schema).write.mode("append")
     if partition_by:
-        writer = writer.partitionBy(partition_by)
+        writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str)
+                                      else partition_by))
     writer.parquet(path)
 
 

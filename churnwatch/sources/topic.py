@@ -53,8 +53,15 @@ def _kafka_reader(reader, cfg: TopicConfig):
 
 
 def _glob(path: str) -> str:
-    """A file-source path that also accepts a single Parquet file."""
-    return path if any(ch in path for ch in "*?[") else path.rstrip("/") + "*"
+    """A file-source path that also accepts a single Parquet file.
+
+    A stream refuses the plain path of a file but takes a pattern; this one
+    matches exactly that name, and no sibling that starts with it.
+    """
+    if any(ch in path for ch in "*?["):
+        return path
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def read_stream(spark: SparkSession, cfg: TopicConfig) -> DataFrame:

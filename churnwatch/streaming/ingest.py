@@ -5,7 +5,8 @@ checked against the table contracts. Valid rows land in their table, every
 other message lands in the rejects table with its offset, raw bytes, stage
 and reason, and a per-batch count per route goes to a monitoring table.
 
-Every write replaces exactly the ``batch_id=N`` directory of its table, and
+Every write replaces exactly the directory of its stream and batch
+(``stream=ID/batch_id=N``), so streams never touch each other's rows, and
 the streaming checkpoint commits the batch only after ``foreachBatch``
 returns, so a batch replayed after a failure rewrites the same rows instead
 of adding them, and a restart neither loses nor repeats a message. The map
@@ -15,6 +16,7 @@ a batch that arrives in fewer partitions than there are cores.
 
 from __future__ import annotations
 
+from concurrent.futures import Future
 from dataclasses import dataclass
 from functools import reduce
 
@@ -61,16 +63,19 @@ class IngestTables:
             schema = COUNTS_SCHEMA
         else:
             schema = schemas.BASE_TABLES[name]
-        return T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType(), True)])
+        return T.StructType(list(schema.fields) + [T.StructField("stream", T.StringType(), True),
+                                                   T.StructField("batch_id", T.LongType(), True)])
 
     def ensure(self, spark: SparkSession) -> None:
         """Create every landed table (empty) so readers never meet a missing path."""
         for name in [*TARGETS, "counts"]:
-            ensure_table(spark, self.path(name), self.stored_schema(name), partition_by="batch_id")
+            ensure_table(spark, self.path(name), self.stored_schema(name),
+                         partition_by=["stream", "batch_id"])
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        """A landed table without its ``batch_id`` column."""
-        return spark.read.schema(self.stored_schema(name)).parquet(self.path(name)).drop("batch_id")
+        """A landed table without the columns that place a row in its batch."""
+        return spark.read.schema(self.stored_schema(name)).parquet(self.path(name)).drop(
+            "stream", "batch_id")
 
 
 ROUTE_COLUMNS = {"TXN": "txn", "LOG": "log", "USER": "usr"}
@@ -125,14 +130,15 @@ def classify_messages(batch: DataFrame) -> DataFrame:
         F.coalesce("decode_reason", check).alias("reason"))
 
 
-def land_batch(batch: DataFrame, batch_id: int, tables: IngestTables) -> dict[str, int]:
+def land_batch(batch: DataFrame, batch_id: int, tables: IngestTables,
+               stream: str = "batch") -> dict[str, int]:
     """Decode, route, parse, check and land one batch; returns rows per target.
 
     The classified batch is cached once because four writes (three tables
-    and the rejects) and one count read it; each write replaces only this
-    batch's directory.
+    and the rejects) and one count read it; each write replaces only what this
+    batch of this stream wrote before.
     """
-    spark = batch.sparkSession
+    spark, within = batch.sparkSession, ("stream", stream)
     classified = classify_messages(spread(batch)).persist()
     try:
         counts = {r["target"]: r["n"] for r in
@@ -140,14 +146,14 @@ def land_batch(batch: DataFrame, batch_id: int, tables: IngestTables) -> dict[st
         landed = {name: int(counts.get(name, 0)) for name in TARGETS}
         for etype, table in events.ROUTES.items():
             rows = classified.filter(F.col("target") == table).select(f"{ROUTE_COLUMNS[etype]}.*")
-            write_partition(rows, tables.path(table), "batch_id", batch_id)
+            write_partition(rows, tables.path(table), "batch_id", batch_id, within)
         rejects = classified.filter(F.col("target") == "rejects").select(
             "offset", "partition", "stage", "reason", "value")
-        write_partition(rejects, tables.path("rejects"), "batch_id", batch_id)
+        write_partition(rejects, tables.path("rejects"), "batch_id", batch_id, within)
         per_route = [(etype, landed[table]) for etype, table in events.ROUTES.items()]
         per_route.append((REJECT, landed["rejects"]))
         write_partition(spark.createDataFrame(per_route, COUNTS_SCHEMA), tables.path("counts"),
-                        "batch_id", batch_id)
+                        "batch_id", batch_id, within)
         return landed
     finally:
         classified.unpersist()
@@ -156,15 +162,21 @@ def land_batch(batch: DataFrame, batch_id: int, tables: IngestTables) -> dict[st
 def start_ingest(spark: SparkSession, topic: TopicConfig, tables: IngestTables,
                  checkpoint: str, available_now: bool = False,
                  processing_time: str = "5 seconds") -> StreamingQuery:
-    """Start the ingest stream; ``available_now`` drains what is there and stops."""
+    """Start the ingest stream; ``available_now`` drains what is there and stops.
+
+    The checkpoint keeps the stream's id: a restart goes on under the same one,
+    while a new checkpoint starts a new stream beside what has landed.
+    """
     tables.ensure(spark)
-    stream = read_stream(spark, topic)
+    stream, started = read_stream(spark, topic), Future()
     writer = (stream.writeStream
-              .foreachBatch(lambda df, batch_id: land_batch(df, batch_id, tables))
+              .foreachBatch(lambda df, batch_id: land_batch(df, batch_id, tables, started.result()))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now \
         else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    query = writer.start()
+    started.set_result(str(query.id))
+    return query
 
 
 def ingest_totals(spark: SparkSession, tables: IngestTables) -> DataFrame:
