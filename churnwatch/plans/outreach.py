@@ -52,26 +52,26 @@ def batch_complete(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
 def run_retention(spark: SparkSession, predictions: DataFrame, store: InterventionStore,
                   as_of=DEFAULT_AS_OF, run_id: int = 1, cap: int = outreach.DEFAULT_CAP,
                   model: outreach.TextModel | None = None,
-                  sender: str = outreach.DEFAULT_SENDER) -> tuple[DataFrame, int]:
+                  sender: str = outreach.DEFAULT_SENDER,
+                  cause: str | None = None) -> tuple[DataFrame, int]:
     """One retention run; returns the run's logged rows and how many it appended.
 
     A run id that already completed appends nothing. A run that died before
-    completing is redone from the interventions logged before it, and its
-    output replaces whatever it had written, so the log never holds a run
-    twice. The model is called for at most ``cap`` prompts.
+    completing is redone from the interventions of completed runs; what it had
+    written is not part of the log. The model is called for at most ``cap``
+    prompts. ``cause`` names the event that asked for the run, if any.
     """
     as_of = as_timestamp(as_of)
     if store.completed(run_id):
         return store.run_rows(run_id).limit(0), 0
-    before = store.read(exclude_run=run_id)
-    chosen = outreach.capped(outreach.candidates(predictions, before, as_of), cap)
+    chosen = outreach.capped(outreach.candidates(predictions, store.read(), as_of), cap)
     drafted = outreach.complete(outreach.with_prompt(chosen, sender), "prompt", model)
     rows = drafted.filter(F.col("error").isNull()).select(
         outreach.intervention_id("customer_id", run_id).alias("intervention_id"),
         "customer_id", "churn_score",
         F.col("completion").alias("generated_email"),
         ts_literal(as_of).alias("created_at"))
-    appended = store.append_run(rows, run_id, as_of)
+    appended = store.append_run(rows, run_id, as_of, cause)
     return store.run_rows(run_id), appended
 
 
@@ -105,9 +105,13 @@ DRAIN_SCHEMA = T.StructType([T.StructField("run_id", T.IntegerType(), False),
 def drain(spark: SparkSession, predictions: DataFrame, store: InterventionStore,
           as_of=DEFAULT_AS_OF, cap: int = outreach.DEFAULT_CAP,
           model: outreach.TextModel | None = None, first_run: int = 1) -> list[tuple[int, int]]:
-    """Run retention at one reporting time until a run contacts nobody."""
+    """Run retention at one reporting time until a run contacts nobody.
+
+    A drain that was interrupted goes on behind the last completed run; the
+    result lists the runs made by this call.
+    """
     results = []
-    run_id = first_run
+    run_id = max(first_run, store.next_run())
     while True:
         _, appended = run_retention(spark, predictions, store, as_of, run_id, cap, model)
         results.append((run_id, appended))

@@ -1,15 +1,17 @@
 """Stored tables that jobs append to: the intervention log and snapshots.
 
-Parquet has no multi-file transaction, so every append goes to a directory
-of its own (``run_id=N`` or ``batch_id=N``) written with dynamic partition
-overwrite: replaying the same id replaces its own earlier output instead of
-adding rows. A small completion table records which ids finished, written
-after the data, so a replay of a finished id can be skipped.
+Parquet has no multi-file transaction. A landed batch therefore has a directory
+of its own (``batch_id=N``), written with dynamic partition overwrite: replaying
+the batch replaces its own earlier output instead of adding rows. A retention run
+marks its rows with the attempt that wrote them, and a small completion table,
+written after the data, names the attempt that counts. Rows of an attempt that
+died are never read.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,8 @@ RUNS_SCHEMA = T.StructType([
     T.StructField("run_id", T.LongType(), True),
     T.StructField("appended", T.LongType(), True),
     T.StructField("as_of", T.TimestampNTZType(), True),
+    T.StructField("attempt", T.StringType(), True),
+    T.StructField("cause", T.StringType(), True),
 ])
 
 
@@ -65,6 +69,7 @@ class InterventionStore:
 
     ``base`` is the log as it was loaded; runs appended by this library live
     under ``<path>/log/run_id=N`` and their completion under ``<path>/runs``.
+    Only completed runs are part of the log.
     """
 
     def __init__(self, spark: SparkSession, path: str, base: DataFrame | None = None):
@@ -74,23 +79,25 @@ class InterventionStore:
         self.log_path = f"{self.path}/log"
         self.runs_path = f"{self.path}/runs"
         appended = T.StructType(list(schemas.INTERVENTIONS.fields)
-                                + [T.StructField("run_id", T.LongType(), True)])
+                                + [T.StructField("attempt", T.StringType(), True),
+                                   T.StructField("run_id", T.LongType(), True)])
         self.appended_schema = appended
         ensure_table(spark, self.runs_path, RUNS_SCHEMA)
         ensure_table(spark, self.log_path, appended, partition_by="run_id")
 
-    def appended(self, exclude_run: int | None = None) -> DataFrame:
+    def _finished(self) -> DataFrame:
+        """Rows of all completed runs, as written by the attempt that completed them."""
         rows = self.spark.read.schema(self.appended_schema).parquet(self.log_path)
-        if exclude_run is not None:
-            rows = rows.filter(F.col("run_id") != F.lit(exclude_run))
-        return rows.drop("run_id")
+        return rows.join(self.runs().select("run_id", "attempt"), ["run_id", "attempt"], "left_semi")
 
-    def read(self, exclude_run: int | None = None) -> DataFrame:
-        """Every intervention row: the base table and all appended runs."""
-        rows = self.appended(exclude_run)
+    def appended(self) -> DataFrame:
+        return self._finished().select(*schemas.INTERVENTIONS.fieldNames())
+
+    def read(self) -> DataFrame:
+        """Every intervention row: the base table and all completed runs."""
         if self.base is None:
-            return rows
-        return self.base.select(*schemas.INTERVENTIONS.fieldNames()).unionByName(rows)
+            return self.appended()
+        return self.base.select(*schemas.INTERVENTIONS.fieldNames()).unionByName(self.appended())
 
     def runs(self) -> DataFrame:
         return self.spark.read.schema(RUNS_SCHEMA).parquet(self.runs_path)
@@ -98,15 +105,27 @@ class InterventionStore:
     def completed(self, run_id: int) -> bool:
         return not self.runs().filter(F.col("run_id") == run_id).isEmpty()
 
+    def answered(self, cause: str) -> bool:
+        """Whether a run completed for ``cause``, the event that asked for it."""
+        return not self.runs().filter(F.col("cause") == cause).isEmpty()
+
+    def next_run(self) -> int:
+        """The smallest id above those of all completed runs."""
+        return (self.runs().agg(F.max("run_id").alias("last")).first()["last"] or 0) + 1
+
     def run_rows(self, run_id: int) -> DataFrame:
-        rows = self.spark.read.schema(self.appended_schema).parquet(self.log_path)
-        return rows.filter(F.col("run_id") == run_id).drop("run_id")
+        return self._finished().filter(F.col("run_id") == run_id).select(
+            *schemas.INTERVENTIONS.fieldNames())
 
-    def append_run(self, rows: DataFrame, run_id: int, as_of: dt.datetime) -> int:
+    def append_run(self, rows: DataFrame, run_id: int, as_of: dt.datetime,
+                   cause: str | None = None) -> int:
         """Write one run's rows, then record the run as complete; returns the row count."""
-        write_partition(rows.select(*schemas.INTERVENTIONS.fieldNames()),
-                        self.log_path, "run_id", run_id)
-        appended = self.run_rows(run_id).count()
-        record = self.spark.createDataFrame([(run_id, appended, as_of)], RUNS_SCHEMA)
+        attempt = uuid.uuid4().hex
+        (rows.select(*schemas.INTERVENTIONS.fieldNames(), F.lit(attempt).alias("attempt"),
+                     F.lit(run_id).cast("long").alias("run_id"))
+             .write.mode("append").partitionBy("run_id").parquet(self.log_path))
+        written = self.spark.read.schema(self.appended_schema).parquet(self.log_path)
+        appended = written.filter((F.col("run_id") == run_id) & (F.col("attempt") == attempt)).count()
+        record = self.spark.createDataFrame([(run_id, appended, as_of, attempt, cause)], RUNS_SCHEMA)
         record.write.mode("append").parquet(self.runs_path)
         return appended

@@ -6,13 +6,17 @@ only files added since, and with no new files no micro-batch fires at all.
 
 Each micro-batch that brings at least one new ledger row refreshes the
 feature and prediction snapshots at the reporting time and then runs one
-retention run, whose run id is derived from the batch id, so a replayed
-batch finds its run already completed and contacts nobody twice. New logs,
-cases or customers alone never trigger a run.
+retention run under a new run id. The run's record names the stream and batch
+that caused it, so a replayed batch finds its run already completed and contacts
+nobody twice. New logs, cases or customers alone never trigger a run.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import Future
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,28 +37,38 @@ def ledger_changes(spark: SparkSession, root: str, max_files_per_trigger: int |
     return reader.parquet(_glob(table_path(root, "fact_transaction_ledger")))
 
 
-def start_retention_trigger(spark: SparkSession, root: str, folder: str, as_of=DEFAULT_AS_OF,
+def start_retention_trigger(spark: SparkSession, root: str, folder: str,
+                            clock: Callable[[], dt.datetime] = lambda: DEFAULT_AS_OF,
                             cap: int = outreach.DEFAULT_CAP,
-                            model: outreach.TextModel | None = None
+                            model: outreach.TextModel | None = None, every: str | None = None
                             ) -> tuple[StreamingQuery, InterventionStore]:
-    """Start the feed-driven retention stream; returns the query and its log."""
+    """Start the feed-driven retention stream; returns the query and its log.
+
+    ``every`` (such as "5 minutes") keeps the stream running and looks for new
+    rows at that interval; without it, the stream takes what is there and stops.
+    ``clock`` gives each batch its reporting time, which windows and cooldowns
+    count from.
+    """
     from churnwatch.plans.refresh import refresh
     from churnwatch.plans.outreach import run_retention
 
     store = InterventionStore(spark, f"{folder}/interventions",
                               base=read_table(spark, root, "agent_intervention_log"))
 
+    started = Future()
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+        cause = f"{started.result()}/{batch_id}"
+        if batch.isEmpty() or store.answered(cause):
             return
-        snaps = refresh(spark, root, f"{folder}/snapshots", as_of, snapshot_id=batch_id + 1)
-        predictions = snaps.read("predictions", batch_id + 1)
-        run_retention(spark, predictions, store, as_of, run_id=batch_id + 1, cap=cap,
-                      model=model)
-
-    query = (ledger_changes(spark, root).writeStream
-             .foreachBatch(on_batch)
-             .option("checkpointLocation", f"{folder}/checkpoint")
-             .trigger(availableNow=True)
-             .start())
+        as_of = clock()
+        predictions = refresh(spark, root, f"{folder}/snapshots", as_of).read("predictions")
+        run_retention(spark, predictions, store, as_of, store.next_run(), cap, model, cause=cause)
+
+    writer = (ledger_changes(spark, root).writeStream
+              .foreachBatch(on_batch)
+              .option("checkpointLocation", f"{folder}/checkpoint"))
+    query = (writer.trigger(processingTime=every) if every
+             else writer.trigger(availableNow=True)).start()
+    started.set_result(str(query.id))
     return query, store

@@ -114,3 +114,32 @@ def test_unfinished_run_is_redone_without_duplicates(spark):
     assert appended == 5
     assert store.read().count() == 5
     assert rows_out.filter(F.col("customer_id") == "C0").count() == 1
+
+
+def test_a_dead_run_leaves_nothing_when_its_redo_drafts_nothing(spark, monkeypatch):
+    preds = predictions(spark, [("C1", "N1", "Student", "c1@x", 0.8, "HIGH")])
+    store = InterventionStore(spark, workspace(spark, "test-dead"),
+                              base=frame(spark, "agent_intervention_log", []))
+    with monkeypatch.context() as broken:
+        # The rows are written, but the run dies before it is recorded.
+        broken.setattr(store, "runs_path", "no-such-scheme://runs")
+        try:
+            store.append_run(frame(spark, "agent_intervention_log", [contact("X", "C1", AS_OF)]),
+                             1, AS_OF)
+        except Exception as died:
+            assert "no-such-scheme" in str(died)
+        else:
+            raise AssertionError("the run was recorded")
+    _, appended = run_retention(spark, preds, store, AS_OF, run_id=1,
+                                model=lambda prompts: [ValueError("made-up failure")] * len(prompts))
+    assert appended == 0 and store.read().isEmpty()
+
+
+def test_a_resumed_drain_contacts_everyone_once(spark):
+    preds = predictions(spark, [(f"C{i}", f"N{i}", "Student", f"c{i}@x", 0.8, "HIGH")
+                                for i in range(5)])
+    store = InterventionStore(spark, workspace(spark, "test-resume"),
+                              base=frame(spark, "agent_intervention_log", []))
+    run_retention(spark, preds, store, AS_OF, run_id=1, cap=2)
+    assert drain(spark, preds, store, AS_OF, cap=2) == [(2, 2), (3, 1), (4, 0)]
+    assert sorted(r["customer_id"] for r in store.read().collect()) == [f"C{i}" for i in range(5)]

@@ -10,9 +10,10 @@ from churnwatch.session import workspace
 from churnwatch.sources import schemas
 from churnwatch.sources.tables import read_event_messages, read_table
 from churnwatch.sources.topic import TopicConfig
-from churnwatch.streaming.change_feed import ledger_changes
+from churnwatch.streaming.change_feed import ledger_changes, start_retention_trigger
 from churnwatch.streaming.ingest import (TARGETS, IngestTables, ingest_totals, land_batch,
                                          start_ingest)
+from tables import AS_OF, DAY
 
 
 def _split_topic(spark, root, parts: int) -> str:
@@ -84,3 +85,26 @@ def test_triggered_run_equals_a_direct_run(spark, small_root):
     assert a.count() > 0
     assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
     assert triggered.groupBy("customer_id").count().filter(F.col("count") > 1).isEmpty()
+
+
+def test_the_trigger_follows_the_clock_and_fires_only_on_new_rows(spark, small_root):
+    root, folder = workspace(spark, "trigger-root"), workspace(spark, "trigger")
+    for table in ["dim_customers", "dim_accounts", "fact_transaction_ledger", "app_activity_logs",
+                  "support_cases", "agent_intervention_log"]:
+        read_table(spark, small_root, table).write.parquet(f"{root}/{table}.parquet")
+
+    def trigger(now):
+        query, store = start_retention_trigger(spark, root, folder, clock=lambda: now)
+        query.awaitTermination()
+        return {r["run_id"]: r["as_of"] for r in store.runs().collect()}, store
+
+    later = AS_OF + 8 * DAY
+    assert trigger(AS_OF)[0] == {1: AS_OF}
+    assert trigger(later)[0] == {1: AS_OF}
+    read_table(spark, small_root, "fact_transaction_ledger").limit(1).write.mode("append").parquet(
+        f"{root}/fact_transaction_ledger.parquet")
+    runs, store = trigger(later)
+    assert runs == {1: AS_OF, 2: later}
+    assert {r["created_at"] for r in store.run_rows(2).collect()} == {later}
+    # Past the cooldown, those of the first run can be contacted again.
+    assert not store.run_rows(1).join(store.run_rows(2), "customer_id", "left_semi").isEmpty()
