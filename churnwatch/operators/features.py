@@ -221,10 +221,12 @@ def customer_features(customers: DataFrame, accounts: DataFrame, ledger: DataFra
     agg = feature_aggregates(customers, accounts, ledger, logs, cases, as_of, days,
                              join_fanout, rows_per_task)
     if join_fanout:
+        # Three of the four factors grow with the data: their product outgrows 64 bits.
         multiplier = ("customer_rows * greatest(coalesce(log_rows, 0), 1)"
                       " * greatest(coalesce(case_rows, 0), 1)")
-        spend = f"CAST(coalesce(fan_cents * {multiplier}, 0) AS DOUBLE) / 100.0D"
-        wire = f"CAST(coalesce(fan_wire * {multiplier}, 0) AS DOUBLE) / 100.0D"
+        spend, wire = (
+            f"CAST(coalesce(CAST({cents} AS DECIMAL(38,0)) * {multiplier}, 0) AS DOUBLE) / 100.0D"
+            for cents in ("fan_cents", "fan_wire"))
     else:
         spend, wire = FEATURE_SQL["total_spend_30d"], FEATURE_SQL["wire_out_30d"]
     computed_at = as_timestamp(as_of).isoformat(sep=" ", timespec="microseconds")

@@ -1,12 +1,14 @@
 """Incremental feature refresh and risk-change detection.
 
 Between two reporting times ``prev_as_of`` and ``as_of`` a customer's
-features can change for two reasons only: rows dated after ``prev_as_of``
-arrived, or rows dated in ``[prev_as_of - days, as_of - days)`` aged out of
-the window. Every other customer keeps their values; only ``computed_at``
-moves. So the refresh recomputes the changed customers over their own rows
-(semi-joined down to them) and restamps the rest of the previous snapshot.
-The result equals a full recomputation at ``as_of``.
+features can change because rows dated after ``prev_as_of`` arrived, because
+rows dated in ``[prev_as_of - days, as_of - days)`` aged out of the window, or
+because the customer or an account came, went or changed hands. Every other
+customer keeps their values; only ``computed_at`` moves. So the refresh
+recomputes the changed customers over their own rows (semi-joined down to them)
+and restamps the rest of the previous snapshot. The result equals a full
+recomputation at ``as_of``, unless rows dated before ``prev_as_of`` arrived
+after it: give their customers as ``changed`` as well, or refresh in full.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 
 from churnwatch.functions.timewin import ts_literal, window_start
 from churnwatch.operators.features import FEATURE_COLUMNS, account_owners, customer_features
+from churnwatch.operators.skew import salted_join
 
 
 def _touched(df: DataFrame, col: str, prev_as_of: dt.datetime, as_of: dt.datetime,
@@ -31,37 +34,54 @@ def _touched(df: DataFrame, col: str, prev_as_of: dt.datetime, as_of: dt.datetim
     return df.filter(arrived | left)
 
 
-def changed_customers(accounts: DataFrame, ledger: DataFrame, logs: DataFrame,
-                      cases: DataFrame, prev_as_of: dt.datetime, as_of: dt.datetime,
-                      days: int = 30) -> DataFrame:
-    """Distinct ids whose features may differ between the two reporting times."""
+def _difference(before: DataFrame, now: DataFrame) -> DataFrame:
+    """Distinct rows that only one of the two tables has."""
+    return before.subtract(now).unionByName(now.subtract(before))
+
+
+def changed_customers(previous: DataFrame, customers: DataFrame, accounts: DataFrame,
+                      ledger: DataFrame, logs: DataFrame, cases: DataFrame,
+                      prev_as_of: dt.datetime, as_of: dt.datetime, days: int = 30,
+                      previous_owners: DataFrame | None = None) -> DataFrame:
+    """Distinct ids whose features may differ between the two reporting times.
+
+    ``previous`` is the earlier snapshot, ``previous_owners`` the ``account_owners``
+    of its time; without them, accounts count as unchanged.
+    """
     touched_accounts = _touched(ledger, "posting_date", prev_as_of, as_of, days) \
         .select("account_id").distinct()
     via_ledger = account_owners(accounts).join(touched_accounts, "account_id") \
         .select("customer_id")
     via_logs = _touched(logs, "event_timestamp", prev_as_of, as_of, days).select("customer_id")
     via_cases = _touched(cases, "open_timestamp", prev_as_of, as_of, days).select("customer_id")
-    return reduce(DataFrame.unionByName, [via_ledger, via_logs, via_cases]).distinct()
+    parts = [via_ledger, via_logs, via_cases,
+             _difference(previous.select("customer_id"), customers.select("customer_id"))]
+    if previous_owners is not None:
+        owners = account_owners(accounts)
+        parts.append(_difference(previous_owners.select(owners.columns), owners)
+                     .select("customer_id"))
+    return reduce(DataFrame.unionByName, parts).distinct()
 
 
 def advance_features(previous: DataFrame, customers: DataFrame, accounts: DataFrame,
                      ledger: DataFrame, logs: DataFrame, cases: DataFrame,
                      prev_as_of: dt.datetime, as_of: dt.datetime, days: int = 30,
-                     changed: DataFrame | None = None) -> DataFrame:
+                     changed: DataFrame | None = None,
+                     previous_owners: DataFrame | None = None) -> DataFrame:
     """The feature snapshot at ``as_of`` from the one at ``prev_as_of``.
 
     ``changed`` may be given as a stored table of the changed customer ids;
     it is read by five joins, so storing it once saves recomputing it.
     """
     if changed is None:
-        changed = changed_customers(accounts, ledger, logs, cases, prev_as_of, as_of, days)
+        changed = changed_customers(previous, customers, accounts, ledger, logs, cases,
+                                    prev_as_of, as_of, days, previous_owners)
     mine = customers.join(changed, "customer_id", "left_semi")
     my_accounts = accounts.join(changed, "customer_id", "left_semi")
-    my_ledger = ledger.join(my_accounts.select("account_id").distinct(), "account_id", "left_semi")
+    # The features join the ledger to these accounts, so it needs no join of its own here.
     recomputed = customer_features(
-        mine, my_accounts, my_ledger,
-        logs.join(changed, "customer_id", "left_semi"),
-        cases.join(changed, "customer_id", "left_semi"), as_of=as_of, days=days)
+        mine, my_accounts, ledger, salted_join(logs, changed, "customer_id"),
+        salted_join(cases, changed, "customer_id"), as_of=as_of, days=days)
     kept = previous.join(changed, "customer_id", "left_anti").select(
         "customer_id", *FEATURE_COLUMNS, ts_literal(as_of).alias("computed_at"))
     return kept.unionByName(recomputed)

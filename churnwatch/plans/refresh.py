@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from churnwatch.functions.timewin import DEFAULT_AS_OF, as_timestamp
 from churnwatch.operators import incremental
-from churnwatch.operators.features import customer_features
+from churnwatch.operators.features import account_owners, customer_features
 from churnwatch.operators.scoring import predict
 from churnwatch.plans.common import tables
 from churnwatch.session import workspace
@@ -58,12 +58,14 @@ def incremental_features(spark: SparkSession, root: str, prev_as_of=PREVIOUS_AS_
     snaps = SnapshotStore(spark, workspace(spark, "feature-snapshots"))
     customers, accounts, ledger, logs, cases = _history_until(spark, root, prev_as_of)
     snaps.publish({"features": customer_features(customers, accounts, ledger, logs, cases,
-                                                 as_of=prev_as_of)}, prev_as_of, snapshot_id=1)
+                                                 as_of=prev_as_of),
+                   "owners": account_owners(accounts)}, prev_as_of, snapshot_id=1)
     previous = snaps.read("features", 1)
     t = tables(spark, root)
     snaps.publish({
         "changed_customers": incremental.changed_customers(
-            t.accounts, t.ledger, t.logs, t.cases, prev_as_of, as_of),
+            previous, t.customers, t.accounts, t.ledger, t.logs, t.cases, prev_as_of, as_of,
+            previous_owners=snaps.read("owners", 1)),
         "features": lambda written: incremental.advance_features(
             previous, t.customers, t.accounts, t.ledger, t.logs, t.cases, prev_as_of, as_of,
             changed=written("changed_customers"))}, as_of, snapshot_id=2)

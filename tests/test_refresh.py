@@ -8,11 +8,12 @@ from fractions import Fraction
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from churnwatch.operators.features import customer_features, feature_aggregates, select_features
+from churnwatch.operators.features import (account_owners, customer_features, feature_aggregates,
+                                           select_features)
 from churnwatch.operators.incremental import advance_features
 from churnwatch.plans.refresh import _history_until
 from churnwatch.sources.tables import Tables
-from tables import AS_OF, case, customer, frame
+from tables import AS_OF, DAY, account, case, customer, frame, log, txn
 
 
 def _features_until(spark, root, as_of):
@@ -32,6 +33,37 @@ def test_incremental_equals_full_for_other_dates(spark, mid_root):
         assert advanced.count() == t.customers.select("customer_id").distinct().count()
 
 
+def test_incremental_follows_customers_and_accounts_that_come_and_go(spark):
+    names = ["dim_customers", "dim_accounts", "fact_transaction_ledger", "app_activity_logs",
+             "support_cases"]
+    facts = [[txn("T1", "A1", 10.0, when=AS_OF - 10 * DAY), txn("T2", "A2", 5.0, when=AS_OF - 9 * DAY)],
+             [log("L1", "C1", AS_OF - 9 * DAY)], [case("K1", "C2", 0.25, AS_OF - 9 * DAY)]]
+    before = [[customer("C1"), customer("C2"), customer("C3")],
+              [account("A1", "C1"), account("A2", "C2")], *facts]
+    # C3 left, the idle C4 came, A2 went to C1.
+    after = [[customer("C1"), customer("C2"), customer("C4")],
+             [account("A1", "C1"), account("A2", "C1")], *facts]
+    old, new = ([frame(spark, n, rows) for n, rows in zip(names, side)] for side in (before, after))
+    prev = AS_OF - 5 * DAY
+    got = advance_features(customer_features(*old, as_of=prev), *new, prev, AS_OF,
+                           previous_owners=account_owners(old[1]))
+    want = customer_features(*new, as_of=AS_OF)
+    assert sorted(got.collect()) == sorted(want.collect())
+    assert {r["customer_id"]: r["total_spend_30d"] for r in got.collect()} == {
+        "C1": 15.0, "C2": 0.0, "C4": 0.0}
+
+
+def test_sums_over_joined_rows_may_outgrow_64_bits(spark):
+    # 10^14 cents for each of 100 ledger rows, 100 log rows and 100 cases: 10^20.
+    tables = [frame(spark, "dim_customers", [customer("C1")]),
+              frame(spark, "dim_accounts", [account("A1", "C1")]),
+              frame(spark, "fact_transaction_ledger", [txn(f"T{i}", "A1", 1e12) for i in range(100)]),
+              frame(spark, "app_activity_logs", [log(f"L{i}", "C1") for i in range(100)]),
+              frame(spark, "support_cases", [case(f"K{i}", "C1", 0.5) for i in range(100)])]
+    row = customer_features(*tables, as_of=AS_OF, join_fanout=True).first()
+    assert row["total_spend_30d"] == 1e18
+
+
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.one_of(st.none(), st.integers(min_value=0, max_value=100)),
                 min_size=1, max_size=12))
