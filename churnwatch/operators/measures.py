@@ -63,7 +63,9 @@ INTERVENTION_DIMENSIONS: dict[str, Callable[[], Column]] = {
     "created_day": lambda: F.date_trunc("day", F.col("created_at")).cast("timestamp_ntz"),
     "created_week": lambda: F.date_trunc("week", F.col("created_at")).cast("timestamp_ntz"),
     "created_month": lambda: F.date_trunc("month", F.col("created_at")).cast("timestamp_ntz"),
-    **{name: (lambda n=name: F.col(n)) for name in ["segment", "risk_class", "churn_score"]},
+    **{name: (lambda n=name: F.col(n)) for name in [
+        "segment", "risk_class", "churn_score", "full_name", "email", "email_sent_7d",
+        "computed_at", "email_sent_at"]},
 }
 
 
@@ -87,10 +89,9 @@ def measure(df: DataFrame, measures: list[str], by: list[str],
 
 def interventions_with_customers(interventions: DataFrame, view: DataFrame) -> DataFrame:
     """Each intervention with every view row of its customer, or once with NULLs."""
-    attrs = view.select("customer_id", "segment", "risk_class", "churn_score")
+    attrs = view.select("customer_id", "full_name", "email", "segment", "risk_class",
+                        "churn_score", "computed_at", "email_sent_7d", "email_sent_at")
     logged = interventions.select(
         "intervention_id", "customer_id",
-        F.col("churn_score").alias("intervention_score"), "created_at")
-    return logged.join(attrs, "customer_id", "left").select(
-        "intervention_id", "customer_id", "intervention_score", "created_at",
-        "segment", "risk_class", "churn_score")
+        F.col("churn_score").alias("intervention_score"), "generated_email", "created_at")
+    return logged.join(attrs, "customer_id", "left")

@@ -8,6 +8,7 @@ is a parameter; the defaults are the production rules below.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -97,20 +98,21 @@ def score(features: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
 
 
 def predict(features: DataFrame, customers: DataFrame, as_of=DEFAULT_AS_OF,
-            rules=DEFAULT_RULES) -> DataFrame:
+            rules=DEFAULT_RULES, keep: Sequence[str] = ()) -> DataFrame:
     """One prediction per customer row: profile, score, class and ``computed_at``.
 
     The features hold one row per id, so the inner join keeps every customer
-    row once; a repeated id gives several predictions with one score.
+    row once; a repeated id gives several predictions with one score. ``keep``
+    names features to return as well.
     """
-    scored = features.selectExpr("customer_id", f"{score_points_sql(rules)} AS score_points")
+    scored = features.selectExpr("customer_id", f"{score_points_sql(rules)} AS score_points", *keep)
     profile = customers.select("customer_id", "full_name", "segment", "email")
     computed_at = as_timestamp(as_of).isoformat(sep=" ", timespec="microseconds")
     return profile.join(scored, "customer_id").selectExpr(
         "customer_id", "full_name", "segment", "email",
         "CAST(score_points AS DOUBLE) / 100.0D AS churn_score",
         f"{risk_class_sql('score_points')} AS risk_class",
-        f"TIMESTAMP_NTZ '{computed_at}' AS computed_at")
+        f"TIMESTAMP_NTZ '{computed_at}' AS computed_at", *keep)
 
 
 RULE_NAMES = ("large_wires", "many_cases", "unhappy_cases", "many_errors", "low_activity")

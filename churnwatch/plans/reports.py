@@ -31,10 +31,7 @@ def last_intervention(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Da
 def join_prediction_features(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Each prediction next to the features that produced it."""
     t = tables(spark, root)
-    features = features_of(t, as_of)
-    predictions = predict(features, t.customers, as_of)
-    return predictions.select("customer_id", "full_name", "churn_score", "risk_class").join(
-        features, "customer_id").select(
+    return predict(features_of(t, as_of), t.customers, as_of, keep=FEATURE_COLUMNS).select(
         "customer_id", "full_name", "churn_score", "risk_class", *FEATURE_COLUMNS)
 
 
@@ -51,8 +48,10 @@ def join_interventions_to_customers(spark: SparkSession, root: str,
                                     as_of=DEFAULT_AS_OF) -> DataFrame:
     """Each logged intervention with the analyst-view rows of its customer."""
     t = tables(spark, root)
-    return measures.interventions_with_customers(t.interventions,
-                                                 analyst_view_of(spark, root, as_of))
+    return measures.interventions_with_customers(
+        t.interventions, analyst_view_of(spark, root, as_of)).select(
+        "intervention_id", "customer_id", "intervention_score", "created_at",
+        "segment", "risk_class", "churn_score")
 
 
 def customer_measures(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
@@ -67,7 +66,8 @@ def customer_measures(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
 def intervention_measures(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
                           by: tuple[str, ...] = ("created_day", "segment")) -> DataFrame:
     """Messages and mean score at contact, by day and customer segment."""
-    related = join_interventions_to_customers(spark, root, as_of)
+    related = measures.interventions_with_customers(tables(spark, root).interventions,
+                                                    analyst_view_of(spark, root, as_of))
     return measures.measure(related, list(measures.INTERVENTION_MEASURES), list(by), None,
                             measures.INTERVENTION_MEASURES, measures.INTERVENTION_DIMENSIONS)
 

@@ -13,7 +13,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnwatch.operators.features import customer_features
+from churnwatch.operators.measures import INTERVENTION_DIMENSIONS
 from churnwatch.operators.scoring import DEFAULT_RULES, predict, score
+from churnwatch.plans import reports
 from tables import AS_OF, DAY, account, case, customer, frame, log, txn
 
 US = __import__("datetime").timedelta(microseconds=1)
@@ -154,3 +156,9 @@ def test_null_ids_never_match(spark):
     feats, _ = _run(spark, customers, accounts, ledger, logs)
     by_id = {r["customer_id"]: _features(r) for r in feats}
     assert by_id == {C: (1, 10.0, 0.0, 0, 0, 0.5, 0), None: (0, 0.0, 0.0, 0, 0, 0.5, 0)}
+
+
+def test_every_intervention_dimension_can_be_grouped_by(spark, small_root):
+    grouped = reports.intervention_measures(spark, small_root, by=tuple(INTERVENTION_DIMENSIONS))
+    assert grouped.agg(F.sum("emails")).first()[0] == reports.join_interventions_to_customers(
+        spark, small_root).count()
