@@ -38,6 +38,8 @@ class LatentIndex:
     answers: list[list[int]]
 
     def __post_init__(self):
+        #: One more vector, all zero, for the term number -1 of unknown words.
+        self.vectors = np.vstack([self.basis, np.zeros_like(self.basis[:1])])
         self.items = np.stack([_unit(self.idf[w] @ self.basis[w]) for w in self.item_words])
         sizes = np.array([len(w) for w in self.item_words])
         #: Passage lengths in blocks, each for items of up to half the passage.
@@ -47,6 +49,7 @@ class LatentIndex:
             while blocks * BLOCK < 2 * size:
                 blocks *= 2
             self.scales.setdefault(blocks, []).append(i)
+        self.directions = {n: self.items[i].T.astype(np.float32) for n, i in self.scales.items()}
         self.masks = []
         for words in self.item_words:
             at: dict[int, int] = {}
@@ -70,8 +73,9 @@ def common_subsequence(masks: dict[int, int], size: int, words: list[int]) -> in
     full = (1 << size) - 1
     row = full
     for word in words:
-        hit = row & masks.get(word, 0)
-        row = (row + hit | row - hit) & full
+        if word in masks:
+            hit = row & masks[word]
+            row = (row + hit | row - hit) & full
     return size - row.bit_count()
 
 
@@ -111,15 +115,14 @@ def fit_index(docs: DataFrame, benchmark: DataFrame, rank: int = 128, fit_docs:
     shared = spark.sparkContext.broadcast(terms)
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, total = np.zeros(size, np.int64), 0
+        known, seen, total = frozenset(shared.value), dict.fromkeys(shared.value, 0), 0
         for batch in batches:
             for text in batch.column(0):
-                found = shared.value.keys() & set(WORD((text.as_py() or "").lower()))
-                seen[[shared.value[w] for w in found]] += 1
-                total += 1
-        at = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(np.append(at, -1)), pa.array(np.append(seen[at], total))],
-                                         names=["term", "n"])
+                for word in known.intersection(WORD((text.as_py() or "").lower())):
+                    seen[word] += 1
+            total += batch.num_rows
+        counts = {shared.value[word]: n for word, n in seen.items() if n} | {-1: total}
+        yield pa.RecordBatch.from_pydict({"term": list(counts), "n": list(counts.values())})
 
     seen, total = np.zeros(size), 0
     for r in (docs.select("text").mapInArrow(frequencies, "term long, n long").groupBy("term")
@@ -171,19 +174,23 @@ def search_text(text: str, index: LatentIndex, cosine: float, whole: float,
                 partial: float) -> Iterator[tuple[int, float, float, bool, int]]:
     """(item number, cosine, overlap, has answer, first word) of each leak in a text."""
     numbers = _numbers(text, index.terms)
-    known = np.flatnonzero(numbers >= 0)
-    if not len(known):
+    if not (numbers >= 0).any():
         return
     blocks = -(-len(numbers) // BLOCK)
-    of_block, firsts = np.unique(known // BLOCK, return_index=True)
-    sums = np.zeros((blocks + 1, index.basis.shape[1]), np.float32)
-    sums[of_block + 1] = np.add.reduceat(index.basis[numbers[known]], firsts, axis=0)
-    sums = np.cumsum(sums, axis=0, dtype=np.float64)
+    padded = np.full((blocks, BLOCK), -1, np.int32)
+    padded.flat[:len(numbers)] = numbers
+    sums, reach = index.vectors.take(padded[:, 0], axis=0), 1
+    for column in padded.T[1:]:
+        sums += index.vectors.take(column, axis=0)
     found: dict[int, tuple[float, float, bool, int]] = {}
-    for length, items in index.scales.items():
+    for length, items in sorted(index.scales.items()):
+        while reach < length:
+            # Each run of blocks takes in the one behind it; past the end, there is none.
+            sums[:-reach] += sums[reach:].copy()
+            reach *= 2
         starts = np.arange(0, max(1, blocks - length // 2), max(1, length // 4))
         ends = np.minimum(starts + length, blocks)
-        near = _unit((sums[ends] - sums[starts]).astype(np.float32)) @ index.items[items].T
+        near = _unit(sums[starts]) @ index.directions[length]
         for row, column in zip(*np.nonzero(near >= cosine)):
             item = items[column]
             words = numbers[starts[row] * BLOCK:ends[row] * BLOCK].tolist()
