@@ -9,9 +9,10 @@ of the item, or a smaller part together with the item's answer.
 
 from __future__ import annotations
 
-import re
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from itertools import repeat
 
 import numpy as np
@@ -21,7 +22,6 @@ from pyspark.sql import functions as F
 
 #: Words of a block; passages are runs of blocks, twice as long as the items they may hold.
 BLOCK = 8
-WORD = re.compile(r"\w+").findall
 LEAKS = ("doc_id long, item_id long, cosine double, overlap double, has_answer boolean, "
          "first_word int")
 
@@ -58,13 +58,29 @@ class LatentIndex:
             self.masks.append(at)
 
 
+@cache
+def _letters() -> np.ndarray:
+    """Every code point that can be part of a word, and a blank in place of any other."""
+    size = sys.maxunicode + 1
+    part = np.fromiter(map(str.isalnum, map(chr, range(size))), bool, size)
+    part[ord("_")] = True
+    return np.where(part, np.arange(size), ord(" ")).astype(np.uint32)
+
+
+def split_words(text: str | None) -> list[str]:
+    """Lower-cased runs of letters, digits and underscores; none for null."""
+    codes = np.frombuffer((text or "").lower().encode("utf-32-le"), np.uint32)
+    return _letters().take(codes).tobytes().decode("utf-32-le").split()
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), 1e-12)
+    lengths = np.sqrt(np.einsum("...i,...i->...", vectors, vectors))[..., None]
+    return vectors / np.maximum(lengths, 1e-12)
 
 
-def _numbers(text: str, terms: dict[str, int]) -> np.ndarray:
+def _numbers(text: str | None, terms: dict[str, int]) -> np.ndarray:
     """Each word's term number; -1 for words that no item has."""
-    words = WORD(text.lower())
+    words = split_words(text)
     return np.fromiter(map(terms.get, words, repeat(-1)), np.int32, len(words))
 
 
@@ -104,7 +120,7 @@ def fit_index(docs: DataFrame, benchmark: DataFrame, rank: int = 128, fit_docs:
     are left out; without any item there is no index.
     """
     columns = ["item_id", "text", *(["answer"] if "answer" in benchmark.columns else [])]
-    items = [(r["item_id"], WORD(r["text"].lower()), WORD((r["answer"] or "").lower())
+    items = [(r["item_id"], split_words(r["text"]), split_words(r["answer"])
               if "answer" in columns else []) for r in benchmark.select(*columns)
              .where("item_id is not null and text is not null").orderBy("item_id", "text").collect()]
     items = [(i, words, answer or words[-answer_words:]) for i, words, answer in items if words]
@@ -118,7 +134,7 @@ def fit_index(docs: DataFrame, benchmark: DataFrame, rank: int = 128, fit_docs:
         known, seen, total = frozenset(shared.value), dict.fromkeys(shared.value, 0), 0
         for batch in batches:
             for text in batch.column(0):
-                for word in known.intersection(WORD((text.as_py() or "").lower())):
+                for word in known.intersection(split_words(text.as_py())):
                     seen[word] += 1
             total += batch.num_rows
         counts = {shared.value[word]: n for word, n in seen.items() if n} | {-1: total}
@@ -150,7 +166,7 @@ def fit_index(docs: DataFrame, benchmark: DataFrame, rank: int = 128, fit_docs:
             (right, weight), total = sent.value, np.zeros(basis.shape, np.float32)
             for batch in batches:
                 for text in batch.column(0):
-                    rows = _unit(_passages(_numbers(text.as_py() or "", shared.value), size) * weight)
+                    rows = _unit(_passages(_numbers(text.as_py(), shared.value), size) * weight)
                     total += rows.T @ (rows @ right)
             yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["part"])
 
@@ -170,7 +186,7 @@ def fit_index(docs: DataFrame, benchmark: DataFrame, rank: int = 128, fit_docs:
                        [[terms[w] for w in a] for _, _, a in items])
 
 
-def search_text(text: str, index: LatentIndex, cosine: float, whole: float,
+def search_text(text: str | None, index: LatentIndex, cosine: float, whole: float,
                 partial: float) -> Iterator[tuple[int, float, float, bool, int]]:
     """(item number, cosine, overlap, has answer, first word) of each leak in a text."""
     numbers = _numbers(text, index.terms)
@@ -225,7 +241,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.35, whol
         for batch in batches:
             rows = [(doc, known.item_ids[leak[0]], *leak[1:])
                     for doc, text in zip(batch.column(0).to_pylist(), batch.column(1))
-                    for leak in search_text(text.as_py() or "", known, cosine, whole, partial)]
+                    for leak in search_text(text.as_py(), known, cosine, whole, partial)]
             columns = zip(*rows) if rows else [()] * 6
             types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.bool_(), pa.int32()]
             yield pa.RecordBatch.from_arrays(
