@@ -41,10 +41,16 @@ def log_search_index(spark: SparkSession, root: str) -> DataFrame:
 
 
 def log_search(spark: SparkSession, root: str, query: str = "ERR timeout 503",
-               k: int = 10, where=None) -> DataFrame:
-    """The top ``k`` error logs for a free-text question, ranked by BM25."""
-    store = build_index(spark, root, workspace(spark, "log-index"), version=1)
-    return search.search(store.read("postings", 1), store.read("documents", 1), query, k, where)
+               k: int = 10, where=None, index: SnapshotStore | None = None) -> DataFrame:
+    """The top ``k`` error logs for a free-text question, ranked by BM25.
+
+    ``index`` is what ``build_index`` stored; any number of questions can share
+    it, and none of them reads the logs again. Without one, it is built first.
+    """
+    store = index or build_index(spark, root, workspace(spark, "log-index"), version=1)
+    version = store.latest_id()
+    return search.search(store.read("postings", version), store.read("documents", version),
+                         query, k, where)
 
 
 EXAMPLE_SQL = """

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from churnwatch.operators import adhoc, events, quality
 from churnwatch.plans import events as event_jobs
 from churnwatch.plans import loading, search, streams
+from churnwatch.session import workspace
 from churnwatch.sources import schemas
 from churnwatch.sources.tables import read_event_messages, read_table
 
@@ -124,3 +125,11 @@ def test_rejects_and_landed_rows_account_for_every_message(spark, mid_root):
     joined = rejects.join(read_event_messages(spark, mid_root).select(
         "offset", "partition", F.col("value").alias("stored")), ["offset", "partition"])
     assert joined.filter(F.col("value") != F.col("stored")).isEmpty()
+
+
+def test_questions_share_a_stored_index(spark, mid_root):
+    index = search.build_index(spark, mid_root, workspace(spark, "test-index"))
+    for query in ("ERR timeout 503", "404"):
+        # There are no logs at this root, so only the index can answer.
+        shared = search.log_search(spark, "no-such-root", query, index=index).collect()
+        assert shared == search.log_search(spark, mid_root, query).collect()
