@@ -3,15 +3,19 @@
 Lines, paragraphs and whole documents are compared with each template by the Dice
 coefficient over word bigrams: twice the shared bigrams over all bigrams of both.
 A coefficient of t needs sizes within a factor of (2 - t) / t of each other, so
-most of a corpus is ruled out by its word counts. All of it is DataFrame
-operations.
+most lines and paragraphs are ruled out by their word counts. Windows of each
+template's own length, moved over the whole text, find the copies that other
+text surrounds. All of it is DataFrame operations.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+#: Windows that start within a template's length; a full copy is at most half a step off.
+STEPS = 16
+
 #: Licences by identifier, as notices name them.
 NAMES = {
     "MIT": ["the MIT License"],
@@ -87,8 +91,9 @@ def find_licenses(docs: DataFrame, templates: DataFrame | None = None,
     """Best matching licence of each part of a document that matches one.
 
     Returns (doc_id, part, license, dice). ``part`` is a line, a paragraph between
-    blank lines or the whole text, as a kind and a number from 0; a text of one
-    line appears as all three. Equal coefficients go to the identifier that sorts
+    blank lines or the whole text, as a kind and a number from 0, or a window
+    within the text, as ``words`` and the number of its first word; a text of one
+    line that matches appears as all four. Equal coefficients go to the identifier that sorts
     first. Texts that are null or have fewer than two words match nothing.
     ``templates`` of (license, text) rows must be a small table: its bigrams are
     sent to every task.
@@ -98,7 +103,9 @@ def find_licenses(docs: DataFrame, templates: DataFrame | None = None,
     known = [(r["license"], r["text"]) for r in templates.where("text is not null").collect()]
     known = spark.createDataFrame([(i, *row) for i, row in enumerate(known)],
                                   "template int, license string, text string")
-    known = known.select("template", "license", _pairs(_words(_plain(F.col("text")))).alias("pairs"))
+    known = known.select("template", "license", _words(_plain(F.col("text"))).alias("words"))
+    telling = _telling_words([r["words"] for r in known.select("words").collect()], least)
+    known = known.select("template", "license", _pairs(F.col("words")).alias("pairs"))
     known = known.select("template", "license", F.size("pairs").alias("of"),
                          F.explode("pairs").alias("pair")).groupBy(
         "template", "license", "of", "pair").agg(F.count("*").alias("there"))
@@ -134,7 +141,77 @@ def find_licenses(docs: DataFrame, templates: DataFrame | None = None,
     scored = (shared.groupBy("doc_id", "part", "n", "template", "license", "of")
               .agg(dice.alias("dice")).where(F.col("dice") >= least))
     best = F.max_by("license", F.struct("dice", F.col("template") * -1))
-    return scored.groupBy("doc_id", "part").agg(best.alias("license"), F.max("dice").alias("dice"))
+    whole = scored.groupBy("doc_id", "part").agg(best.alias("license"), F.max("dice").alias("dice"))
+    return whole.unionByName(_copies(rows, known, telling, least))
+
+
+def _telling_words(templates: list[list[str]], least: float) -> list[str]:
+    """Words of which every text that matches a template has at least one.
+
+    A match lacks at most a share of (2 - 2t) / (2 - t) of the template's bigrams.
+    Words that take part in more of them than that cannot all be missing. Long
+    words come first, as other texts seldom have them.
+    """
+    telling: set[str] = set()
+    for words in templates:
+        spare = (len(words) - 1) * (2 - 2 * least) / (2 - least)
+        pairs = list(zip(words, words[1:]))
+        for word in sorted(set(words), key=lambda w: (w not in telling, -len(w), w)):
+            if sum(a in telling or b in telling for a, b in pairs) > spare:
+                break
+            telling.add(word)
+    return sorted(telling)
+
+
+def _copies(rows: DataFrame, known: DataFrame, telling: list[str], least: float) -> DataFrame:
+    """Windows of a template's length that match it; of those that overlap, the best.
+
+    Windows compete if they share more than a quarter of the longer one, so a
+    short notice within a full licence text is reported beside it.
+    """
+    texts = (rows.select("doc_id", _words(F.col("plain")).alias("words"))
+             .where(F.arrays_overlap("words", F.array(*map(F.lit, telling)).cast("array<string>")))
+             .withColumn("row", F.monotonically_increasing_id()))
+    key = ["doc_id", "row", "n", "template", "license", "of"]
+    hits = (texts.select("doc_id", "row", (F.size("words") - 1).alias("n"),
+                         F.posexplode(_pairs(F.col("words"))).alias("at", "pair"))
+            .join(F.broadcast(known), "pair").groupBy(key)
+            .agg(F.collect_list(F.struct("at", "pair", "there")).alias("hits"))
+            .where(F.size("hits") >= F.col("of") * (least / (2 - least)) - 1e-6)
+            .select(*key, F.inline("hits")))
+    step = F.greatest(F.lit(1), F.floor(F.col("of") / STEPS)).cast("int")
+    first = F.greatest(F.lit(0), F.floor((F.col("at") - F.col("of")) / step).cast("int") + 1)
+    size = F.least("of", F.col("n") - F.col("start"))
+    windows = (hits.select("*", F.explode(F.sequence(first, F.floor(F.col("at") / step).cast("int")))
+                           .alias("turn")).withColumn("start", F.col("turn") * step)
+               .groupBy(*key, "start", "pair", "there").agg(F.count("*").alias("here"))
+               .groupBy(*key, "start").agg(F.sum(F.least("here", "there")).alias("shared"))
+               .select("doc_id", "row", "template", "license", "start",
+                       (F.col("start") + size).alias("end"),
+                       (2 * F.col("shared") / (size + F.col("of"))).alias("dice"))
+               .where(F.col("dice") >= least))
+    # Windows on both sides of a gap never compete: each stretch without one is settled alone.
+    order = Window.partitionBy("row").orderBy("start", "end", "template")
+    before = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    stretches = windows.withColumn("gap", F.coalesce(F.col("start") >= before, F.lit(True)).cast("int"))
+    stretches = stretches.withColumn("stretch", F.sum("gap").over(order))
+    ranked = F.array_sort(F.collect_list(F.struct(
+        (-F.col("dice")).alias("rank"), (F.col("start") - F.col("end")).alias("size"), "license",
+        "start", "end")))
+
+    def settle(kept: Column, window: Column) -> Column:
+        def rivals(other: Column) -> Column:
+            both = F.least(other["end"], window["end"]) - F.greatest(other["start"], window["start"])
+            return both * -4 < F.least(other["size"], window["size"])
+
+        return F.when(F.exists(kept, rivals), kept).otherwise(
+            F.concat(kept, F.array(window)))
+
+    none = "array<struct<rank: double, size: int, license: string, start: int, end: int>>"
+    return (stretches.groupBy("doc_id", "row", "stretch").agg(ranked.alias("ranked"))
+            .select("doc_id", F.inline(F.aggregate("ranked", F.array().cast(none), settle)))
+            .select("doc_id", F.concat(F.lit("words "), "start").alias("part"), "license",
+                    (-F.col("rank")).alias("dice")))
 
 
 def _spans(sizes: list[int], factor: float) -> list[tuple[float, float]]:
