@@ -10,6 +10,9 @@ text surrounds. All of it is DataFrame operations.
 
 from __future__ import annotations
 
+from collections import Counter
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +25,8 @@ NAMES = {
     "Apache-2.0": ["the Apache License, Version 2.0"],
     "GPL-2.0": ["the GNU General Public License, version 2"],
     "GPL-3.0": ["the GNU General Public License, version 3"],
+    "LGPL-2.0": ["the GNU Library General Public License, version 2"],
+    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
     "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
     "MPL-2.0": ["the Mozilla Public License, version 2.0"],
@@ -36,39 +41,33 @@ NAMES = {
         "CC BY-NC 4.0", "the Creative Commons Attribution-NonCommercial 4.0 International License"],
     "CC-BY-ND-4.0": [
         "CC BY-ND 4.0", "the Creative Commons Attribution-NoDerivatives 4.0 International License"],
+    "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0", "the Creative Commons "
+                        "Attribution-NonCommercial-ShareAlike 4.0 International License"],
+    "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0", "the Creative Commons "
+                        "Attribution-NonCommercial-NoDerivatives 4.0 International License"],
 }
 NOTICES = ["Licensed under {}", "Released under {}", "This work is licensed under {}"]
 
-#: Full texts of short licences.
-TEXTS = {
-    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this
-software and associated documentation files (the "Software"), to deal in the Software without
-restriction, including without limitation the rights to use, copy, modify, merge, publish,
-distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
-Software is furnished to do so, subject to the following conditions:
-The above copyright notice and this permission notice shall be included in all copies or substantial
-portions of the Software.
-THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
-LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN
-NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY,
-WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE
-SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
-    "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or
-without fee is hereby granted, provided that the above copyright notice and this permission notice
-appear in all copies.
-THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE
-INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE
-FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM
-LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION,
-ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.""",
-}
+
+def _stored_texts(kind: str) -> dict[str, str]:
+    """Texts of a folder of ``license_texts`` by licence."""
+    folder = resources.files("churnwatch.llm").joinpath("license_texts", kind)
+    return {file.name.removesuffix(".txt"): file.read_text("utf-8")
+            for file in sorted(folder.iterdir(), key=lambda file: file.name)}
+
+
+#: Full licence texts.
+TEXTS = _stored_texts("full")
+#: Notices that source files start with, in their usual and in a shorter form.
+HEADERS = [_stored_texts("header"), _stored_texts("short_header")]
 
 
 def default_templates(spark: SparkSession) -> DataFrame:
-    """(license, text) rows: every notice for every name, and the full texts."""
+    """(license, text) rows: every notice for every name, file headers and full texts."""
     rows = [(key, notice.format(name)) for key, names in NAMES.items() for name in names
             for notice in NOTICES]
-    return spark.createDataFrame(rows + list(TEXTS.items()), "license string, text string")
+    rows += [row for texts in (*HEADERS, TEXTS) for row in texts.items()]
+    return spark.createDataFrame(rows, "license string, text string")
 
 
 def _plain(text: Column) -> Column:
@@ -100,17 +99,15 @@ def find_licenses(docs: DataFrame, templates: DataFrame | None = None,
     """
     spark = docs.sparkSession
     templates = templates if templates is not None else default_templates(spark)
-    known = [(r["license"], r["text"]) for r in templates.where("text is not null").collect()]
-    known = spark.createDataFrame([(i, *row) for i, row in enumerate(known)],
-                                  "template int, license string, text string")
-    known = known.select("template", "license", _words(_plain(F.col("text"))).alias("words"))
-    telling = _telling_words([r["words"] for r in known.select("words").collect()], least)
-    known = known.select("template", "license", _pairs(F.col("words")).alias("pairs"))
-    known = known.select("template", "license", F.size("pairs").alias("of"),
-                         F.explode("pairs").alias("pair")).groupBy(
-        "template", "license", "of", "pair").agg(F.count("*").alias("there"))
+    known = [(r["license"], r["words"]) for r in templates.where("text is not null").select(
+        "license", _words(_plain(F.col("text"))).alias("words")).collect()]
+    telling = _telling_words([words for _, words in known], least)
+    sizes = sorted({len(words) - 1 for _, words in known if len(words) > 1})
+    known = spark.createDataFrame(
+        [(i, name, len(words) - 1, pair, there) for i, (name, words) in enumerate(known)
+         for pair, there in Counter(map(" ".join, zip(words, words[1:]))).items()],
+        "template int, license string, of int, pair string, there long")
     factor = (2 - least) / least
-    sizes = sorted({r["of"] for r in known.select("of").distinct().collect()})
 
     def sized(part: Column) -> Column:
         """Whether some template is near enough in size to match."""
@@ -122,6 +119,8 @@ def find_licenses(docs: DataFrame, templates: DataFrame | None = None,
 
     text = _plain(F.coalesce("text", F.lit("")))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("plain"))
+    rows = rows.where(F.arrays_overlap(_words(F.col("plain")), F.array(*map(F.lit, telling))
+                                       .cast("array<string>")))
 
     def parts(kind: str, pieces: Column) -> Column:
         return F.transform(pieces, lambda piece, i: F.struct(
@@ -142,7 +141,7 @@ def find_licenses(docs: DataFrame, templates: DataFrame | None = None,
               .agg(dice.alias("dice")).where(F.col("dice") >= least))
     best = F.max_by("license", F.struct("dice", F.col("template") * -1))
     whole = scored.groupBy("doc_id", "part").agg(best.alias("license"), F.max("dice").alias("dice"))
-    return whole.unionByName(_copies(rows, known, telling, least))
+    return whole.unionByName(_copies(rows, known, least))
 
 
 def _telling_words(templates: list[list[str]], least: float) -> list[str]:
@@ -150,35 +149,40 @@ def _telling_words(templates: list[list[str]], least: float) -> list[str]:
 
     A match lacks at most a share of (2 - 2t) / (2 - t) of the template's bigrams.
     Words that take part in more of them than that cannot all be missing. Long
-    words come first, as other texts seldom have them.
+    words come first, then those of few long templates, as other texts seldom have them.
     """
     telling: set[str] = set()
+    used = Counter(word for words in templates for word in set(words))
+    common = Counter(word for words in templates if len(words) > 100 for word in set(words))
     for words in templates:
         spare = (len(words) - 1) * (2 - 2 * least) / (2 - least)
         pairs = list(zip(words, words[1:]))
-        for word in sorted(set(words), key=lambda w: (w not in telling, -len(w), w)):
+        for word in sorted(set(words), key=lambda w: (
+                w not in telling, -len(w), common[w], -used[w], w)):
             if sum(a in telling or b in telling for a, b in pairs) > spare:
                 break
             telling.add(word)
     return sorted(telling)
 
 
-def _copies(rows: DataFrame, known: DataFrame, telling: list[str], least: float) -> DataFrame:
+def _copies(rows: DataFrame, known: DataFrame, least: float) -> DataFrame:
     """Windows of a template's length that match it; of those that overlap, the best.
 
     Windows compete if they share more than a quarter of the longer one, so a
     short notice within a full licence text is reported beside it.
     """
-    texts = (rows.select("doc_id", _words(F.col("plain")).alias("words"))
-             .where(F.arrays_overlap("words", F.array(*map(F.lit, telling)).cast("array<string>")))
-             .withColumn("row", F.monotonically_increasing_id()))
+    texts = rows.select("doc_id", F.monotonically_increasing_id().alias("row"),
+                        _words(F.col("plain")).alias("words"))
     key = ["doc_id", "row", "n", "template", "license", "of"]
     hits = (texts.select("doc_id", "row", (F.size("words") - 1).alias("n"),
                          F.posexplode(_pairs(F.col("words"))).alias("at", "pair"))
-            .join(F.broadcast(known), "pair").groupBy(key)
-            .agg(F.collect_list(F.struct("at", "pair", "there")).alias("hits"))
-            .where(F.size("hits") >= F.col("of") * (least / (2 - least)) - 1e-6)
-            .select(*key, F.inline("hits")))
+            .join(F.broadcast(known), "pair").groupBy(*key, "pair", "there")
+            .agg(F.collect_list("at").alias("places")).groupBy(key)
+            .agg(F.sum(F.least(F.size("places"), "there")).alias("shared"),
+                 F.collect_list(F.struct("pair", "there", "places")).alias("hits"))
+            .where(F.col("shared") >= F.col("of") * (least / (2 - least)) - 1e-6)
+            .select(*key, F.inline("hits"))
+            .select(*key, "pair", "there", F.explode("places").alias("at")))
     step = F.greatest(F.lit(1), F.floor(F.col("of") / STEPS)).cast("int")
     first = F.greatest(F.lit(0), F.floor((F.col("at") - F.col("of")) / step).cast("int") + 1)
     size = F.least("of", F.col("n") - F.col("start"))
