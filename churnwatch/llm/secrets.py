@@ -74,7 +74,7 @@ def scan_versions(versions: DataFrame, ledger: str | None = None,
                   rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Secrets in each (path, version, content) row: (path, version, blob, spans).
 
-    ``path`` and ``version`` together name a row. ``ledger`` is a folder that
+    Null names and repeated rows are reported like any other. ``ledger`` is a folder that
     keeps what earlier scans found; without one, every content is new. Null
     content counts as empty. ``spans`` lists (start, place of the rule, end,
     kind) in that order, ends exclusive, empty where nothing was found.
@@ -98,8 +98,13 @@ def scan_versions(versions: DataFrame, ledger: str | None = None,
         "at.path", "at.version", "blob",
         F.array_except(tags, F.coalesce("seen", F.array().cast("array<string>"))).alias("due"))
     due.where(F.size("due") > 0).write.parquet(f"{folder}/due")
-    texts = versions.select("path", "version", text.alias("text")).join(
-        spark.read.parquet(f"{folder}/due"), ["path", "version"])
+    # Paths and versions can be null, and rows can repeat: one text per content is left.
+    texts = versions.select("path", "version", text.alias("text"), F.sha2(text, 256).alias("blob"))
+    wanted = spark.read.parquet(f"{folder}/due")
+    texts = (texts.join(wanted, (texts["blob"] == wanted["blob"])
+                        & texts["path"].eqNullSafe(wanted["path"])
+                        & texts["version"].eqNullSafe(wanted["version"]))
+             .select(wanted["blob"], "text", "due").dropDuplicates(["blob"]))
     scans = F.array(*[F.struct(
         F.lit(rule.tag).alias("tag"),
         F.when(F.array_contains("due", rule.tag), find_spans(F.col("text"), rule, place))
