@@ -9,6 +9,7 @@ unnoticed although only a part of the lines is compared across the corpus.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,20 @@ from churnwatch.session import workspace
 
 WINDOWS = "doc_id long, fp long, at int, first int, last int, key long"
 
+#: Letters of scripts without blanks between words: Chinese and Japanese, where each counts as
+#: a word, and Thai, Lao, Burmese and Khmer, where a word has about four.
+IDEOGRAPHS = re.compile(
+    r"[\u3005-\u3007\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff]")
+
+
+def count_words(parts: list[str]) -> int:
+    """Words in the parts of a line between blanks, by letters where a script has no blanks."""
+    if all(map(str.isascii, parts)):
+        return len(parts)
+    return sum(max(1, len(IDEOGRAPHS.findall(part)) + len(UNSPACED.findall(part)) // 4)
+               for part in parts)
+
 
 def line_windows(text: str, min_words: int) -> Iterator[tuple[int, int, int, int, int]]:
     """(fingerprint, its line, first line, last line, content hash) of each window.
@@ -35,7 +50,7 @@ def line_windows(text: str, min_words: int) -> Iterator[tuple[int, int, int, int
         if parts:
             numbers.append(number)
             hashes.append(xxhash.xxh3_64_intdigest(" ".join(parts)))
-            words.append(len(parts))
+            words.append(count_words(parts))
     total = np.cumsum(words)
     if total[-1] < min_words:
         return

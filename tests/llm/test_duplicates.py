@@ -106,5 +106,14 @@ def test_repeated_runs_match_brute_force(spark):
         assert got[doc]["runs"] == "kept"
 
 
+def test_repeated_passages_without_blanks_between_words(spark):
+    chinese = "山水有清音何必絲與竹\n明月松間照清泉石上流\n空山不見人但聞人語響返景入深林"
+    thai = "ภาษาไทยไม่มีช่องว่างระหว่างคำ" * 5
+    texts = [f"{chinese}\n一", f"二\n{chinese}", thai, f"{thai}\nก", "山水\n三", "山水\n四"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in lines.drop_repeated_lines(docs).collect()}
+    assert got == {0: texts[0], 1: "二", 2: thai, 3: "ก", 4: texts[4], 5: texts[5]}
+
+
 def test_lines_of_no_documents(no_docs):
     assert lines.drop_repeated_lines(no_docs).count() == 0
