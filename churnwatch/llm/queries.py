@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwatch.llm import (byte_pairs, forest, languages, leaks, licenses, lines, prefix_counts,
-                            secrets, simhash, warc)
+from churnwatch.llm import (byte_pairs, clusters, forest, languages, leaks, licenses, lines,
+                            manifest, prefix_counts, private, secrets, simhash, warc)
 from churnwatch.session import workspace
 
 
@@ -96,3 +96,41 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """Every line, paragraph or text that is a licence notice or licence text."""
     return licenses.find_licenses(_read(spark, root, "documents"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every embedding, its distance to the centroid, and each cluster's spread."""
+    found = clusters.cluster_vectors(_read(spark, root, "embeddings"))
+    return found.select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256)
+        .alias("centroid_sha256"))
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """One root for all documents, a proof for each, and which ones an altered copy breaks.
+
+    In the copy, a third of the texts have lost their capital letters.
+    """
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    text = F.when(altered, manifest.lower_ascii(F.col("text"))).otherwise(F.col("text"))
+    proven = manifest.build_manifest(
+        _read(spark, root, "documents"), ["doc_id", "source", "lang", "n_chars", "text"],
+        tree="lang", order="doc_id", changed={"text": text})
+    return proven.select("doc_id", "leaf", "subroot", "root",
+                         F.sha2("proof", 256).alias("proof_sha256"), "folded_root", "verified")
+
+
+def private_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts by kind, and the places as text and digest."""
+    found = private.find_private(_read(spark, root, "documents"), keep=["doc_id"])
+    named = ("email", "ip", "card", "phone")
+
+    def number(kind: str):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda s: s["kind"].isin(*named))
+    return found.select("doc_id", *[number(kind) for kind in named],
+                        F.sha2(secrets.spans_text(base), 256).alias("base_sha256"),
+                        secrets.spans_text(F.col("spans")).alias("spans"),
+                        F.col("spans.score").alias("scores"))
