@@ -1,7 +1,7 @@
 """Exact arithmetic for money, sentiment and score means.
 
 Money is stored as double with two decimals. Summing doubles depends on the
-order of addition, so sums are taken over whole cents in 64-bit integers and
+order of addition, so sums are taken over whole cents in decimals of 38 digits and
 converted once, by a single correctly rounded division, at the end. The same
 holds for sentiment (two decimals, summed in ten-thousandths) and for churn
 scores (summed in integer points). ANSI mode makes an integer overflow fail
@@ -20,9 +20,20 @@ def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def to_cents(col: str | Column) -> Column:
-    """Whole cents of a two-decimal double as a long."""
-    return F.round(_c(col) * 100).cast("long")
+def cents_sql(amount: str) -> str:
+    """SQL for the whole cents of a two-decimal double, as a decimal that can be summed.
+
+    One absurd amount must not stop every report that sums money: what lies
+    beyond 10^26 either way, infinities included, counts as 10^26.
+    """
+    limited = f"least(greatest({amount}, -1e26D), 1e26D)"
+    return (f"CASE WHEN {amount} IS NOT NULL"
+            f" THEN CAST(ROUND({limited} * 100) AS DECIMAL(29,0)) END")
+
+
+def to_cents(col: str) -> Column:
+    """Whole cents of a two-decimal double column."""
+    return F.expr(cents_sql(f"`{col}`"))
 
 
 def cents_to_money(col: str | Column) -> Column:

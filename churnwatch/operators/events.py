@@ -31,10 +31,17 @@ UNROUTED = "unrouted"
 _ISO_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 _ISO_DATE = r"^\d{4}-\d{2}-\d{2}\z"
 _DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
-_JSON_NUMBER = r"^-?\d"
 _OPENS_OBJECT = r"^\s*\{"
 _END = "end of message"
 
+# A number in place of a value, with everything since the last one: other characters and
+# whole strings. Each match starts where the one before ended, so no digits inside a string
+# are taken for a number.
+_NUMBER = (r'(?s)\G((?:[^"0-9\-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+           r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,}\]])')
+# Marks a string as the spelling of a number: a code point that no text may contain.
+_SPELLED = "\ufdd0"
+
 
 def _field(payload: Column, name: str) -> Column:
     """The payload's field as a variant; SQL NULL when the key is absent."""
@@ -46,23 +53,32 @@ def message_variant(value: Column) -> Column:
 
     The parser stops after the first complete value, so the text is parsed
     inside an array that an end marker closes: only if the marker is its second
-    and last element was there nothing behind the object.
+    and last element was there nothing behind the object. Numbers are kept as
+    marked strings, since a parsed number forgets how it was spelled (``5411.50``);
+    ``as_sent`` removes the marks again.
     """
     text = value.cast("string")
+    spelled = F.regexp_replace(text, _NUMBER, f'$1"{_SPELLED}$2"')
     parsed = F.when(F.is_valid_utf8(text) & text.rlike(_OPENS_OBJECT),
-                    F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{_END}"]'))))
+                    F.try_parse_json(F.concat(F.lit("["), spelled, F.lit(f', "{_END}"]'))))
     whole = (F.try_variant_get(parsed, "$[1]", "string") == _END) \
         & F.variant_get(parsed, "$[2]", "variant").isNull()
     return F.when(whole, F.variant_get(parsed, "$[0]", "variant"))
 
 
+def as_sent(text: Column) -> Column:
+    """Text or JSON text out of a parsed message, its numbers as the message spells them."""
+    return F.when(F.contains(text, F.lit(_SPELLED)),
+                  F.regexp_replace(text, f'"?{_SPELLED}([-+.0-9eE]+)"?', "$1")).otherwise(text)
+
+
 def envelope_parts(v: Column) -> tuple[Column, Column, Column, Column]:
     """(event_type, payload variant, payload JSON text, reason) of a parsed message."""
     ok = v.isNotNull()
     event_type = F.when(_field(v, "event_type").isNull(), F.lit("TXN")).otherwise(
-        F.try_variant_get(v, "$.event_type", "string"))
+        as_sent(F.try_variant_get(v, "$.event_type", "string")))
     payload_v = F.coalesce(_field(v, "payload"), v)
-    payload_text = F.when(~F.is_variant_null(payload_v), F.to_json(payload_v))
+    payload_text = F.when(~F.is_variant_null(payload_v), as_sent(F.to_json(payload_v)))
     payload_is_object = F.coalesce(payload_text.startswith("{"), F.lit(False))
     reason = (F.when(~ok, F.lit("bad_json"))
                .when(~F.coalesce(event_type.isin(*ROUTES), F.lit(False)), F.lit("unknown_type"))
@@ -95,7 +111,7 @@ def routed(decoded: DataFrame, event_type: str) -> DataFrame:
 
 def _text(p: Column, name: str) -> Column:
     """A field as text: strings as they are, numbers as their text, NULL if absent."""
-    return F.try_variant_get(p, f"$.{name}", "string")
+    return as_sent(F.try_variant_get(p, f"$.{name}", "string"))
 
 
 def _timestamp(p: Column, name: str) -> Column:
@@ -109,7 +125,7 @@ def _date(p: Column, name: str) -> Column:
     return F.when(s.rlike(_ISO_DATE), s.try_cast("date"))
 
 
-def _amount(p: Column, name: str) -> Column:
+def _decimal(p: Column, name: str) -> Column:
     """A JSON number, or text holding a decimal number, as double; else NULL.
 
     Numbers beyond the range of a double are NULL as well, not infinite.
@@ -119,12 +135,6 @@ def _amount(p: Column, name: str) -> Column:
     return F.when(F.abs(number) < float("inf"), number)
 
 
-def _number(p: Column, name: str) -> Column:
-    """A JSON number as double; text and anything else NULL."""
-    return F.when(F.to_json(_field(p, name)).rlike(_JSON_NUMBER),
-                  F.try_variant_get(p, f"$.{name}", "double"))
-
-
 def ledger_columns(p: Column) -> list[Column]:
     """The eight ledger columns from a TXN payload variant."""
     return [
@@ -132,7 +142,7 @@ def ledger_columns(p: Column) -> list[Column]:
         _text(p, "account_id").alias("account_id"),
         _timestamp(p, "posting_date").alias("posting_date"),
         cut(blank_if_null(_text(p, "transaction_code")), 50).alias("transaction_code"),
-        _amount(p, "amount").alias("amount"),
+        _decimal(p, "amount").alias("amount"),
         cut(blank_if_null(_text(p, "merchant_description")), 255).alias("merchant_description"),
         cut(blank_if_null(_text(p, "merchant_category_code")), 10).alias("merchant_category_code"),
         cut(blank_if_null(_text(p, "channel_id")), 20).alias("channel_id")]
@@ -158,7 +168,7 @@ def user_columns(p: Column, stored_at: Column) -> list[Column]:
         _text(p, "email").alias("email"),
         _text(p, "segment").alias("segment"),
         _date(p, "join_date").alias("join_date"),
-        _number(p, "risk_profile_score").alias("risk_profile_score"),
+        _decimal(p, "risk_profile_score").alias("risk_profile_score"),
         stored_at.alias("created_at")]
 
 
@@ -168,7 +178,7 @@ def arrival_time() -> Column:
 
 
 def _payload_variant() -> Column:
-    return F.try_parse_json(F.col("payload"))
+    return message_variant(F.col("payload"))
 
 
 def parse_transactions(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

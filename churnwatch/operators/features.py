@@ -40,7 +40,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnwatch.functions.exact import SENTIMENT_UNIT
+from churnwatch.functions.exact import SENTIMENT_UNIT, cents_sql
 from churnwatch.functions.timewin import (DEFAULT_AS_OF, as_timestamp, trailing_window,
                                          window_start)
 from churnwatch.operators.skew import DEFAULT_ROWS_PER_TASK, salted_join
@@ -63,14 +63,15 @@ def recent_ledger(ledger: DataFrame, as_of=DEFAULT_AS_OF, days: int = 30) -> Dat
 
 # The rows every source contributes to the final per-customer aggregation:
 # (customer_id, kind, value, n, cents, wire, units, scored).
-_MEASURES = ("n", "cents", "wire", "units", "scored")
+_MEASURES = {"n": "BIGINT", "cents": "DECIMAL(38,0)", "wire": "DECIMAL(38,0)",
+             "units": "BIGINT", "scored": "BIGINT"}
 
 
 def _part(df: DataFrame, kind: str, value: str = "NULL", **cols: str) -> DataFrame:
     """Project rows onto the common layout; ``kind``, ``value`` and ``cols`` are SQL."""
     exprs = ["customer_id", f"CAST({kind} AS STRING) AS kind",
              f"CAST({value} AS STRING) AS value"]
-    exprs += [f"CAST({cols.get(m, 'NULL')} AS BIGINT) AS {m}" for m in _MEASURES]
+    exprs += [f"CAST({cols.get(m, 'NULL')} AS {dtype}) AS {m}" for m, dtype in _MEASURES.items()]
     return df.selectExpr(*exprs)
 
 
@@ -79,7 +80,8 @@ def _window_sql(col: str, as_of, days: int) -> str:
     return f"{col} >= TIMESTAMP_NTZ '{start}'"
 
 
-_CENTS = "CAST(ROUND(amount * 100) AS BIGINT)"
+# Sums over any number of rows stay within 38 digits: an amount beyond 10^26 counts as 10^26.
+_CENTS = cents_sql("amount")
 
 
 def _ledger_parts(accounts: DataFrame, ledger: DataFrame, as_of, days: int,
@@ -221,11 +223,13 @@ def customer_features(customers: DataFrame, accounts: DataFrame, ledger: DataFra
     agg = feature_aggregates(customers, accounts, ledger, logs, cases, as_of, days,
                              join_fanout, rows_per_task)
     if join_fanout:
-        # Three of the four factors grow with the data: their product outgrows 64 bits.
+        # Three of the four factors grow with the data: their product outgrows 64 bits, and
+        # with absurd amounts 38 digits, where only a double can hold it.
         multiplier = ("customer_rows * greatest(coalesce(log_rows, 0), 1)"
                       " * greatest(coalesce(case_rows, 0), 1)")
         spend, wire = (
-            f"CAST(coalesce(CAST({cents} AS DECIMAL(38,0)) * {multiplier}, 0) AS DOUBLE) / 100.0D"
+            f"coalesce(CAST(try_multiply({cents}, {multiplier}) AS DOUBLE),"
+            f" CAST({cents} AS DOUBLE) * ({multiplier}), 0.0D) / 100.0D"
             for cents in ("fan_cents", "fan_wire"))
     else:
         spend, wire = FEATURE_SQL["total_spend_30d"], FEATURE_SQL["wire_out_30d"]

@@ -6,8 +6,9 @@ SELECT "offset", "partition",
        json_extract_string(payload_json, '$.segment') AS segment,
        CASE WHEN regexp_full_match(json_extract_string(payload_json, '$.join_date'), '\d{4}-\d{2}-\d{2}')
             THEN TRY_CAST(json_extract_string(payload_json, '$.join_date') AS DATE) END AS join_date,
-       CASE WHEN json_type(payload_json, '$.risk_profile_score') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
-            THEN CAST(json_extract(payload_json, '$.risk_profile_score') AS DOUBLE) END AS risk_profile_score,
+       CASE WHEN regexp_full_match(json_extract_string(payload_json, '$.risk_profile_score'),
+                                   '\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*')
+            THEN TRY_CAST(trim(json_extract_string(payload_json, '$.risk_profile_score')) AS DOUBLE) END AS risk_profile_score,
        CAST(timezone('UTC', "timestamp") AS TIMESTAMP) AS created_at
 FROM (@decoded_messages) d
 WHERE reason IS NULL AND event_type = 'USER'

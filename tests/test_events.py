@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from churnwatch.operators import events
 from churnwatch.plans import events as event_jobs
 from churnwatch.sources.tables import read_table
+from churnwatch.streaming.ingest import classify_messages
 from conftest import data_dir
 
 ROUTED = ("TXN", "LOG", "USER")
@@ -21,8 +22,18 @@ TIME = re.compile(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$")
 DECIMAL = re.compile(r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$")
 
 
+class Sent(float):
+    """A number that remembers how the message spells it."""
+
+    def __new__(cls, text):
+        number = super().__new__(cls, text)
+        number.text = text
+        return number
+
+
 def _strict_loads(text: str):
-    return json.loads(text, parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
+    return json.loads(text, parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)),
+                      parse_float=Sent, parse_int=Sent)
 
 
 def brute_decode(value: bytes | None):
@@ -51,8 +62,8 @@ def _text(v):
         return None
     if isinstance(v, bool):
         return "true" if v else "false"
-    if isinstance(v, (int, float, str)):
-        return str(v) if not isinstance(v, str) else v
+    if isinstance(v, (Sent, str)):
+        return v.text if isinstance(v, Sent) else v
     return json.dumps(v)
 
 
@@ -66,22 +77,18 @@ def _time(v):
         return None
 
 
-def brute_transaction(p: dict):
-    amount = p.get("amount")
-    if isinstance(amount, bool):
-        amount = None
-    elif isinstance(amount, (int, float)):
-        amount = float(amount)
-    elif isinstance(amount, str) and DECIMAL.match(amount):
-        amount = float(amount)
-    else:
-        amount = None
+def _decimal(v):
+    if isinstance(v, str) and DECIMAL.match(v):
+        return float(v)
+    return float(v) if isinstance(v, Sent) else None
+
 
+def brute_transaction(p: dict):
     def blank(name, n):
         return (_text(p.get(name)) or "")[:n]
 
     return (_text(p.get("transaction_ref")), _text(p.get("account_id")),
-            _time(p.get("posting_date")), blank("transaction_code", 50), amount,
+            _time(p.get("posting_date")), blank("transaction_code", 50), _decimal(p.get("amount")),
             blank("merchant_description", 255), blank("merchant_category_code", 10),
             blank("channel_id", 20))
 
@@ -200,3 +207,47 @@ def test_hand_built_messages(spark):
     assert txn["T1"]["merchant_description"] == "" and txn["T1"]["amount"] == 12.5
     assert txn["T2"]["amount"] == 7.25
     assert txn["T2"]["posting_date"] == dt.datetime(2026, 6, 30, 10, 0, 0, 500000)
+
+
+# Payloads made up for this test: numbers where the tables hold text, and text where they hold numbers.
+SPELLINGS = [
+    ('5411.50', "5411.50"), ('"5411.50"', "5411.50"), ("1E3", "1E3"), ("-0.0", "-0.0"),
+    ("123456789012345678901234567890", "1234567890"), ('"a \\" 7.10, 8.20]"', 'a " 7.10, '),
+    ('{"x": [1.50, "2.0"]}', '{"x":[1.50'), ("true", "true"), ("null", ""), ('"\\\\"', "\\"),
+]
+
+
+def test_text_fields_keep_the_spelling_of_numbers(spark):
+    rows = [(i, 0, f'{{"event_type": "TXN", "payload": {{"amount": 7.10, "transaction_ref": {sent},'
+                   f' "merchant_category_code" : {sent} }}}}'.encode())
+            for i, (sent, _) in enumerate(SPELLINGS)]
+    raw = spark.createDataFrame(rows, "offset long, partition int, value binary")
+    decoded = events.decode(raw)
+    got = {r["offset"]: r for r in events.parse_transactions(decoded).collect()}
+    assert len(got) == len(SPELLINGS)
+    for i, (_, want) in enumerate(SPELLINGS):
+        assert (got[i]["merchant_category_code"], got[i]["amount"]) == (want, 7.1), i
+    assert '"amount":7.10' in decoded.filter("offset = 0").first()["payload"]
+
+
+@pytest.mark.parametrize("broken", [
+    '{5: 1}', '{"a": 01}', '{"a": 1.}', '{"a": 1 2}', '{"a": -}', '{"a": .5}', '{"a": +5}',
+    '{"a": 1, 5: 2}', '{"a" 5}', '{"a": 1e}', '{"a": 12"x"}'])
+def test_numbers_that_json_does_not_allow_stay_bad(spark, broken):
+    raw = spark.createDataFrame([(broken.encode(),)], "value binary")
+    assert events.decode(raw).first()["reason"] == "bad_json"
+
+
+def test_scores_given_as_text_are_read_and_land(spark):
+    def user(score):
+        return (f'{{"event_type": "USER", "payload": {{"customer_id": "C1", "full_name": "Ann Example",'
+                f' "join_date": "2026-01-01", "risk_profile_score": {score}}}}}').encode()
+    sent = {'"0.75"': 0.75, "0.75": 0.75, '" 1e-1 "': 0.1, '"high"': None, "true": None, "null": None,
+            "1e999": None}
+    raw = spark.createDataFrame(
+        [(i, 0, user(score), dt.datetime(2026, 6, 30)) for i, score in enumerate(sent)],
+        "offset long, partition int, value binary, timestamp timestamp")
+    parsed = {r["offset"]: r["risk_profile_score"]
+              for r in events.parse_users(events.decode(raw)).collect()}
+    landed = {r["offset"]: r["usr"]["risk_profile_score"] for r in classify_messages(raw).collect()}
+    assert parsed == landed == dict(enumerate(sent.values()))

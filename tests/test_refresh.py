@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from fractions import Fraction
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -64,6 +65,22 @@ def test_sums_over_joined_rows_may_outgrow_64_bits(spark):
     assert row["total_spend_30d"] == 1e18
 
 
+def test_absurd_amounts_stop_no_feature(spark):
+    # Up to 10^26 an amount counts exactly, beyond it as 10^26.
+    amounts = {"C1": [1e18, 0.01], "C2": [float("inf"), 5.0], "C3": [1e300], "C4": [None, 2.5]}
+    tables = [frame(spark, "dim_customers", [customer(c) for c in amounts]),
+              frame(spark, "dim_accounts", [account(f"A{c}", c) for c in amounts]),
+              frame(spark, "fact_transaction_ledger",
+                    [txn(f"T{c}{i}", f"A{c}", a, "WIRE_OUT") for c, row in amounts.items()
+                     for i, a in enumerate(row)]),
+              frame(spark, "app_activity_logs", [log("L1", "C1")]),
+              frame(spark, "support_cases", [case("K1", "C1", 0.5)])]
+    for fanout in (False, True):
+        got = {r["customer_id"]: r["total_spend_30d"] for r in
+               customer_features(*tables, as_of=AS_OF, join_fanout=fanout).collect()}
+        assert got == pytest.approx({"C1": 1e18, "C2": 1e26, "C3": 1e26, "C4": 2.5}, rel=1e-15)
+
+
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.one_of(st.none(), st.integers(min_value=0, max_value=100)),
                 min_size=1, max_size=12))
