@@ -95,3 +95,41 @@ def interventions_with_customers(interventions: DataFrame, view: DataFrame) -> D
         "intervention_id", "customer_id",
         F.col("churn_score").alias("intervention_score"), "generated_email", "created_at")
     return logged.join(attrs, "customer_id", "left")
+
+
+def _as_text(df: DataFrame, name: str) -> Column:
+    """A dimension's value as text: times with microseconds, the rest as stored."""
+    if dict(df.dtypes)[name] == "timestamp_ntz":
+        return F.date_format(name, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    return F.col(name).cast("string")
+
+
+def by_value(df: DataFrame, dimensions: list[str], carried: list[str]) -> DataFrame:
+    """One row per row and dimension: ``dimension``, ``value`` and the ``carried`` columns.
+
+    Grouped by dimension and value, this cuts a table along every dimension in
+    one pass: the rows multiply in the task that reads them, where they are
+    combined again before anything is shuffled.
+    """
+    cuts = F.array(*[F.struct(F.lit(d).alias("dimension"), _as_text(df, d).alias("value"))
+                     for d in dimensions])
+    return df.select(*carried, F.inline(cuts))
+
+
+LOG_BREAKDOWN = ["intervention_id", "customer_id", "generated_email", "created_at"]
+CUSTOMER_BREAKDOWN = ["full_name", "email", "segment", "risk_class", "email_sent_7d", "computed_at",
+                      "email_sent_at"]
+
+
+def intervention_breakdown(interventions: DataFrame, view: DataFrame) -> DataFrame:
+    """Every intervention measure for every value of every declared dimension.
+
+    The log's own dimensions count each message once; the customer's count it
+    once per view row of that customer, or once under NULL if there is none.
+    """
+    related = interventions_with_customers(interventions, view)
+    logged = interventions.withColumnRenamed("churn_score", "intervention_score")
+    cut = by_value(logged, LOG_BREAKDOWN, ["intervention_score"]).unionByName(
+        by_value(related, CUSTOMER_BREAKDOWN, ["intervention_score"]))
+    return cut.groupBy("dimension", "value").agg(
+        *[measure_of().alias(name) for name, measure_of in INTERVENTION_MEASURES.items()])

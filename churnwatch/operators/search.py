@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwatch.operators.reports import top_k
@@ -70,6 +70,16 @@ def collection_stats(docs: DataFrame) -> tuple[int, float]:
     return int(row["n"]), float(row["avgdl"] or 0.0)
 
 
+def _inverse_frequency(n_docs: int) -> Column:
+    return F.log(1.0 + (F.lit(float(n_docs)) - F.col("df") + 0.5) / (F.col("df") + 0.5))
+
+
+def _weight(avgdl: float) -> Column:
+    """What one matching term adds to a document's score, but for its rarity."""
+    norm = F.lit(K1) * (F.lit(1.0 - B) + F.lit(B) * F.col("doc_len") / F.lit(avgdl))
+    return F.col("tf") * F.lit(K1 + 1.0) / (F.col("tf") + norm)
+
+
 def search(index: DataFrame, docs: DataFrame, query: str, k: int = 10,
            where: Column | None = None) -> DataFrame:
     """The top ``k`` documents for ``query`` with their corpus columns and score.
@@ -84,9 +94,7 @@ def search(index: DataFrame, docs: DataFrame, query: str, k: int = 10,
                                     F.lit(0.0).alias("score"))
     hits = index.filter(F.col("term").isin(terms))
     freq = hits.groupBy("term").agg(F.count_distinct("doc_id").alias("df"))
-    idf = F.log(1.0 + (F.lit(float(n_docs)) - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    norm = F.lit(K1) * (F.lit(1.0 - B) + F.lit(B) * F.col("doc_len") / F.lit(avgdl))
-    contribution = idf * F.col("tf") * F.lit(K1 + 1.0) / (F.col("tf") + norm)
+    contribution = _inverse_frequency(n_docs) * _weight(avgdl)
     per_doc = hits.join(F.broadcast(freq), "term").groupBy("doc_id").agg(
         F.sum(contribution).alias("score"))
     candidates = docs.filter(where) if where is not None else docs
@@ -94,3 +102,61 @@ def search(index: DataFrame, docs: DataFrame, query: str, k: int = 10,
     order = [F.round("score", 6).desc(), F.col("event_timestamp").desc_nulls_last(),
              F.col("log_id").asc_nulls_last()]
     return top_k(ranked, order, k, [*CORPUS_COLUMNS, "score"])
+
+
+def _numbered_in_time(rows: DataFrame, keys: list[str], order: list[Column], counted: str) -> DataFrame:
+    """Add ``place``: how many ``counted`` rows of the same keys come up to and including this one.
+
+    Rows are numbered within each hour and the hours are summed up before, so no
+    task has to sort the whole history of a busy customer.
+    """
+    hourly = rows.withColumn("hour", F.date_trunc("hour", "time").cast("timestamp_ntz"))
+    so_far = Window.partitionBy(*keys, "hour").orderBy("time", *order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(*keys).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    before = hourly.groupBy(*keys, "hour").agg(F.sum(counted).alias("held")).select(
+        *keys, "hour", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("held_before"))
+    return hourly.withColumn("place", F.sum(counted).over(so_far)).join(before, [*keys, "hour"]) \
+        .withColumn("place", F.col("place") + F.col("held_before")).drop("hour", "held_before")
+
+
+def match_own_errors(index: DataFrame, docs: DataFrame, questions: DataFrame, k: int = 5) -> DataFrame:
+    """For every question, the ``k`` best of the same customer's documents up to its time.
+
+    ``questions`` has ``question`` (its id), ``customer_id``, ``asked_at`` and
+    ``text``. All questions are answered in one pass over the stored index. A
+    question's score depends only on a document's text, and a customer's error
+    logs share few texts. So each text is scored once per question, and only
+    its ``k`` latest documents can be among the best: they are found by their
+    place in time, not by pairing a question with every earlier log. Returns
+    ``question``, ``rank``, the corpus columns and ``score``.
+    """
+    n_docs, avgdl = collection_stats(docs)
+    freq = index.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    own = ["customer_id", "error_code"]
+    dated = docs.withColumn("time", F.to_timestamp_ntz("event_timestamp")).filter(
+        F.col("time").isNotNull() & F.col("customer_id").isNotNull() & (F.col("doc_len") > 0))
+    texts = dated.select(*own, "doc_len").distinct().withColumn("term", F.explode(tokens("error_code"))) \
+        .groupBy(*own, "doc_len", "term").agg(F.count(F.lit(1)).alias("tf"))
+    asked = questions.select("question", "customer_id", "asked_at",
+                             F.explode(F.array_distinct(tokens("text"))).alias("term"))
+    scored = asked.join(texts, ["customer_id", "term"]).join(freq, "term").groupBy(
+        "question", *own, "asked_at").agg(F.sum(_inverse_frequency(n_docs) * _weight(avgdl)).alias("score"))
+
+    # Documents in the order of their answers, last first, and behind them those who ask.
+    doc = dated.select(*own, "time", F.lit(1).alias("is_doc"), "log_id", F.struct(*CORPUS_COLUMNS).alias("doc"),
+                       F.lit(None).cast("string").alias("question"), F.lit(None).cast("double").alias("score"))
+    ask = scored.select(*own, F.col("asked_at").alias("time"), F.lit(0).alias("is_doc"),
+                        F.lit(None).cast("string").alias("log_id"),
+                        F.lit(None).cast(doc.schema["doc"].dataType).alias("doc"), "question", "score")
+    placed = _numbered_in_time(doc.unionByName(ask), own,
+                               [F.col("is_doc").desc(), F.col("log_id").desc_nulls_last()], "is_doc")
+    wanted = placed.filter("is_doc = 0 AND place > 0").select(*own, "question", "score", F.explode(
+        F.expr(f"sequence(greatest(place - {k - 1}, 1), place)")).alias("place"))
+    hits = wanted.join(placed.filter("is_doc = 1").select(*own, "place", "doc"), [*own, "place"]) \
+        .select("question", "score", "doc.*")
+    best = Window.partitionBy("question").orderBy(
+        F.round("score", 6).desc(), F.col("event_timestamp").desc(), F.col("log_id").asc_nulls_last(),
+        "error_code")
+    return hits.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select(
+        "question", F.col("rank").cast("int").alias("rank"), *CORPUS_COLUMNS, "score")

@@ -14,6 +14,7 @@ from churnwatch.operators.scoring import predict
 from churnwatch.plans.common import tables
 from churnwatch.session import workspace
 from churnwatch.sources.snapshots import SnapshotStore
+from churnwatch.sources.tables import Tables
 
 PREVIOUS_AS_OF = DEFAULT_AS_OF - dt.timedelta(days=7)
 
@@ -26,8 +27,13 @@ def refresh(spark: SparkSession, root: str, path: str, as_of=DEFAULT_AS_OF,
     of a snapshot come from the same reporting time and the features are
     computed once. The snapshot becomes visible only when both are stored.
     """
-    t = tables(spark, root)
-    snaps = SnapshotStore(spark, path)
+    return store_snapshot(tables(spark, root), path, as_of, snapshot_id)
+
+
+def store_snapshot(t: Tables, path: str, as_of=DEFAULT_AS_OF,
+                   snapshot_id: int | None = None) -> SnapshotStore:
+    """``refresh`` over any set of tables, such as those of a shared store."""
+    snaps = SnapshotStore(t.spark, path)
     features = customer_features(t.customers, t.accounts, t.ledger, t.logs, t.cases, as_of=as_of)
     snaps.publish({"features": features,
                    "predictions": lambda written: predict(written("features"), t.customers, as_of)},

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwatch.functions.timewin import DEFAULT_AS_OF
-from churnwatch.operators import measures, reports
+from churnwatch.operators import measures, reports, response
 from churnwatch.operators.features import FEATURE_COLUMNS
 from churnwatch.operators.reports import by_then_names, top_k
 from churnwatch.operators.scoring import predict
@@ -72,6 +72,18 @@ def intervention_measures(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
                             measures.INTERVENTION_MEASURES, measures.INTERVENTION_DIMENSIONS)
 
 
+def intervention_breakdown(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Messages and mean score at contact for every value of every dimension."""
+    return measures.intervention_breakdown(tables(spark, root).interventions,
+                                           analyst_view_of(spark, root, as_of))
+
+
+def contact_response(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per retention contact, the customer's activity in the week before and after."""
+    t = tables(spark, root)
+    return response.contact_response(t.interventions, t.accounts, t.ledger, t.logs, t.cases, as_of)
+
+
 def segment_contact_coverage(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per segment and risk class, how many customers were contacted in the last 7 days."""
     return reports.contact_coverage(analyst_view_of(spark, root, as_of))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnwatch.functions.timewin import DEFAULT_AS_OF
 from churnwatch.operators import adhoc, search
@@ -53,6 +54,23 @@ def log_search(spark: SparkSession, root: str, query: str = "ERR timeout 503",
                          query, k, where)
 
 
+def case_error_match(spark: SparkSession, root: str, k: int = 5,
+                     index: SnapshotStore | None = None) -> DataFrame:
+    """Per support case, the customer's own earlier error logs that best match its transcript."""
+    store = index or build_index(spark, root, workspace(spark, "log-index"), version=1)
+    version = store.latest_id()
+    case = ["case_id", "customer_id", "open_timestamp", "transcript_text"]
+    cases = tables(spark, root).cases.select(*case).filter(F.col("transcript_text").isNotNull()).distinct()
+    asked = cases.withColumn("question", F.sha2(F.to_json(F.struct(*case)), 256))
+    hits = search.match_own_errors(
+        store.read("postings", version), store.read("documents", version),
+        asked.select("question", "customer_id", F.col("open_timestamp").alias("asked_at"),
+                     F.col("transcript_text").alias("text")), k)
+    return asked.select("question", "case_id", "open_timestamp").join(hits, "question").select(
+        "case_id", "customer_id", "open_timestamp", "rank", "log_id", "event_timestamp", "error_code",
+        "score")
+
+
 EXAMPLE_SQL = """
 SELECT v.segment, v.risk_class, COUNT(*) AS customers,
        SUM(CASE WHEN v.email_sent_7d THEN 1 ELSE 0 END) AS emailed,

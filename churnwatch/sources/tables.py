@@ -55,5 +55,8 @@ class Tables:
             raise AttributeError(name)
         if name not in self._frames:
             self._frames[name] = (read_event_messages(self.spark, self.root) if name == "events"
-                                  else read_table(self.spark, self.root, _ALIASES[name]))
+                                  else self._read(_ALIASES[name]))
         return self._frames[name]
+
+    def _read(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.root, name)

@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from churnwatch.operators import events, quality
 from churnwatch.sources import schemas
+from churnwatch.sources.bank import BankStore
 from churnwatch.sources.store import ensure_table, write_partition
 from churnwatch.sources.topic import TopicConfig, read_stream
 
@@ -77,6 +78,27 @@ class IngestTables:
         return spark.read.schema(self.stored_schema(name)).parquet(self.path(name)).drop(
             "stream", "batch_id")
 
+    def write(self, rows: DataFrame, name: str, stream: str, batch_id: int) -> None:
+        """Land the rows of one batch, replacing what the same batch landed before."""
+        write_partition(rows, self.path(name), "batch_id", batch_id, ("stream", stream))
+
+
+class SharedTables(IngestTables):
+    """Lands rows in the tables of a shared store; rejects and counts lie beside them."""
+
+    def __init__(self, store: BankStore):
+        super().__init__(f"{store.root}/ingest")
+        self.store = store
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        return self.store.read(name) if name in schemas.BASE_TABLES else super().read(spark, name)
+
+    def write(self, rows: DataFrame, name: str, stream: str, batch_id: int) -> None:
+        if name in schemas.BASE_TABLES:
+            self.store.write(rows, name, f"{stream}-{batch_id}")
+        else:
+            super().write(rows, name, stream, batch_id)
+
 
 ROUTE_COLUMNS = {"TXN": "txn", "LOG": "log", "USER": "usr"}
 
@@ -138,7 +160,7 @@ def land_batch(batch: DataFrame, batch_id: int, tables: IngestTables,
     and the rejects) and one count read it; each write replaces only what this
     batch of this stream wrote before.
     """
-    spark, within = batch.sparkSession, ("stream", stream)
+    spark = batch.sparkSession
     classified = classify_messages(spread(batch)).persist()
     try:
         counts = {r["target"]: r["n"] for r in
@@ -146,14 +168,13 @@ def land_batch(batch: DataFrame, batch_id: int, tables: IngestTables,
         landed = {name: int(counts.get(name, 0)) for name in TARGETS}
         for etype, table in events.ROUTES.items():
             rows = classified.filter(F.col("target") == table).select(f"{ROUTE_COLUMNS[etype]}.*")
-            write_partition(rows, tables.path(table), "batch_id", batch_id, within)
+            tables.write(rows, table, stream, batch_id)
         rejects = classified.filter(F.col("target") == "rejects").select(
             "offset", "partition", "stage", "reason", "value")
-        write_partition(rejects, tables.path("rejects"), "batch_id", batch_id, within)
+        tables.write(rejects, "rejects", stream, batch_id)
         per_route = [(etype, landed[table]) for etype, table in events.ROUTES.items()]
         per_route.append((REJECT, landed["rejects"]))
-        write_partition(spark.createDataFrame(per_route, COUNTS_SCHEMA), tables.path("counts"),
-                        "batch_id", batch_id, within)
+        tables.write(spark.createDataFrame(per_route, COUNTS_SCHEMA), "counts", stream, batch_id)
         return landed
     finally:
         classified.unpersist()
