@@ -48,6 +48,11 @@ def _field(payload: Column, name: str) -> Column:
     return F.variant_get(payload, f"$.{name}", "variant")
 
 
+def _spelled(text: Column) -> Column:
+    """JSON text with every number turned into a marked string."""
+    return F.regexp_replace(text, _NUMBER, f'$1"{_SPELLED}$2"')
+
+
 def message_variant(value: Column) -> Column:
     """The parsed message when it is valid UTF-8 JSON text of an object, else NULL.
 
@@ -58,9 +63,8 @@ def message_variant(value: Column) -> Column:
     ``as_sent`` removes the marks again.
     """
     text = value.cast("string")
-    spelled = F.regexp_replace(text, _NUMBER, f'$1"{_SPELLED}$2"')
     parsed = F.when(F.is_valid_utf8(text) & text.rlike(_OPENS_OBJECT),
-                    F.try_parse_json(F.concat(F.lit("["), spelled, F.lit(f', "{_END}"]'))))
+                    F.try_parse_json(F.concat(F.lit("["), _spelled(text), F.lit(f', "{_END}"]'))))
     whole = (F.try_variant_get(parsed, "$[1]", "string") == _END) \
         & F.variant_get(parsed, "$[2]", "variant").isNull()
     return F.when(whole, F.variant_get(parsed, "$[0]", "variant"))
@@ -68,8 +72,7 @@ def message_variant(value: Column) -> Column:
 
 def as_sent(text: Column) -> Column:
     """Text or JSON text out of a parsed message, its numbers as the message spells them."""
-    return F.when(F.contains(text, F.lit(_SPELLED)),
-                  F.regexp_replace(text, f'"?{_SPELLED}([-+.0-9eE]+)"?', "$1")).otherwise(text)
+    return F.regexp_replace(text, f'"?{_SPELLED}([-+.0-9eE]+)"?', "$1")
 
 
 def envelope_parts(v: Column) -> tuple[Column, Column, Column, Column]:
@@ -178,7 +181,7 @@ def arrival_time() -> Column:
 
 
 def _payload_variant() -> Column:
-    return message_variant(F.col("payload"))
+    return F.try_parse_json(_spelled(F.col("payload")))
 
 
 def parse_transactions(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -7,8 +7,12 @@ because the customer or an account came, went or changed hands. Every other
 customer keeps their values; only ``computed_at`` moves. So the refresh
 recomputes the changed customers over their own rows (semi-joined down to them)
 and restamps the rest of the previous snapshot. The result equals a full
-recomputation at ``as_of``, unless rows dated before ``prev_as_of`` arrived
-after it: give their customers as ``changed`` as well, or refresh in full.
+recomputation at ``as_of``.
+
+Without further word, a row counts as new if it is dated after ``prev_as_of``.
+Where rows can arrive late, give the rows stored since the last refresh as
+``news``: then arrival decides, and a late row updates its customer however
+old it is.
 """
 
 from __future__ import annotations
@@ -24,14 +28,15 @@ from churnwatch.operators.features import FEATURE_COLUMNS, account_owners, custo
 from churnwatch.operators.skew import salted_join
 
 
-def _touched(df: DataFrame, col: str, prev_as_of: dt.datetime, as_of: dt.datetime,
-             days: int) -> DataFrame:
-    """Rows that arrived after ``prev_as_of`` or left the window in between."""
+def _touched(df: DataFrame, col: str, key: str, prev_as_of: dt.datetime, as_of: dt.datetime,
+             days: int, news: DataFrame | None) -> DataFrame:
+    """Keys of rows that arrived since ``prev_as_of`` or left the window in between."""
     c = F.col(col)
-    arrived = c > ts_literal(prev_as_of)
     left = (c >= ts_literal(window_start(prev_as_of, days))) & \
            (c < ts_literal(window_start(as_of, days)))
-    return df.filter(arrived | left)
+    if news is None:
+        return df.filter((c > ts_literal(prev_as_of)) | left).select(key)
+    return df.filter(left).select(key).unionByName(news.select(key))
 
 
 def _difference(before: DataFrame, now: DataFrame) -> DataFrame:
@@ -42,18 +47,21 @@ def _difference(before: DataFrame, now: DataFrame) -> DataFrame:
 def changed_customers(previous: DataFrame, customers: DataFrame, accounts: DataFrame,
                       ledger: DataFrame, logs: DataFrame, cases: DataFrame,
                       prev_as_of: dt.datetime, as_of: dt.datetime, days: int = 30,
-                      previous_owners: DataFrame | None = None) -> DataFrame:
+                      previous_owners: DataFrame | None = None,
+                      news: tuple[DataFrame, DataFrame, DataFrame] | None = None) -> DataFrame:
     """Distinct ids whose features may differ between the two reporting times.
 
     ``previous`` is the earlier snapshot, ``previous_owners`` the ``account_owners``
-    of its time; without them, accounts count as unchanged.
+    of its time; without them, accounts count as unchanged. ``news`` are the
+    ledger, log and case rows that arrived since then, if not told by their dates.
     """
-    touched_accounts = _touched(ledger, "posting_date", prev_as_of, as_of, days) \
-        .select("account_id").distinct()
+    new_ledger, new_logs, new_cases = news or (None, None, None)
+    touched_accounts = _touched(ledger, "posting_date", "account_id", prev_as_of, as_of, days,
+                                new_ledger).distinct()
     via_ledger = account_owners(accounts).join(touched_accounts, "account_id") \
         .select("customer_id")
-    via_logs = _touched(logs, "event_timestamp", prev_as_of, as_of, days).select("customer_id")
-    via_cases = _touched(cases, "open_timestamp", prev_as_of, as_of, days).select("customer_id")
+    via_logs = _touched(logs, "event_timestamp", "customer_id", prev_as_of, as_of, days, new_logs)
+    via_cases = _touched(cases, "open_timestamp", "customer_id", prev_as_of, as_of, days, new_cases)
     parts = [via_ledger, via_logs, via_cases,
              _difference(previous.select("customer_id"), customers.select("customer_id"))]
     if previous_owners is not None:
@@ -87,6 +95,15 @@ def advance_features(previous: DataFrame, customers: DataFrame, accounts: DataFr
     return kept.unionByName(recomputed)
 
 
+def feature_changes(previous: DataFrame, current: DataFrame, changed: DataFrame) -> DataFrame:
+    """Current rows of ``changed`` customers who are new or differ in any feature."""
+    def values(prefix: str) -> str:
+        return f"struct({', '.join(f'{prefix}.{c}' for c in FEATURE_COLUMNS)})"
+    now = current.join(changed, "customer_id", "left_semi").alias("now")
+    return now.join(previous.alias("before"), "customer_id", "left").filter(
+        f"before.computed_at IS NULL OR NOT ({values('now')} <=> {values('before')})").select("now.*")
+
+
 def newly_high(previous: DataFrame, current: DataFrame) -> DataFrame:
     """Ids HIGH in ``current`` and not HIGH (or absent) in ``previous``.
 

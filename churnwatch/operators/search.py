@@ -160,3 +160,37 @@ def match_own_errors(index: DataFrame, docs: DataFrame, questions: DataFrame, k:
         "error_code")
     return hits.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select(
         "question", F.col("rank").cast("int").alias("rank"), *CORPUS_COLUMNS, "score")
+
+
+def new_documents(corpus: DataFrame, indexed: DataFrame | None) -> DataFrame:
+    """The documents of ``corpus`` that the index does not hold yet.
+
+    Logs already indexed are recognised by the id made of their content, before
+    anything is split into terms.
+    """
+    fresh = documents(corpus)
+    return fresh if indexed is None else fresh.join(indexed.select("doc_id"), "doc_id", "left_anti")
+
+
+SEGMENT_TOTALS = ["segment", "documents", "total_len"]
+
+
+def growing_statistics(terms: DataFrame, totals: DataFrame) -> DataFrame:
+    """Per segment and term known by then: the statistics of the index as it stood.
+
+    ``terms`` holds (segment, term, new_df) and ``totals`` (segment, documents,
+    total_len) of every segment, even an empty one, both for that segment
+    alone. Segments add up, so no posting is read again. Returns segment, term,
+    df, new_df, documents and avg_doc_len.
+    """
+    so_far = Window.orderBy("segment").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    index = totals.select("segment", F.sum("documents").over(so_far).alias("documents"),
+                          F.sum("total_len").over(so_far).alias("total_len"))
+    known = terms.groupBy("term").agg(F.map_from_entries(F.collect_list(F.struct("segment", "new_df")))
+                                      .alias("added"))
+    # One row per segment: a few hundred at most, as segments are refreshes.
+    return known.join(F.broadcast(index), F.array_min(F.map_keys("added")) <= F.col("segment")).select(
+        "segment", "term", F.expr("""aggregate(map_entries(added), 0L,
+            (n, e) -> n + CASE WHEN e.key <= segment THEN e.value ELSE 0L END)""").alias("df"),
+        F.coalesce(F.try_element_at("added", F.col("segment")), F.lit(0)).alias("new_df"), "documents",
+        (F.col("total_len") / F.col("documents")).alias("avg_doc_len"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwatch.functions.timewin import DEFAULT_AS_OF, as_timestamp
-from churnwatch.operators import history, outreach, quality, reports
+from churnwatch.operators import history, lapse, outreach, quality, reports
 from churnwatch.plans.common import tables
 from churnwatch.plans.events import event_topic
 from churnwatch.plans.loading import SEED_TABLES
@@ -113,3 +113,14 @@ def score_history(spark: SparkSession, root: str, last=DEFAULT_AS_OF, weeks: int
         .write.partitionBy("reporting_time").parquet(path)
     return spark.read.schema(history.HISTORY_SCHEMA).parquet(path).select(
         *history.HISTORY_SCHEMA.fieldNames())
+
+
+def lapse_model(spark: SparkSession, root: str, learn_at=DEFAULT_AS_OF - dt.timedelta(days=60),
+                predict_at=DEFAULT_AS_OF - dt.timedelta(days=30)) -> DataFrame:
+    """How likely each active customer is to fall silent, learned from the month before."""
+    t = tables(spark, root)
+    learn_at, predict_at = as_timestamp(learn_at), as_timestamp(predict_at)
+    path = workspace(spark, "lapse-inputs")
+    lapse.model_inputs(lapse.activity_outcomes(
+        t.customers, t.accounts, t.ledger, t.logs, [learn_at, predict_at])).write.parquet(path)
+    return lapse.predict_lapses(spark.read.parquet(path), learn_at, predict_at)

@@ -86,6 +86,11 @@ class BankStore:
             rows = rows.filter(F.col("event_date") >= F.lit(since.date()))
         return rows.select(*schemas.BASE_TABLES[name].fieldNames())
 
+    def load(self, name: str, load: str) -> DataFrame:
+        """What one load brought, whatever its dates."""
+        return self.stored(name).filter(F.col("load") == load).select(
+            *schemas.BASE_TABLES[name].fieldNames())
+
     def finished(self, name: str, load: str) -> bool:
         loads = self.spark.read.schema(LOADS_SCHEMA).parquet(f"{self.root}/loads")
         return not loads.filter((F.col("table_name") == name) & (F.col("load") == load)).isEmpty()

@@ -118,23 +118,23 @@ def spread(batch: DataFrame) -> DataFrame:
 def classify_messages(batch: DataFrame) -> DataFrame:
     """One projection: decode, parse the matching shape, check its contract.
 
-    Output per message: offset, partition, value, the parsed row of its route
+    Output per message: offset, partition, value, arrival time, the parsed row of its route
     in ``txn``, ``log`` or ``usr`` (NULL for the others), ``target`` (the table
     it lands in, or 'rejects'), and ``stage`` and ``reason`` for rejects.
     """
     with_v = batch.select("offset", "partition", "timestamp", "value",
                           events.message_variant(F.col("value")).alias("__m"))
     event_type, payload_v, _, reason = events.envelope_parts(F.col("__m"))
-    decoded = with_v.select("offset", "partition", "value", events.arrival_time().alias("__at"),
+    decoded = with_v.select("offset", "partition", "value", events.arrival_time().alias("arrived_at"),
                             event_type.alias("event_type"), reason.alias("decode_reason"),
                             payload_v.alias("__p"))
     p = F.col("__p")
     shapes = {"TXN": F.struct(*events.ledger_columns(p)),
               "LOG": F.struct(*events.log_columns(p)),
-              "USER": F.struct(*events.user_columns(p, F.col("__at")))}
+              "USER": F.struct(*events.user_columns(p, F.col("arrived_at")))}
     clean = F.col("decode_reason").isNull()
     parsed = decoded.select(
-        "offset", "partition", "value", "event_type", "decode_reason",
+        "offset", "partition", "value", "arrived_at", "event_type", "decode_reason",
         *[F.when(clean & (F.col("event_type") == etype), shape).alias(ROUTE_COLUMNS[etype])
           for etype, shape in shapes.items()])
     check = F.lit(None).cast("string")
@@ -146,7 +146,7 @@ def classify_messages(batch: DataFrame) -> DataFrame:
         check = F.when(is_route, failure).otherwise(check)
         target = F.when(is_route & failure.isNull(), F.lit(table)).otherwise(target)
     return parsed.select(
-        "offset", "partition", "value", "txn", "log", "usr", target.alias("target"),
+        "offset", "partition", "value", "arrived_at", "txn", "log", "usr", target.alias("target"),
         F.when(F.col("decode_reason").isNotNull(), F.lit("decode"))
          .when(check.isNotNull(), F.lit("check")).alias("stage"),
         F.coalesce("decode_reason", check).alias("reason"))
