@@ -62,6 +62,11 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray,
         near = np.zeros(len(ids), bool)
         for t, order in enumerate(orders):
             near[order[low[t, q, depth[q]]:high[t, q, depth[q]]]] = True
+        # Trees that agree bring up the same vectors: ascend until enough different ones are there.
+        while depth[q] and np.count_nonzero(near & (ids != query_ids[q])) < k:
+            depth[q] -= 1
+            for t, order in enumerate(orders):
+                near[order[low[t, q, depth[q]]:high[t, q, depth[q]]]] = True
         near &= ids != query_ids[q]
         at = np.flatnonzero(near)
         rough = vectors[at] @ query

@@ -12,7 +12,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
 from itertools import repeat
 
 import numpy as np
@@ -147,16 +147,18 @@ def fit_index(docs: DataFrame, benchmark: DataFrame, rank: int = 128, fit_docs:
             total = r["n"]
         else:
             seen[r["term"]] = r["n"]
-    idf = np.log((1 + total) / (1 + seen)) + 0.1
+    # A word that no document has cannot tell where an item comes from. With the highest weight
+    # of all, it would turn a paraphrase away from its source.
+    idf = np.where(seen > 0, np.log((1 + total) / (1 + seen)) + 0.1, 0.0)
 
     # Randomised SVD: the sample's passages are visited in place; only term-by-rank sums travel.
     share = min(1.0, fit_docs / max(total, 1))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003.0
     sample = docs.where(draw < share).select("text").repartition(8)
-    own = np.zeros((len(items), size))
+    own = np.zeros((len(items), size), np.float32)
     for row, (_, words, _) in enumerate(items):
         np.add.at(own[row], [terms[w] for w in words], 1)
-    own = _unit(own * idf)
+    own = _unit(own * idf.astype(np.float32))
 
     def gram(basis: np.ndarray) -> np.ndarray:
         """The passage matrix's transpose times the matrix times ``basis``."""
@@ -222,18 +224,26 @@ def search_text(text: str | None, index: LatentIndex, cosine: float, whole: floa
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.35, whole: float = 0.75,
-               partial: float = 0.6) -> DataFrame:
+               partial: float = 0.6, block: int = 1_000) -> DataFrame:
     """Benchmark items that documents hold, whole or paraphrased.
 
     One row per document and item: the latent cosine and overlap of the best
     passage, whether it has the answer, and its first word. ``overlap`` is the
     share of the item's words in the longest common subsequence; it must reach
     ``whole``, or ``partial`` if the answer stands there too. Null and empty
-    texts hold nothing; items that share an id are reported under it.
+    texts hold nothing; items that share an id are reported under it. A benchmark of
+    more than about ``block`` items is searched in blocks, each with a latent space of
+    its own: neither memory nor the share of items found depends on its size.
     """
-    index = fit_index(docs, benchmark)
-    if index is None:
-        return docs.sparkSession.createDataFrame([], LEAKS)
+    blocks = max(1, -(-benchmark.count() // block))
+    place = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    indexes = (fit_index(docs, benchmark.where(place == n)) for n in range(blocks))
+    found = [_search(docs, index, cosine, whole, partial) for index in indexes if index]
+    return reduce(DataFrame.unionAll, found, docs.sparkSession.createDataFrame([], LEAKS))
+
+
+def _search(docs: DataFrame, index: LatentIndex, cosine: float, whole: float,
+            partial: float) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

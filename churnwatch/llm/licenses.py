@@ -89,6 +89,7 @@ def find_licenses(docs: DataFrame, templates: DataFrame | None = None,
                   least: float = 0.8) -> DataFrame:
     """Best matching licence of each part of a document that matches one.
 
+    Every row is a document of its own, whether its id is null, repeated or neither.
     Returns (doc_id, part, license, dice). ``part`` is a line, a paragraph between
     blank lines or the whole text, as a kind and a number from 0, or a window
     within the text, as ``words`` and the number of its first word; a text of one
@@ -118,7 +119,8 @@ def find_licenses(docs: DataFrame, templates: DataFrame | None = None,
         return fits
 
     text = _plain(F.coalesce("text", F.lit("")))
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("plain"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("plain"),
+                       F.monotonically_increasing_id().alias("row"))
     rows = rows.where(F.arrays_overlap(_words(F.col("plain")), F.array(*map(F.lit, telling))
                                        .cast("array<string>")))
 
@@ -129,18 +131,19 @@ def find_licenses(docs: DataFrame, templates: DataFrame | None = None,
     every = F.concat(parts("line", F.split("plain", "\n")),
                      parts("paragraph", F.split("plain", "\n *\n")),
                      parts("text", F.array("plain")))
-    units = (rows.select("doc_id", F.explode(F.filter(every, sized)).alias("unit"))
-             .select("doc_id", "unit.part", F.size("unit.words").alias("n"),
+    units = (rows.select("doc_id", "row", F.explode(F.filter(every, sized)).alias("unit"))
+             .select("doc_id", "row", "unit.part", F.size("unit.words").alias("n"),
                      F.explode(_pairs(F.col("unit.words"))).alias("pair")))
     shared = (units.join(F.broadcast(known), "pair")
               .where((F.col("n") - 1).between(F.col("of") / factor, F.col("of") * factor))
-              .groupBy("doc_id", "part", "n", "template", "license", "of", "pair", "there")
+              .groupBy("doc_id", "row", "part", "n", "template", "license", "of", "pair", "there")
               .agg(F.count("*").alias("here")))
     dice = 2 * F.sum(F.least("here", "there")) / (F.col("n") - 1 + F.col("of"))
-    scored = (shared.groupBy("doc_id", "part", "n", "template", "license", "of")
+    scored = (shared.groupBy("doc_id", "row", "part", "n", "template", "license", "of")
               .agg(dice.alias("dice")).where(F.col("dice") >= least))
     best = F.max_by("license", F.struct("dice", F.col("template") * -1))
-    whole = scored.groupBy("doc_id", "part").agg(best.alias("license"), F.max("dice").alias("dice"))
+    whole = (scored.groupBy("doc_id", "row", "part")
+             .agg(best.alias("license"), F.max("dice").alias("dice")).drop("row"))
     return whole.unionByName(_copies(rows, known, least))
 
 
@@ -171,8 +174,7 @@ def _copies(rows: DataFrame, known: DataFrame, least: float) -> DataFrame:
     Windows compete if they share more than a quarter of the longer one, so a
     short notice within a full licence text is reported beside it.
     """
-    texts = rows.select("doc_id", F.monotonically_increasing_id().alias("row"),
-                        _words(F.col("plain")).alias("words"))
+    texts = rows.select("doc_id", "row", _words(F.col("plain")).alias("words"))
     key = ["doc_id", "row", "n", "template", "license", "of"]
     hits = (texts.select("doc_id", "row", (F.size("words") - 1).alias("n"),
                          F.posexplode(_pairs(F.col("words"))).alias("at", "pair"))

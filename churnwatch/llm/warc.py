@@ -21,6 +21,8 @@ from churnwatch.session import workspace
 
 #: Payloads below this size are stored again rather than referred to.
 SMALL_PAYLOAD = 100
+#: Stands in a record for a page without an id.
+NO_ID = "none"
 END = "\r\n"
 CAPTURES = ("url_key string, captured_at string, page_id long, archive string, offset long, "
             "length long, payload_bytes long, payload_digest string, record_type string, "
@@ -35,7 +37,9 @@ def write_archives(pages: DataFrame, folder: str, captured_at: str | None = None
     with equal payloads of at least ``SMALL_PAYLOAD`` bytes, the one with the
     smallest ``page_id`` is a response and the others are revisits that refer to
     it and repeat only its size and digest. ``captured_at`` names a timestamp
-    column; without one, capture times are seconds counted by ``page_id``.
+    column; without one, capture times are seconds counted by ``page_id``. Pages
+    without an id are always responses, captured at second 0 if nothing tells more;
+    pages that share one get a record each.
     ``records_per_file`` bounds what one reader holds in memory.
     """
     spark = pages.sparkSession
@@ -44,7 +48,8 @@ def write_archives(pages: DataFrame, folder: str, captured_at: str | None = None
     rows = pages.select(
         F.col("page_id").cast("long").alias("page_id"), payload.alias("payload"),
         F.regexp_replace(F.coalesce("url", F.lit("")), r"\s+", "%20").alias("url"),
-        F.date_format(when, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"),
+        F.date_format(F.coalesce(when, F.timestamp_seconds(F.lit(0))), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+        .alias("date"),
         F.octet_length(payload).alias("size"), F.sha2(payload, 256).alias("digest"))
     # Stored first: its true size then decides between a broadcast and a shuffled join.
     path = f"{workspace(spark, 'payloads')}/repeated"
@@ -58,7 +63,7 @@ def write_archives(pages: DataFrame, folder: str, captured_at: str | None = None
     body = F.when(revisit, http).otherwise(F.concat(http, "payload"))
     record = F.concat(
         F.lit(f"WARC/1.1{END}WARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
-        F.lit(f"{END}WARC-Record-ID: <urn:page:"), F.col("page_id"),
+        F.lit(f"{END}WARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit(NO_ID)),
         F.lit(f">{END}WARC-Target-URI: "), F.col("url"), F.lit(f"{END}WARC-Date: "), F.col("date"),
         F.lit(f"{END}WARC-Payload-Digest: sha256:"), F.col("digest"),
         F.when(revisit, F.concat(F.lit(f"{END}WARC-Refers-To: <urn:page:"), F.col("first"),
@@ -98,7 +103,14 @@ def read_records(raw: bytes) -> Iterator[tuple[int, int, dict[str, str], bytes]]
 
 
 def _number(urn: str | None) -> int | None:
-    return int(urn[len("<urn:page:"):-1]) if urn else None
+    number = urn[len("<urn:page:"):-1] if urn else NO_ID
+    return None if number == NO_ID else int(number)
+
+
+def _place(entry: tuple) -> tuple:
+    """URL key, capture time and page, by which captures are ordered; pages without id come first."""
+    key, time, page = entry[:3]
+    return key, time, page is not None, page or 0
 
 
 def read_captures(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,7 +131,7 @@ def read_captures(spark: SparkSession, folder: str) -> DataFrame:
                                     _number(fields["WARC-Record-ID"]), path.as_py(), offset, length,
                                     int(fields["payload-bytes"]), digest, kind,
                                     _number(fields.get("WARC-Refers-To"))))
-                entries.sort()
+                entries.sort(key=_place)
                 yield _batch(entries)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder)
@@ -150,7 +162,7 @@ def merge_runs(runs: Iterable[Iterable[tuple]]) -> Iterator[tuple]:
     def beats(a: int, b: int) -> bool:
         if heads[a] is None or heads[b] is None:
             return heads[b] is None and (heads[a] is not None or a < b)
-        return (heads[a][:3], a) < (heads[b][:3], b)
+        return (_place(heads[a]), a) < (_place(heads[b]), b)
 
     losers, winners = [0] * k, [0] * k + list(range(k))
     for node in range(k - 1, 0, -1):
@@ -179,7 +191,7 @@ def capture_histories(captures: DataFrame, batch_rows: int = 20_000) -> DataFram
             for entry in zip(*(column.to_pylist() for column in batch.columns)):
                 runs.setdefault(entry[3], []).append(entry)
         for entries in runs.values():
-            entries.sort()    # in order already, unless the shuffle delivered a run in parts
+            entries.sort(key=_place)    # in order already, unless the shuffle delivered a run in parts
         merged, part = merge_runs(runs[name] for name in sorted(runs)), []
         for entry in merged:
             part.append(entry)

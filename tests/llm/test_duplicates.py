@@ -106,6 +106,17 @@ def test_repeated_runs_match_brute_force(spark):
         assert got[doc]["runs"] == "kept"
 
 
+def test_rows_that_share_an_id_keep_their_own_lines(spark):
+    passage, clean = prose(1, 35), prose(2, 40)
+    rows = [(1, passage), (5, f"{passage}\n{prose(3, 5)}"), (5, f"{clean}\n{prose(4, 5)}"),
+            (None, f"{prose(5, 9)}\n{clean}"), (None, None), (9, passage)]
+    docs = spark.createDataFrame([(*r, 1, 2) for r in rows], "doc_id long, text string, runs int, left int")
+    got = {(r["doc_id"], r["text"], r["lines_removed"]) for r in lines.drop_repeated_lines(docs).collect()}
+    # Null is the smallest id, so the row without one has the first copy of the clean passage.
+    assert got == {(1, passage, 0), (5, prose(3, 5), 1), (5, prose(4, 5), 1), (None, rows[3][1], 0),
+                   (None, None, 0), (9, "", 1)}
+
+
 def test_repeated_passages_without_blanks_between_words(spark):
     chinese = "山水有清音何必絲與竹\n明月松間照清泉石上流\n空山不見人但聞人語響返景入深林"
     thai = "ภาษาไทยไม่มีช่องว่างระหว่างคำ" * 5
