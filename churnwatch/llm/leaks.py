@@ -239,7 +239,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.35, whol
     place = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     indexes = (fit_index(docs, benchmark.where(place == n)) for n in range(blocks))
     found = [_search(docs, index, cosine, whole, partial) for index in indexes if index]
-    return reduce(DataFrame.unionAll, found, docs.sparkSession.createDataFrame([], LEAKS))
+    return reduce(DataFrame.unionAll, found) if found else docs.sparkSession.createDataFrame([], LEAKS)
 
 
 def _search(docs: DataFrame, index: LatentIndex, cosine: float, whole: float,
