@@ -2,9 +2,9 @@
 
 Archives are written and read by Spark's own file sources, so they can lie in any
 store that Spark reaches. Each archive yields a run of index entries sorted by
-URL key and time. An external merge brings the runs into one global order: ranges
-of the order are dealt to tasks, and each task merges its stretches of all runs
-with a loser tree.
+URL key and time. The runs are stored, and an external merge brings them into one
+global order: ranges of the order, each of a bounded number of entries, are dealt
+to tasks, and each task merges its stretches of all runs with a loser tree.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from churnwatch.session import workspace
 
 #: Payloads below this size are stored again rather than referred to.
 SMALL_PAYLOAD = 100
+#: Payload sizes up to which pages share archives; still larger ones get one each.
+SIZE_CLASSES = (1 << 15, 1 << 20)
 #: Stands in a record for a page without an id.
 NO_ID = "none"
 END = "\r\n"
@@ -30,7 +32,7 @@ CAPTURES = ("url_key string, captured_at string, page_id long, archive string, o
 
 
 def write_archives(pages: DataFrame, folder: str, captured_at: str | None = None,
-                   records_per_file: int = 5_000) -> None:
+                   archive_bytes: int = 128 << 20) -> None:
     """Write one WARC record per (page_id, url, html) row below ``folder``.
 
     The payload is ``html`` in UTF-8, null counting as empty. Among records
@@ -40,7 +42,9 @@ def write_archives(pages: DataFrame, folder: str, captured_at: str | None = None
     column; without one, capture times are seconds counted by ``page_id``. Pages
     without an id are always responses, captured at second 0 if nothing tells more;
     pages that share one get a record each.
-    ``records_per_file`` bounds what one reader holds in memory.
+    The payloads of an archive have at most ``archive_bytes`` together, unless it holds a
+    single page: this bounds what one reader holds in memory. Pages of each size class are
+    written on their own for it, the larger ones only if there are any.
     """
     spark = pages.sparkSession
     payload = F.coalesce("html", F.lit(""))
@@ -51,12 +55,14 @@ def write_archives(pages: DataFrame, folder: str, captured_at: str | None = None
         F.date_format(F.coalesce(when, F.timestamp_seconds(F.lit(0))), "yyyy-MM-dd'T'HH:mm:ss'Z'")
         .alias("date"),
         F.octet_length(payload).alias("size"), F.sha2(payload, 256).alias("digest"))
-    # Stored first: its true size then decides between a broadcast and a shuffled join.
-    path = f"{workspace(spark, 'payloads')}/repeated"
-    (rows.where(F.col("size") >= SMALL_PAYLOAD).groupBy("digest")
+    # Stored first: the true size of the repeated ones decides between a broadcast and a shuffled join.
+    path = workspace(spark, "payloads")
+    rows.select("page_id", "size", "digest").write.parquet(f"{path}/all")
+    payloads = spark.read.parquet(f"{path}/all")
+    (payloads.where(F.col("size") >= SMALL_PAYLOAD).groupBy("digest")
      .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-     .select("digest", "first").write.parquet(path))
-    joined = rows.join(spark.read.parquet(path), "digest", "left")
+     .select("digest", "first").write.parquet(f"{path}/repeated"))
+    joined = rows.join(spark.read.parquet(f"{path}/repeated"), "digest", "left")
     revisit = F.coalesce(F.col("first") != F.col("page_id"), F.lit(False))
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{END}Content-Type: text/html; charset=utf-8{END}"
                           "Content-Length: "), F.col("size"), F.lit(END + END))
@@ -70,8 +76,14 @@ def write_archives(pages: DataFrame, folder: str, captured_at: str | None = None
                                  F.lit(">"))).otherwise(""),
         F.lit(f"{END}Content-Type: application/http; msgtype=response{END}Content-Length: "),
         F.octet_length(body), F.lit(END + END), body)
-    (joined.select(record.alias("value")).write.option("lineSep", END + END)
-     .option("maxRecordsPerFile", records_per_file).text(folder))
+    above, largest = -1, payloads.agg(F.max("size")).first()[0] or 0
+    for limit in (*SIZE_CLASSES, None):
+        if above < largest:
+            within = F.col("size") > above if limit is None else F.col("size").between(above + 1, limit)
+            (joined.where(within).select(record.alias("value")).write.mode("append")
+             .option("lineSep", END + END)
+             .option("maxRecordsPerFile", max(1, archive_bytes // limit) if limit else 1).text(folder))
+            above = limit
 
 
 def url_key(url: str) -> str:
@@ -141,6 +153,7 @@ def read_captures(spark: SparkSession, folder: str) -> DataFrame:
 _TYPES = [pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64(),
           pa.string(), pa.string(), pa.int64()]
 _NAMES = [field.split()[0] for field in CAPTURES.split(", ")]
+_SCHEMA = pa.schema(list(zip(_NAMES, _TYPES)))
 
 
 def _batch(entries: list[tuple]) -> pa.RecordBatch:
@@ -162,7 +175,7 @@ def merge_runs(runs: Iterable[Iterable[tuple]]) -> Iterator[tuple]:
     def beats(a: int, b: int) -> bool:
         if heads[a] is None or heads[b] is None:
             return heads[b] is None and (heads[a] is not None or a < b)
-        return (_place(heads[a]), a) < (_place(heads[b]), b)
+        return (heads[a], a) < (heads[b], b)
 
     losers, winners = [0] * k, [0] * k + list(range(k))
     for node in range(k - 1, 0, -1):
@@ -179,25 +192,39 @@ def merge_runs(runs: Iterable[Iterable[tuple]]) -> Iterator[tuple]:
             node //= 2
 
 
-def capture_histories(captures: DataFrame, batch_rows: int = 20_000) -> DataFrame:
+def ascending_runs(items: Iterable[tuple]) -> list[list[tuple]]:
+    """Cut a sequence wherever an item is smaller than the one before it."""
+    runs: list[list[tuple]] = []
+    for item in items:
+        if runs and runs[-1][-1] <= item:
+            runs[-1].append(item)
+        else:
+            runs.append([item])
+    return runs
+
+
+def capture_histories(captures: DataFrame, range_rows: int = 200_000) -> DataFrame:
     """All index entries in one order: URL key, capture time, page.
 
-    Partitions hold successive ranges of that order. Captures of one URL may
-    span several ranges, so a URL with a third of all captures is no hot spot.
+    Partitions hold successive ranges of that order, of about ``range_rows``
+    entries each: that, not the size of the index, is what a task holds. Captures
+    of one URL may span several ranges, so a URL with a third of all captures is
+    no hot spot. The sorted runs are stored first, which parses every archive once.
+    A shuffle delivers a stored run's entries in their order, so a range arrives as
+    sorted stretches that only need merging.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs: dict[str, list[tuple]] = {}
-        for batch in batches:
-            for entry in zip(*(column.to_pylist() for column in batch.columns)):
-                runs.setdefault(entry[3], []).append(entry)
-        for entries in runs.values():
-            entries.sort(key=_place)    # in order already, unless the shuffle delivered a run in parts
-        merged, part = merge_runs(runs[name] for name in sorted(runs)), []
-        for entry in merged:
-            part.append(entry)
-            if len(part) == batch_rows:
-                yield _batch(part)
-                part = []
-        yield _batch(part)
-
-    return captures.repartitionByRange("url_key", "captured_at", "page_id").mapInArrow(run, CAPTURES)
+    spark = captures.sparkSession
+    path = f"{workspace(spark, 'capture-runs')}/all"
+    captures.write.parquet(path)
+    runs = spark.read.parquet(path)
+    ranges = max(1, -(-runs.count() // range_rows))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries = pa.Table.from_batches(batches, schema=_SCHEMA)
+        keys = zip(*(entries[name].to_pylist() for name in _NAMES[:3]))
+        stretches = ascending_runs((*_place(key), at) for at, key in enumerate(keys))
+        order = pa.array([item[-1] for item in merge_runs(stretches)], pa.int64())
+        yield from entries.take(order).to_batches(max_chunksize=20_000)
+
+    return (runs.repartitionByRange(ranges, "url_key", "captured_at", "page_id", "archive", "offset")
+            .mapInArrow(merge, CAPTURES))
