@@ -3,8 +3,9 @@
 A tree is a sorted array of long hash strings, one per vector; each bit says on
 which side of a random plane the vector lies. A query descends to its longest
 matching prefix in every tree, then ascends in all trees together, one bit at a
-time, until enough vectors share its prefix somewhere. Those are compared
-exactly.
+time, until the trees bring up enough vectors. Each vector counts the bits it
+shares with the query over all trees, and the small share of vectors with the
+highest counts is compared exactly.
 
 The table is cut into blocks, each with a forest of its own, and the stated
 queries into blocks as well. Every pair of blocks is one task of bounded size.
@@ -12,13 +13,19 @@ queries into blocks as well. Every pair of blocks is one task of bounded size.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TREES = 32
+TREES = 96
 BITS = 32
+#: Part of a block that a tree brings up on average before the ascent ends.
+REACH = 0.1
+#: Prefixes longer than the common one by more bits than this count no further.
+DEPTHS = 4
 FOUND = "query_id long, vec_id long, score double"
 
 
@@ -42,46 +49,54 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray,
     """
     lift = np.sqrt(np.maximum(longest ** 2 - (vectors ** 2).sum(axis=1), 0))
     lifted = np.column_stack([vectors, lift])
-    flat = np.column_stack([queries, np.zeros(len(queries))])
-    trees, orders, low, high = planes(lifted.shape[1]), [], [], []
-    lengths = np.arange(BITS + 1, dtype=np.uint64)
-    rest = (np.uint64(1) << (np.uint64(BITS) - lengths)) - np.uint64(1)
-    for tree in trees:
-        strings = _strings(lifted, tree)
-        order = np.argsort(strings, kind="stable")
-        asked = _strings(flat, tree)[:, None]
-        orders.append(order)
-        low.append(np.searchsorted(strings[order], asked & ~rest))
-        high.append(np.searchsorted(strings[order], asked | rest, "right"))
-    low, high = np.array(low), np.array(high)          # tree, query, prefix length
-    enough = max(4 * k, int(share * len(ids)) * len(trees) // 8)
-    depth = ((high - low).sum(axis=0) >= enough)[:, ::-1].argmax(axis=1)
-    depth = np.where((high - low)[:, :, 0].sum(axis=0) >= enough, BITS - depth, 0)
+    forest = planes(lifted.shape[1])
+    hashed = [_strings(lifted, tree) for tree in forest]
+    orders = [np.argsort(strings, kind="stable") for strings in hashed]
+    arrays = [strings[order] for strings, order in zip(hashed, orders)]
     out = []
-    for q, query in enumerate(queries):
-        near = np.zeros(len(ids), bool)
-        for t, order in enumerate(orders):
-            near[order[low[t, q, depth[q]]:high[t, q, depth[q]]]] = True
-        # Trees that agree bring up the same vectors: ascend until enough different ones are there.
-        while depth[q] and np.count_nonzero(near & (ids != query_ids[q])) < k:
-            depth[q] -= 1
-            for t, order in enumerate(orders):
-                near[order[low[t, q, depth[q]]:high[t, q, depth[q]]]] = True
-        near &= ids != query_ids[q]
-        at = np.flatnonzero(near)
-        rough = vectors[at] @ query
-        if len(at) > k:
-            least = np.partition(rough, len(at) - k)[len(at) - k]
-            at = at[rough >= least - 1e-9 * (1 + abs(least))]
-        # Summed row by row alike, so that equal vectors get equal scores.
-        score = (vectors[at] * query).sum(axis=1)
-        best = np.lexsort((ids[at], -score))[:k]
-        out.append(pd.DataFrame({"query_id": query_ids[q], "vec_id": ids[at][best],
-                                 "score": score[best]}))
+    least = max(25 * k, int(share * len(ids)))
+    for start in range(0, len(queries), 256):
+        some = candidates(orders, arrays, forest, queries[start:start + 256], least)
+        for q, near in enumerate(some, start):
+            query = queries[q]
+            at = near[ids[near] != query_ids[q]]
+            rough = vectors[at] @ query
+            if len(at) > k:
+                last = np.partition(rough, len(at) - k)[len(at) - k]
+                at = at[rough >= last - 1e-9 * (1 + abs(last))]
+            # Summed row by row alike, so that equal vectors get equal scores.
+            score = (vectors[at] * query).sum(axis=1)
+            best = np.lexsort((ids[at], -score))[:k]
+            out.append(pd.DataFrame({"query_id": query_ids[q], "vec_id": ids[at][best],
+                                     "score": score[best]}))
     return pd.concat(out)
 
 
-def nearest(table: DataFrame, is_query: str, k: int = 20, share: float = 0.35,
+def candidates(orders: list[np.ndarray], arrays: list[np.ndarray], forest: np.ndarray,
+               queries: np.ndarray, least: int) -> Iterator[np.ndarray]:
+    """For each query, the ``least`` or more places whose strings share most bits with its own.
+
+    ``arrays`` holds every tree's sorted strings, ``orders`` the place of each.
+    Vectors that tie with the last candidate are candidates too.
+    """
+    n = len(orders[0])
+    flat = np.column_stack([queries, np.zeros(len(queries))])
+    rest = (np.uint64(1) << (np.uint64(BITS) - np.arange(BITS + 1, dtype=np.uint64))) - np.uint64(1)
+    asked = [_strings(flat, tree)[:, None] for tree in forest]
+    low = np.array([np.searchsorted(a, s & ~rest) for a, s in zip(arrays, asked)])
+    high = np.array([np.searchsorted(a, s | rest, "right") for a, s in zip(arrays, asked)])
+    reached = (high - low).sum(axis=0) >= REACH * n * len(orders)      # query, prefix length
+    for q, top in enumerate(BITS - reached[:, ::-1].argmax(axis=1)):
+        if n <= least:
+            yield np.arange(n)
+            continue
+        found = [order[low[t, q, length]:high[t, q, length]] for t, order in enumerate(orders)
+                 for length in range(top, min(top + DEPTHS, BITS + 1))]
+        shared = np.bincount(np.concatenate(found), minlength=n)
+        yield np.flatnonzero(shared >= np.partition(shared, n - least)[n - least])
+
+
+def nearest(table: DataFrame, is_query: str, k: int = 20, share: float = 0.2,
             block: int = 16_384) -> DataFrame:
     """The ``k`` vectors with the largest inner product for each query row.
 
@@ -90,8 +105,9 @@ def nearest(table: DataFrame, is_query: str, k: int = 20, share: float = 0.35,
     (query_id, rank, vec_id, score), ties going to the smaller ``vec_id``; a
     query gets fewer than ``k`` rows only if there are fewer vectors. Vectors that
     are null, all zero, hold a null or non-finite component, or differ in length
-    from the longest ones take no part. ``share`` steers how much of a block its
-    forest brings up: more finds more of the true neighbours.
+    from the longest ones take no part. ``share`` is the part of each block that is
+    compared exactly, at least ``25 * k`` vectors: more finds more of the true
+    neighbours.
     """
     spark = table.sparkSession
     sound = table.select(F.col("vec_id").cast("long").alias("vec_id"),
