@@ -75,6 +75,33 @@ def capped(candidate_rows: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
     return top_k(candidate_rows, riskiest_first(), cap, CANDIDATE_COLUMNS)
 
 
+class Backlog:
+    """Candidates ranked once, riskiest first, and read a slice of ranks at a time.
+
+    The rows are stored in order, each with its partition and place in it as one
+    number. Only the partitions' row counts reach the driver; they turn a slice
+    of ranks into ranges of that number, which prune the files' row groups.
+    """
+
+    def __init__(self, candidate_rows: DataFrame, path: str):
+        (candidate_rows.select(*CANDIDATE_COLUMNS).orderBy(*riskiest_first())
+         .withColumn("place", F.monotonically_increasing_id()).write.parquet(path))
+        self.rows = candidate_rows.sparkSession.read.parquet(path)
+        parts = self.rows.groupBy(F.shiftright("place", 33).alias("part")).agg(
+            F.min("place").alias("first"), F.count("*").alias("n"))
+        self.parts = [(r["first"], r["n"]) for r in parts.orderBy("part").collect()]
+
+    def slice(self, start: int, stop: int) -> DataFrame:
+        """Candidates ``start`` up to but not including ``stop``, counted from 0."""
+        within, before = F.lit(False), 0
+        for first, n in self.parts:
+            low, high = max(start - before, 0), min(stop - before, n)
+            if low < high:
+                within = within | F.col("place").between(first + low, first + high - 1)
+            before += n
+        return self.rows.where(within).drop("place")
+
+
 def score_text(score: str | Column) -> Column:
     """A score with exactly two decimals, rounded half up ('0.75', '1.00')."""
     c = F.col(score) if isinstance(score, str) else score

@@ -11,7 +11,6 @@ from churnwatch.operators import outreach
 from churnwatch.operators.reports import PREDICTION_COLUMNS
 from churnwatch.plans.common import predictions_of, tables
 from churnwatch.session import workspace
-from churnwatch.sources.snapshots import SnapshotStore
 from churnwatch.sources.store import InterventionStore
 
 
@@ -61,36 +60,31 @@ def run_retention(spark: SparkSession, predictions: DataFrame, store: Interventi
     written is not part of the log. The model is called for at most ``cap``
     prompts. ``cause`` names the event that asked for the run, if any.
     """
-    as_of = as_timestamp(as_of)
     if store.completed(run_id):
         return store.run_rows(run_id).limit(0), 0
     chosen = outreach.capped(outreach.candidates(predictions, store.read(), as_of), cap)
+    appended = _contact(chosen, store, as_of, run_id, model, sender, cause)
+    return store.run_rows(run_id), appended
+
+
+def _contact(chosen: DataFrame, store: InterventionStore, as_of, run_id: int,
+             model: outreach.TextModel | None, sender: str = outreach.DEFAULT_SENDER,
+             cause: str | None = None) -> int:
+    """Draft and log messages to the chosen candidates; returns how many were logged."""
+    as_of = as_timestamp(as_of)
     drafted = outreach.complete(outreach.with_prompt(chosen, sender), "prompt", model)
     rows = drafted.filter(F.col("error").isNull()).select(
         outreach.intervention_id("customer_id", run_id).alias("intervention_id"),
         "customer_id", "churn_score",
         F.col("completion").alias("generated_email"),
         ts_literal(as_of).alias("created_at"))
-    appended = store.append_run(rows, run_id, as_of, cause)
-    return store.run_rows(run_id), appended
-
-
-def _stored_predictions(spark: SparkSession, root: str, as_of, folder: str) -> DataFrame:
-    """Predictions computed once and published, so repeated runs read files."""
-    snaps = SnapshotStore(spark, f"{folder}/snapshots")
-    snaps.publish({"predictions": predictions_of(tables(spark, root), as_of)}, as_of,
-                  snapshot_id=1)
-    return snaps.read("predictions", 1)
+    return store.append_run(rows, run_id, as_of, cause)
 
 
 def retention_run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, run_id: int = 1,
                   cap: int = outreach.DEFAULT_CAP,
                   model: outreach.TextModel | None = None) -> DataFrame:
-    """One run against a new intervention log seeded with the stored one.
-
-    A single run reads the predictions once, so they stay a lazy plan; the
-    drain, which reads them once per run, stores them first.
-    """
+    """One run against a new intervention log seeded with the stored one."""
     t = tables(spark, root)
     folder = workspace(spark, "retention-run")
     store = InterventionStore(spark, f"{folder}/interventions", base=t.interventions)
@@ -107,17 +101,26 @@ def drain(spark: SparkSession, predictions: DataFrame, store: InterventionStore,
           model: outreach.TextModel | None = None, first_run: int = 1) -> list[tuple[int, int]]:
     """Run retention at one reporting time until a run contacts nobody.
 
-    A drain that was interrupted goes on behind the last completed run; the
-    result lists the runs made by this call.
+    The backlog is ranked once. Each run takes the riskiest ``cap`` candidates
+    that no run has contacted yet: the next slice of ranks, and those before it
+    whose drafts failed. A drain that was interrupted goes on behind the last
+    completed run; the result lists the runs made by this call.
     """
+    backlog = outreach.Backlog(outreach.candidates(predictions, store.read(), as_of),
+                               f"{workspace(spark, 'backlog')}/ranked")
     results = []
-    run_id = max(first_run, store.next_run())
+    run_id = since = max(first_run, store.next_run())
+    start, stop = 0, cap
     while True:
-        _, appended = run_retention(spark, predictions, store, as_of, run_id, cap, model)
+        waiting = outreach.cooldown(backlog.slice(start, stop), store.appended(since), as_of)
+        appended = _contact(outreach.capped(waiting, cap), store, as_of, run_id, model)
         results.append((run_id, appended))
         if appended == 0:
             return results
         run_id += 1
+        if appended == stop - start:
+            start, since = stop, run_id
+        stop += appended
 
 
 def retention_drain(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
@@ -127,7 +130,5 @@ def retention_drain(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     t = tables(spark, root)
     folder = workspace(spark, "retention-drain")
     store = InterventionStore(spark, f"{folder}/interventions", base=t.interventions)
-    predictions = _stored_predictions(spark, root, as_of, folder)
-    results = drain(spark, predictions, store, as_of, cap, model)
+    results = drain(spark, predictions_of(t, as_of), store, as_of, cap, model)
     return spark.createDataFrame(results, DRAIN_SCHEMA)
-

@@ -78,6 +78,28 @@ def checkpoint_root(spark: SparkSession) -> str:
         "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
 
 
+#: Folders handed out by ``workspace`` in this process, by application.
+_workspaces: dict[str, list[str]] = {}
+
+
 def workspace(spark: SparkSession, name: str) -> str:
     """A new, empty folder below the checkpoint root for one run of one job."""
-    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    _workspaces.setdefault(spark.sparkContext.applicationId, []).append(path)
+    return path
+
+
+def remove_workspaces(spark: SparkSession) -> int:
+    """Delete what this session's jobs stored in their workspaces; returns how many there were.
+
+    For the end of a run, once its results are written where they belong:
+    DataFrames that the jobs returned may read from these folders. Folders of
+    other sessions, and all other files below the checkpoint root, stay.
+    """
+    made = _workspaces.pop(spark.sparkContext.applicationId, [])
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    for folder in made:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        removed += path.getFileSystem(hadoop).delete(path, True)
+    return removed

@@ -90,8 +90,10 @@ class InterventionStore:
         rows = self.spark.read.schema(self.appended_schema).parquet(self.log_path)
         return rows.join(self.runs().select("run_id", "attempt"), ["run_id", "attempt"], "left_semi")
 
-    def appended(self) -> DataFrame:
-        return self._finished().select(*schemas.INTERVENTIONS.fieldNames())
+    def appended(self, since: int = 0) -> DataFrame:
+        """Rows of completed runs whose id is at least ``since``."""
+        return self._finished().filter(F.col("run_id") >= since).select(
+            *schemas.INTERVENTIONS.fieldNames())
 
     def read(self) -> DataFrame:
         """Every intervention row: the base table and all completed runs."""

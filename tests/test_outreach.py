@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from churnwatch import session
 from churnwatch.functions.text import clean_completion
 from churnwatch.operators import outreach
 from churnwatch.plans.outreach import drain, run_retention
@@ -143,3 +144,35 @@ def test_a_resumed_drain_contacts_everyone_once(spark):
     run_retention(spark, preds, store, AS_OF, run_id=1, cap=2)
     assert drain(spark, preds, store, AS_OF, cap=2) == [(2, 2), (3, 1), (4, 0)]
     assert sorted(r["customer_id"] for r in store.read().collect()) == [f"C{i}" for i in range(5)]
+
+
+def test_backlog_slices_follow_the_ranking(spark):
+    rows = [(f"C{i:03d}", f"N{i}", "Student", None, (i * 7 % 11) / 20 + 0.4, "HIGH") for i in range(90)]
+    chosen = outreach.candidates(predictions(spark, rows), frame(spark, "agent_intervention_log", []), AS_OF)
+    backlog = outreach.Backlog(chosen.repartition(5), f"{workspace(spark, 'test-backlog')}/ranked")
+    ranked = [r[0] for r in sorted(rows, key=lambda r: (-r[4], r[0]))]
+    for start, stop in ((0, 7), (7, 40), (38, 90), (85, 200), (90, 95), (5, 5)):
+        assert sorted(r["customer_id"] for r in backlog.slice(start, stop).collect()) == sorted(ranked[start:stop])
+
+
+def test_a_drain_tries_failed_drafts_again_in_the_next_run(spark):
+    """The made-up model refuses the riskiest customer at first, and another one always."""
+    preds = predictions(spark, [(f"C{i}", f"N{i}", "Student", f"c{i}@x", 0.9 - i / 100, "HIGH") for i in range(7)])
+    store = InterventionStore(spark, workspace(spark, "test-failed"), base=frame(spark, "agent_intervention_log", []))
+
+    def moody(prompts):
+        few = len(prompts) < 3 or not any("N3" in p for p in prompts)
+        return [ValueError("made-up failure") if "N1," in p or ("N0," in p and few) else "Hi" for p in prompts]
+
+    assert drain(spark, preds, store, AS_OF, cap=3, model=moody) == [(1, 1), (2, 2), (3, 2), (4, 1), (5, 0)]
+    assert sorted(r["customer_id"] for r in store.read().collect()) == ["C0", "C2", "C3", "C4", "C5", "C6"]
+
+
+def test_only_own_workspaces_are_removed(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(session, "_workspaces", {})
+    monkeypatch.setattr(session, "checkpoint_root", lambda _: f"file://{tmp_path}")
+    spark.range(3).write.parquet(f"file://{tmp_path}/kept")
+    spark.range(3).write.parquet(f"{workspace(spark, 'used')}/rows")
+    workspace(spark, "unused")
+    assert session.remove_workspaces(spark) == 1 and session.remove_workspaces(spark) == 0
+    assert [p.name for p in tmp_path.iterdir()] == ["kept"]
