@@ -14,7 +14,6 @@ import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,5 +86,8 @@ def predict_lapses(inputs: DataFrame, learn_at: dt.datetime, predict_at: dt.date
     vectors = VectorAssembler(inputCols=MODEL_INPUTS, outputCol="features")
     model = LogisticRegression(labelCol="label", regParam=1e-4, maxIter=50).fit(
         vectors.transform(learned.withColumn("label", F.col("lapsed").cast("double"))))
-    return model.transform(vectors.transform(asked)).select(
-        "customer_id", "lapsed", vector_to_array("probability")[1].alias("lapse_probability"))
+    # The fitted model holds on to the session, which tasks cannot always take along. Its weights suffice.
+    margin = F.lit(float(model.intercept))
+    for column, weight in zip(MODEL_INPUTS, model.coefficients.toArray()):
+        margin += F.col(column) * F.lit(float(weight))
+    return asked.select("customer_id", "lapsed", (1 / (1 + F.exp(-margin))).alias("lapse_probability"))

@@ -6,8 +6,10 @@ import datetime as dt
 
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
-from churnwatch.operators.lapse import activity_outcomes, model_inputs, predict_lapses
+from churnwatch.operators.lapse import MODEL_INPUTS, activity_outcomes, model_inputs, predict_lapses
 from churnwatch.plans.cycle import lapse_model
 from churnwatch.sources.tables import Tables
 from conftest import data_dir
@@ -67,6 +69,20 @@ def test_later_rows_change_no_prediction(spark):
     assert probabilities([]) == pytest.approx(probabilities(later), abs=1e-9)
 
 
+def test_predicts_in_a_session_that_observed_a_query(spark):
+    """An observed query leaves state in the session that cannot be sent to tasks."""
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    inputs = spark.createDataFrame(
+        [(time, f"C{n}", n % 3 == 0, *[float((n * k) % 7) for k in range(1, 7)])
+         for time in (LEARN, PREDICT) for n in range(30)],
+        "snapshot timestamp_ntz, customer_id string, lapsed boolean, "
+        + ", ".join(f"{column} double" for column in MODEL_INPUTS))
+    rows = predict_lapses(inputs, LEARN, PREDICT).toPandas()
+    assert len(rows) == 30 and abs(rows["lapse_probability"].mean() - 1 / 3) < 0.01
+
+
 def test_nobody_to_learn_from(spark):
     tables = [frame(spark, "dim_customers", [customer("C1")]), frame(spark, "dim_accounts", []),
               frame(spark, "fact_transaction_ledger", []),
