@@ -112,8 +112,11 @@ def drain(spark: SparkSession, predictions: DataFrame, store: InterventionStore,
     run_id = since = max(first_run, store.next_run())
     start, stop = 0, cap
     while True:
-        waiting = outreach.cooldown(backlog.slice(start, stop), store.appended(since), as_of)
-        appended = _contact(outreach.capped(waiting, cap), store, as_of, run_id, model)
+        chosen = backlog.slice(start, stop)
+        if since < run_id:
+            # Some drafts failed: earlier runs have contacted only a part of this slice.
+            chosen = outreach.capped(outreach.cooldown(chosen, store.appended(since), as_of), cap)
+        appended = _contact(chosen, store, as_of, run_id, model)
         results.append((run_id, appended))
         if appended == 0:
             return results

@@ -14,10 +14,11 @@ import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from churnwatch.functions.timewin import ts_literal
 from churnwatch.sources import schemas
 
 RUNS_SCHEMA = T.StructType([
@@ -121,13 +122,19 @@ class InterventionStore:
 
     def append_run(self, rows: DataFrame, run_id: int, as_of: dt.datetime,
                    cause: str | None = None) -> int:
-        """Write one run's rows, then record the run as complete; returns the row count."""
+        """Write one run's rows, then record the run as complete; returns the row count.
+
+        Only the run's own folder is touched, so a run costs the same however
+        many the log holds.
+        """
         attempt = uuid.uuid4().hex
-        (rows.select(*schemas.INTERVENTIONS.fieldNames(), F.lit(attempt).alias("attempt"),
-                     F.lit(run_id).cast("long").alias("run_id"))
-             .write.mode("append").partitionBy("run_id").parquet(self.log_path))
-        written = self.spark.read.schema(self.appended_schema).parquet(self.log_path)
-        appended = written.filter((F.col("run_id") == run_id) & (F.col("attempt") == attempt)).count()
-        record = self.spark.createDataFrame([(run_id, appended, as_of, attempt, cause)], RUNS_SCHEMA)
-        record.write.mode("append").parquet(self.runs_path)
+        counter = Observation(f"run_{run_id}_{attempt}")
+        (rows.select(*schemas.INTERVENTIONS.fieldNames(), F.lit(attempt).alias("attempt"))
+             .observe(counter, F.count(F.lit(1)).alias("n"))
+             .write.mode("append").parquet(f"{self.log_path}/run_id={run_id}"))
+        appended = counter.get["n"]
+        record = [run_id, appended, ts_literal(as_of), attempt, cause]
+        self.spark.range(1, numPartitions=1).select(*[
+            F.lit(value).cast(f.dataType).alias(f.name) for value, f in zip(record, RUNS_SCHEMA.fields)
+        ]).write.mode("append").parquet(self.runs_path)
         return appended

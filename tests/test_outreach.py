@@ -168,6 +168,18 @@ def test_a_drain_tries_failed_drafts_again_in_the_next_run(spark):
     assert sorted(r["customer_id"] for r in store.read().collect()) == ["C0", "C2", "C3", "C4", "C5", "C6"]
 
 
+def test_runs_of_a_drain_do_not_read_the_log_again(spark, monkeypatch):
+    """Each run costs the same, however many came before it."""
+    preds = predictions(spark, [(f"C{i}", f"N{i}", "Student", f"c{i}@x", 0.8, "HIGH") for i in range(5)])
+    store = InterventionStore(spark, workspace(spark, "test-cost"), base=frame(spark, "agent_intervention_log", []))
+    reads, finished = [], store._finished
+    monkeypatch.setattr(store, "_finished", lambda: reads.append(1) or finished())
+    assert drain(spark, preds, store, AS_OF, cap=1) == [(n, 1) for n in range(1, 6)] + [(6, 0)]
+    assert len(reads) == 1
+    assert [(r["run_id"], r["appended"], r["as_of"]) for r in store.runs().orderBy("run_id").collect()] == [
+        (n, int(n < 6), AS_OF) for n in range(1, 7)]
+
+
 def test_only_own_workspaces_are_removed(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(session, "_workspaces", {})
     monkeypatch.setattr(session, "checkpoint_root", lambda _: f"file://{tmp_path}")
