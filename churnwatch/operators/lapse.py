@@ -90,4 +90,4 @@ def predict_lapses(inputs: DataFrame, learn_at: dt.datetime, predict_at: dt.date
     margin = F.lit(float(model.intercept))
     for column, weight in zip(MODEL_INPUTS, model.coefficients.toArray()):
         margin += F.col(column) * F.lit(float(weight))
-    return asked.select("customer_id", "lapsed", (1 / (1 + F.exp(-margin))).alias("lapse_probability"))
+    return asked.select("customer_id", "lapsed", (1 - 1 / (1 + F.exp(margin))).alias("lapse_probability"))
