@@ -120,32 +120,49 @@ def _numbered_in_time(rows: DataFrame, keys: list[str], order: list[Column], cou
         .withColumn("place", F.col("place") + F.col("held_before")).drop("hour", "held_before")
 
 
-def match_own_errors(index: DataFrame, docs: DataFrame, questions: DataFrame, k: int = 5) -> DataFrame:
-    """For every question, the ``k`` best of the same customer's documents up to its time.
+def term_frequencies(index: DataFrame) -> DataFrame:
+    """How many documents hold each term: term, df."""
+    return index.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+
+
+def score_own_texts(frequencies: DataFrame, docs: DataFrame, questions: DataFrame) -> DataFrame:
+    """For every question, the score of each text that the same customer's documents have.
 
     ``questions`` has ``question`` (its id), ``customer_id``, ``asked_at`` and
-    ``text``. All questions are answered in one pass over the stored index. A
-    question's score depends only on a document's text, and a customer's error
-    logs share few texts. So each text is scored once per question, and only
-    its ``k`` latest documents can be among the best: they are found by their
-    place in time, not by pairing a question with every earlier log. Returns
-    ``question``, ``rank``, the corpus columns and ``score``.
+    ``text``. A question's score depends only on a document's text, and a
+    customer's error logs share few texts, so each text is scored once per
+    question. Transcripts are long and most of their words occur in no document:
+    those are dropped first. Give ``frequencies`` (see ``term_frequencies``) as a
+    stored table; its size then tells Spark that this needs no shuffle of all words.
+    Returns ``question``, ``customer_id``, ``error_code``, ``asked_at`` and ``score``.
     """
     n_docs, avgdl = collection_stats(docs)
-    freq = index.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     own = ["customer_id", "error_code"]
-    dated = docs.withColumn("time", F.to_timestamp_ntz("event_timestamp")).filter(
-        F.col("time").isNotNull() & F.col("customer_id").isNotNull() & (F.col("doc_len") > 0))
-    texts = dated.select(*own, "doc_len").distinct().withColumn("term", F.explode(tokens("error_code"))) \
+    texts = docs.filter("customer_id IS NOT NULL AND doc_len > 0").select(*own, "doc_len").distinct() \
+        .withColumn("term", F.explode(tokens("error_code"))) \
         .groupBy(*own, "doc_len", "term").agg(F.count(F.lit(1)).alias("tf"))
     asked = questions.select("question", "customer_id", "asked_at",
                              F.explode(F.array_distinct(tokens("text"))).alias("term"))
-    scored = asked.join(texts, ["customer_id", "term"]).join(freq, "term").groupBy(
+    return asked.join(frequencies, "term").join(texts, ["customer_id", "term"]).groupBy(
         "question", *own, "asked_at").agg(F.sum(_inverse_frequency(n_docs) * _weight(avgdl)).alias("score"))
 
+
+def match_own_errors(docs: DataFrame, scored: DataFrame, k: int = 5) -> DataFrame:
+    """For every question, the ``k`` best of the same customer's documents up to its time.
+
+    ``scored`` is what ``score_own_texts`` gave; it is read twice, so store it
+    first. Only the ``k`` latest documents of a text can be among the best: they
+    are found by their place in time, not by pairing a question with every
+    earlier log. Returns ``question``, ``rank``, the corpus columns and ``score``.
+    """
+    own = ["customer_id", "error_code"]
+    dated = docs.withColumn("time", F.to_timestamp_ntz("event_timestamp")).filter(
+        F.col("time").isNotNull() & F.col("customer_id").isNotNull() & (F.col("doc_len") > 0))
+
     # Documents in the order of their answers, last first, and behind them those who ask.
     doc = dated.select(*own, "time", F.lit(1).alias("is_doc"), "log_id", F.struct(*CORPUS_COLUMNS).alias("doc"),
-                       F.lit(None).cast("string").alias("question"), F.lit(None).cast("double").alias("score"))
+                       F.lit(None).cast(scored.schema["question"].dataType).alias("question"),
+                       F.lit(None).cast("double").alias("score"))
     ask = scored.select(*own, F.col("asked_at").alias("time"), F.lit(0).alias("is_doc"),
                         F.lit(None).cast("string").alias("log_id"),
                         F.lit(None).cast(doc.schema["doc"].dataType).alias("doc"), "question", "score")

@@ -59,16 +59,19 @@ def case_error_match(spark: SparkSession, root: str, k: int = 5,
     """Per support case, the customer's own earlier error logs that best match its transcript."""
     store = index or build_index(spark, root, workspace(spark, "log-index"), version=1)
     version = store.latest_id()
+    docs, folder = store.read("documents", version), workspace(spark, "case-scores")
     case = ["case_id", "customer_id", "open_timestamp", "transcript_text"]
     cases = tables(spark, root).cases.select(*case).filter(F.col("transcript_text").isNotNull()).distinct()
-    asked = cases.withColumn("question", F.sha2(F.to_json(F.struct(*case)), 256))
-    hits = search.match_own_errors(
-        store.read("postings", version), store.read("documents", version),
-        asked.select("question", "customer_id", F.col("open_timestamp").alias("asked_at"),
-                     F.col("transcript_text").alias("text")), k)
-    return asked.select("question", "case_id", "open_timestamp").join(hits, "question").select(
-        "case_id", "customer_id", "open_timestamp", "rank", "log_id", "event_timestamp", "error_code",
-        "score")
+    # The id says which case it was, so the answers need not be joined to the cases again.
+    question = F.struct("case_id", "open_timestamp", F.unhex(F.sha2(F.to_json(F.struct(*case)), 256)).alias("content"))
+    search.term_frequencies(store.read("postings", version)).write.parquet(f"{folder}/terms")
+    search.score_own_texts(
+        spark.read.parquet(f"{folder}/terms"), docs,
+        cases.select(question.alias("question"), "customer_id", F.col("open_timestamp").alias("asked_at"),
+                     F.col("transcript_text").alias("text"))).write.parquet(f"{folder}/scored")
+    return search.match_own_errors(docs, spark.read.parquet(f"{folder}/scored"), k).select(
+        "question.case_id", "customer_id", "question.open_timestamp", "rank", "log_id", "event_timestamp",
+        "error_code", "score")
 
 
 EXAMPLE_SQL = """

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import json
+import re
 
 import pytest
 from pyspark.errors import ParseException
 from pyspark.sql import functions as F
 
 from churnwatch.operators import adhoc, events, quality
+from churnwatch.operators import search as error_search
 from churnwatch.plans import events as event_jobs
 from churnwatch.plans import loading, search, streams
 from churnwatch.session import workspace
 from churnwatch.sources import schemas
 from churnwatch.sources.tables import read_event_messages, read_table
+from tables import AS_OF, frame, log
 
 
 def brute_first_failure(table: str, row: dict) -> str | None:
@@ -133,3 +136,18 @@ def test_questions_share_a_stored_index(spark, mid_root):
         # There are no logs at this root, so only the index can answer.
         shared = search.log_search(spark, "no-such-root", query, index=index).collect()
         assert shared == search.log_search(spark, mid_root, query).collect()
+
+
+def test_words_no_error_log_holds_are_dropped_before_a_shuffle(spark):
+    docs = error_search.documents(frame(spark, "app_activity_logs", [
+        log("L1", "C1", error="ERR_TIMEOUT"), log("L2", "C1", error="ERR_503"), log("L3", "C2", error="ERR_TIMEOUT")]))
+    path = workspace(spark, "test-terms")
+    error_search.term_frequencies(error_search.postings(docs)).write.parquet(path)
+    talk = " ".join(f"word{n}" for n in range(500))    # made up for this test
+    asked = spark.createDataFrame([("short", "C1", AS_OF, "a timeout"), ("long", "C1", AS_OF, f"{talk} Timeout {talk}")],
+                                  "question string, customer_id string, asked_at timestamp_ntz, text string")
+    scored = error_search.score_own_texts(spark.read.parquet(path), docs, asked)
+    rows = {r["question"]: (r["error_code"], r["score"]) for r in scored.collect()}
+    assert rows["long"] == rows["short"] and rows["long"][0] == "ERR_TIMEOUT" and scored.count() == 2
+    plan = scored._jdf.queryExecution().sparkPlan().toString()
+    assert re.search(r"BroadcastHashJoin \[term#\d+\], \[term#\d+\]", plan)
