@@ -27,8 +27,12 @@ def cents_sql(amount: str) -> str:
     beyond 10^26 either way, infinities included, counts as 10^26.
     """
     limited = f"least(greatest({amount}, -1e26D), 1e26D)"
-    return (f"CASE WHEN {amount} IS NOT NULL"
-            f" THEN CAST(ROUND({limited} * 100) AS DECIMAL(29,0)) END")
+    # Whole numbers round an everyday amount much faster than decimals do, to the same cent.
+    cents = f"abs({amount} * 100)"
+    near = (f"(floor({cents}) + CASE WHEN {cents} - floor({cents}) >= 0.5D THEN 1L ELSE 0L END)"
+            f" * CASE WHEN {amount} < 0 THEN -1L ELSE 1L END")
+    return (f"CASE WHEN abs({amount}) < 1e12D THEN CAST({near} AS DECIMAL(29,0))"
+            f" WHEN {amount} IS NOT NULL THEN CAST(ROUND({limited} * 100) AS DECIMAL(29,0)) END")
 
 
 def to_cents(col: str) -> Column:

@@ -97,18 +97,19 @@ def _ledger_parts(accounts: DataFrame, ledger: DataFrame, as_of, days: int,
     return _part(per_ref, "'ref'", "transaction_ref", cents="cents", wire="wire")
 
 
-def _log_parts(logs: DataFrame, as_of, days: int) -> DataFrame:
-    """One row per (customer, error log id), (customer, day), plus a row count.
+def _log_parts(logs: DataFrame, as_of, days: int, count_rows: bool = True) -> DataFrame:
+    """One row per (customer, error log id), (customer, day), plus a row count if asked for.
 
-    A single scan feeds all three: each log row is exploded into its three
+    A single scan feeds all of them: each log row is exploded into its
     keys and the grouped count collapses repeats map-side.
     """
     recent = logs.filter(_window_sql("event_timestamp", as_of, days)) \
                  .filter("customer_id IS NOT NULL")
-    keyed = recent.selectExpr("customer_id", """explode(array(
-        named_struct('kind', 'err', 'value', CASE WHEN error_code IS NOT NULL THEN log_id END),
-        named_struct('kind', 'day', 'value', CAST(to_date(event_timestamp) AS STRING)),
-        named_struct('kind', 'logrows', 'value', CAST(NULL AS STRING)))) AS k""")
+    keys = ["CASE WHEN error_code IS NOT NULL THEN named_struct('kind', 'err', 'value', log_id) END",
+            "named_struct('kind', 'day', 'value', CAST(to_date(event_timestamp) AS STRING))"]
+    if count_rows:
+        keys.append("named_struct('kind', 'logrows', 'value', CAST(NULL AS STRING))")
+    keyed = recent.selectExpr("customer_id", f"explode(array_compact(array({', '.join(keys)}))) AS k")
     grouped = keyed.groupBy("customer_id", "k.kind", "k.value").agg(F.expr("count(1) AS n"))
     return _part(grouped, "kind", "value", n="n")
 
@@ -164,7 +165,8 @@ def feature_aggregates(customers: DataFrame, accounts: DataFrame | None = None,
                        ledger: DataFrame | None = None, logs: DataFrame | None = None,
                        cases: DataFrame | None = None, as_of=DEFAULT_AS_OF, days: int = 30,
                        join_fanout: bool = False,
-                       rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+                       rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+                       count_log_rows: bool = True) -> DataFrame:
     """Raw per-customer aggregates for every distinct customer id.
 
     Each given source contributes rows at its distinct-value level (customer
@@ -183,7 +185,7 @@ def feature_aggregates(customers: DataFrame, accounts: DataFrame | None = None,
         if join_fanout:
             parts.append(_fanout_parts(accounts, ledger, as_of, days))
     if logs is not None:
-        parts.append(_log_parts(logs, as_of, days))
+        parts.append(_log_parts(logs, as_of, days, count_log_rows))
     if cases is not None:
         parts.append(_case_parts(cases, as_of, days))
     rows = reduce(DataFrame.union, parts)
@@ -221,7 +223,7 @@ def customer_features(customers: DataFrame, accounts: DataFrame, ledger: DataFra
                       rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """One row per distinct customer id with the seven features and ``computed_at``."""
     agg = feature_aggregates(customers, accounts, ledger, logs, cases, as_of, days,
-                             join_fanout, rows_per_task)
+                             join_fanout, rows_per_task, count_log_rows=join_fanout)
     if join_fanout:
         # Three of the four factors grow with the data: their product outgrows 64 bits, and
         # with absurd amounts 38 digits, where only a double can hold it.

@@ -12,6 +12,7 @@ import itertools
 import pytest
 from pyspark.sql import functions as F
 
+from churnwatch.functions.exact import cents_sql
 from churnwatch.operators.features import customer_features
 from churnwatch.operators.measures import INTERVENTION_DIMENSIONS
 from churnwatch.operators.scoring import DEFAULT_RULES, predict, score
@@ -162,3 +163,23 @@ def test_every_intervention_dimension_can_be_grouped_by(spark, small_root):
     grouped = reports.intervention_measures(spark, small_root, by=tuple(INTERVENTION_DIMENSIONS))
     assert grouped.agg(F.sum("emails")).first()[0] == reports.join_interventions_to_customers(
         spark, small_root).count()
+
+
+def test_amounts_round_to_the_same_cent_as_decimals(spark):
+    amounts = [0.0, -0.0, 0.004999999999999999, 0.005, -0.005, 1.005, 2.675, -2.675, 0.285, 1.115, 8.345, 1234.565,
+               -99999.995, 999999999999.99, 1e12, -1e12, 1e30, float("inf"), float("nan"), None]
+    rows = spark.createDataFrame([(a,) for a in amounts + [n / 1000 for n in range(-3000, 3000)]], "amount double")
+    by_decimal = ("CASE WHEN amount IS NOT NULL THEN CAST(ROUND(least(greatest(amount, -1e26D), 1e26D) * 100)"
+                  " AS DECIMAL(29,0)) END")
+    assert rows.filter(f"NOT (({cents_sql('amount')}) <=> ({by_decimal}))").isEmpty()
+
+
+def test_features_do_not_group_log_rows_that_only_the_fan_out_needs(spark):
+    tables = [frame(spark, "dim_customers", [customer("C1")]), frame(spark, "dim_accounts", [account("A1", "C1")]),
+              frame(spark, "fact_transaction_ledger", [txn("T1", "A1", 1.0)]),
+              frame(spark, "app_activity_logs", [log("L1", "C1", error="ERR_500"), log("L2", "C1")]),
+              frame(spark, "support_cases", [case("K1", "C1", 0.5)])]
+    plain, fanned = (customer_features(*tables, as_of=AS_OF, join_fanout=fan) for fan in (False, True))
+    plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in (plain, fanned)]
+    assert ["logrows" in plan for plan in plans] == [False, True]
+    assert (plain.first()["total_spend_30d"], fanned.first()["total_spend_30d"]) == (1.0, 2.0)
