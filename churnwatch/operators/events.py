@@ -81,8 +81,9 @@ def envelope_parts(v: Column) -> tuple[Column, Column, Column, Column]:
     event_type = F.when(_field(v, "event_type").isNull(), F.lit("TXN")).otherwise(
         as_sent(F.try_variant_get(v, "$.event_type", "string")))
     payload_v = F.coalesce(_field(v, "payload"), v)
-    payload_text = F.when(~F.is_variant_null(payload_v), as_sent(F.to_json(payload_v)))
-    payload_is_object = F.coalesce(payload_text.startswith("{"), F.lit(False))
+    json = F.to_json(payload_v)
+    payload_text = F.when(~F.is_variant_null(payload_v), as_sent(json))
+    payload_is_object = F.coalesce(json.startswith("{"), F.lit(False))
     reason = (F.when(~ok, F.lit("bad_json"))
                .when(~F.coalesce(event_type.isin(*ROUTES), F.lit(False)), F.lit("unknown_type"))
                .when(~payload_is_object, F.lit("bad_payload")))

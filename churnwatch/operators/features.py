@@ -82,6 +82,8 @@ def _window_sql(col: str, as_of, days: int) -> str:
 
 # Sums over any number of rows stay within 38 digits: an amount beyond 10^26 counts as 10^26.
 _CENTS = cents_sql("amount")
+_WIRE_CENTS = f"CASE WHEN transaction_code = '{WIRE_CODE}' THEN {_CENTS} ELSE 0 END"
+_UNITS = f"CAST(ROUND(sentiment_score * {SENTIMENT_UNIT}) AS BIGINT)"
 
 
 def _ledger_parts(accounts: DataFrame, ledger: DataFrame, as_of, days: int,
@@ -89,7 +91,7 @@ def _ledger_parts(accounts: DataFrame, ledger: DataFrame, as_of, days: int,
     """One row per (customer, transaction ref) with its exact cent sums."""
     recent = ledger.filter(_window_sql("posting_date", as_of, days)).selectExpr(
         "account_id", "transaction_ref", f"{_CENTS} AS cents",
-        f"CASE WHEN transaction_code = '{WIRE_CODE}' THEN {_CENTS} ELSE 0 END AS wire_cents")
+        f"{_WIRE_CENTS} AS wire_cents")
     owned = salted_join(recent, account_owners(accounts), "account_id", "inner", rows_per_task)
     per_ref = owned.filter("customer_id IS NOT NULL").groupBy(
         "customer_id", "transaction_ref").agg(
@@ -120,7 +122,7 @@ def _case_parts(cases: DataFrame, as_of, days: int) -> DataFrame:
                   .filter("customer_id IS NOT NULL")
     per_case = recent.groupBy("customer_id", "case_id").agg(
         F.expr("count(1) AS n"),
-        F.expr(f"sum(CAST(ROUND(sentiment_score * {SENTIMENT_UNIT}) AS BIGINT)) AS units"),
+        F.expr(f"sum({_UNITS}) AS units"),
         F.expr("count(sentiment_score) AS scored"))
     return _part(per_case, "'case'", "case_id", n="n", units="units", scored="scored")
 
@@ -134,7 +136,7 @@ def _fanout_parts(accounts: DataFrame, ledger: DataFrame, as_of, days: int) -> D
     per_account = ledger.filter(_window_sql("posting_date", as_of, days)).groupBy(
         "account_id").agg(
         F.expr(f"sum({_CENTS}) AS cents"),
-        F.expr(f"sum(CASE WHEN transaction_code = '{WIRE_CODE}' THEN {_CENTS} ELSE 0 END) AS wire"))
+        F.expr(f"sum({_WIRE_CENTS}) AS wire"))
     per_row = accounts.select("account_id", "customer_id").filter(
         "customer_id IS NOT NULL").join(per_account, "account_id")
     return _part(per_row, "'fan'", cents="cents", wire="wire")
@@ -161,12 +163,71 @@ _FEATURE_AGGREGATES = [
 SOURCES = ("ledger", "logs", "cases")
 
 
+def _moves(stored: DataFrame, news: DataFrame, time: str, prev_as_of, as_of, days: int) -> DataFrame:
+    """Rows of either window; ``was`` and ``now`` are 1 where the earlier and the later one has the row."""
+    now = f"CAST({_window_sql(time, as_of, days)} AS INT) AS now"
+    return stored.filter(_window_sql(time, prev_as_of, days)).selectExpr("*", "1 AS was", now).unionByName(
+        news.filter(_window_sql(time, as_of, days)).selectExpr("*", "0 AS was", "1 AS now"))
+
+
+# A value counts once however many rows hold it, so it counts anew or no more only with its first or last row.
+_COUNTED = "max(now) - max(was)"
+
+
+def sum_changes(new_customers: DataFrame, owners: DataFrame, stored: tuple[DataFrame, DataFrame, DataFrame],
+                news: tuple[DataFrame, DataFrame, DataFrame], prev_as_of, as_of, days: int = 30) -> DataFrame:
+    """Per customer touched by rows that arrived or left the window: what to add to each of the ``SUMS``.
+
+    ``stored`` are the ledger, log and case rows that were there at
+    ``prev_as_of``, ``news`` those that arrived since, ``owners`` the
+    ``account_owners``. Rows that stay in the window are read only to see which
+    values they still hold: of the ledger, the references of arriving and leaving
+    rows alone meet the owners.
+    """
+    ledger, logs, cases = (_moves(old, new, time, prev_as_of, as_of, days) for old, new, time in zip(
+        stored, news, ("posting_date", "event_timestamp", "open_timestamp")))
+    moved = ledger.filter("was <> now").selectExpr(
+        "account_id", "transaction_ref", "was", "now", f"(now - was) * {_CENTS} AS cents",
+        f"(now - was) * {_WIRE_CENTS} AS wire")
+    # Hashes are shuffled and sorted faster than texts; a stray row that they let through changes no sum.
+    staying = ledger.filter("was = now").withColumn("ref_hash", F.xxhash64("transaction_ref")).join(
+        moved.select(F.xxhash64("transaction_ref").alias("ref_hash")).distinct(), "ref_hash", "left_semi").selectExpr(
+        "account_id", "transaction_ref", "was", "now", "0 AS cents", "0 AS wire")
+    refs = moved.unionByName(staying).join(owners, "account_id").groupBy(
+        "customer_id", "transaction_ref").agg(
+        F.expr(f"{_COUNTED} AS txn_count_30d"), F.expr("sum(cents) AS spend_cents"),
+        F.expr("sum(wire) AS wire_cents"))
+    errors = logs.filter("error_code IS NOT NULL").groupBy("customer_id", "log_id").agg(
+        F.expr(f"{_COUNTED} AS error_count_30d"))
+    active = logs.groupBy("customer_id", F.to_date("event_timestamp")).agg(
+        F.expr(f"{_COUNTED} AS active_days_30d"))
+    opened = cases.groupBy("customer_id", "case_id").agg(
+        F.expr(f"{_COUNTED} AS support_cases_30d"),
+        F.expr(f"sum((now - was) * {_UNITS}) AS sentiment_units"),
+        F.expr("sum(CASE WHEN sentiment_score IS NOT NULL THEN now - was END) AS sentiment_n"))
+    signed_up = new_customers.groupBy("customer_id").agg(F.expr("count(1) AS customer_rows"))
+    return add_sums(*[part.filter("customer_id IS NOT NULL").filter(
+        " OR ".join(f"{c} <> 0" for c in part.columns if c in SUMS)) for part in (refs, errors, active, opened)],
+        signed_up)
+
+
+def add_sums(*parts: DataFrame) -> DataFrame:
+    """One row per customer id with the total of each of the ``SUMS``; a part may lack some of them."""
+    def laid_out(part: DataFrame) -> DataFrame:
+        return part.selectExpr("customer_id", *[
+            f"CAST({n if n in part.columns else 'NULL'} AS {'DECIMAL(38,0)' if n.endswith('cents') else 'BIGINT'}) AS {n}"
+            for n in SUMS])
+    return reduce(DataFrame.unionByName, map(laid_out, parts)).groupBy("customer_id").agg(
+        *[F.expr(f"sum({n}) AS {n}") for n in SUMS])
+
+
 def feature_aggregates(customers: DataFrame, accounts: DataFrame | None = None,
                        ledger: DataFrame | None = None, logs: DataFrame | None = None,
                        cases: DataFrame | None = None, as_of=DEFAULT_AS_OF, days: int = 30,
                        join_fanout: bool = False,
                        rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-                       count_log_rows: bool = True) -> DataFrame:
+                       count_log_rows: bool = True,
+                       registered_only: bool = True) -> DataFrame:
     """Raw per-customer aggregates for every distinct customer id.
 
     Each given source contributes rows at its distinct-value level (customer
@@ -176,7 +237,8 @@ def feature_aggregates(customers: DataFrame, accounts: DataFrame | None = None,
     contributes nothing, so reports that need one source read only that one.
     This single aggregation replaces a chain of per-customer outer joins: one
     shuffle instead of one per join, and its partial aggregation collapses a
-    hot customer map-side.
+    hot customer map-side. ``registered_only=False`` adds the ids that have
+    activity but no customer row (yet).
     """
     ids = customers.groupBy("customer_id").agg(F.expr("count(1) AS n"))
     parts = [_part(ids, "'customer'", n="n")]
@@ -191,7 +253,7 @@ def feature_aggregates(customers: DataFrame, accounts: DataFrame | None = None,
     rows = reduce(DataFrame.union, parts)
     agg = rows.groupBy("customer_id").agg(
         *[F.expr(f"{sql} AS {name}") for name, sql in _FEATURE_AGGREGATES])
-    return agg.filter("customer_rows > 0")
+    return agg.filter("customer_rows > 0") if registered_only else agg
 
 
 _MEAN_SENTIMENT = (f"CASE WHEN coalesce(sentiment_n, 0) > 0 THEN CAST(sentiment_units AS DOUBLE)"
@@ -217,11 +279,37 @@ def select_features(aggregates: DataFrame, names: list[str]) -> DataFrame:
     return aggregates.selectExpr("customer_id", *[f"{FEATURE_SQL[n]} AS {n}" for n in names])
 
 
+# What the features are computed from. Each is a sum, so a change of the rows adds to it.
+SUMS = ["customer_rows", "txn_count_30d", "spend_cents", "wire_cents", "error_count_30d",
+        "support_cases_30d", "sentiment_units", "sentiment_n", "active_days_30d"]
+
+
+def running_features(sums: DataFrame, as_of) -> DataFrame:
+    """The features and ``computed_at`` with the ``SUMS`` behind them, for the next refresh to add to.
+
+    Ids without a customer row are kept, with ``customer_rows`` 0: their activity
+    counts once they sign up.
+    """
+    computed_at = as_timestamp(as_of).isoformat(sep=" ", timespec="microseconds")
+    return sums.selectExpr(
+        "customer_id", *[f"{FEATURE_SQL[n]} AS {n}" for n in FEATURE_COLUMNS],
+        f"TIMESTAMP_NTZ '{computed_at}' AS computed_at",
+        *[f"coalesce({n}, 0) AS {n}" for n in SUMS if n not in FEATURE_COLUMNS])
+
+
 def customer_features(customers: DataFrame, accounts: DataFrame, ledger: DataFrame,
                       logs: DataFrame, cases: DataFrame, as_of=DEFAULT_AS_OF,
                       days: int = 30, join_fanout: bool = False,
-                      rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
-    """One row per distinct customer id with the seven features and ``computed_at``."""
+                      rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+                      running: bool = False) -> DataFrame:
+    """One row per distinct customer id with the seven features and ``computed_at``.
+
+    ``running`` gives the form that ``running_features`` describes.
+    """
+    if running:
+        return running_features(feature_aggregates(
+            customers, accounts, ledger, logs, cases, as_of, days, rows_per_task=rows_per_task,
+            count_log_rows=False, registered_only=False), as_of)
     agg = feature_aggregates(customers, accounts, ledger, logs, cases, as_of, days,
                              join_fanout, rows_per_task, count_log_rows=join_fanout)
     if join_fanout:

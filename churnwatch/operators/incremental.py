@@ -13,6 +13,11 @@ Without further word, a row counts as new if it is dated after ``prev_as_of``.
 Where rows can arrive late, give the rows stored since the last refresh as
 ``news``: then arrival decides, and a late row updates its customer however
 old it is.
+
+A job that refreshes often keeps its snapshots in the running form
+(``features.running_features``). The changed customers then come with what to
+add to their sums, so a refresh costs what arrived and left the window, not the
+whole windows of the customers it touches.
 """
 
 from __future__ import annotations
@@ -24,7 +29,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnwatch.functions.timewin import ts_literal, window_start
-from churnwatch.operators.features import FEATURE_COLUMNS, account_owners, customer_features
+from churnwatch.operators.features import (FEATURE_COLUMNS, account_owners, add_sums, customer_features,
+                                           running_features, sum_changes)
 from churnwatch.operators.skew import salted_join
 
 
@@ -48,13 +54,22 @@ def changed_customers(previous: DataFrame, customers: DataFrame, accounts: DataF
                       ledger: DataFrame, logs: DataFrame, cases: DataFrame,
                       prev_as_of: dt.datetime, as_of: dt.datetime, days: int = 30,
                       previous_owners: DataFrame | None = None,
-                      news: tuple[DataFrame, DataFrame, DataFrame] | None = None) -> DataFrame:
+                      news: tuple[DataFrame, DataFrame, DataFrame] | None = None,
+                      new_customers: DataFrame | None = None) -> DataFrame:
     """Distinct ids whose features may differ between the two reporting times.
 
     ``previous`` is the earlier snapshot, ``previous_owners`` the ``account_owners``
     of its time; without them, accounts count as unchanged. ``news`` are the
     ledger, log and case rows that arrived since then, if not told by their dates.
+
+    For a running ``previous``, give the customer rows that arrived as
+    ``new_customers``, and as ``ledger``, ``logs`` and ``cases`` the rows without
+    the news; each id then comes with the changes of its sums. Accounts must be
+    the same at both times; a stored ``previous_owners`` saves finding the pairs anew.
     """
+    if new_customers is not None:
+        owners = account_owners(accounts) if previous_owners is None else previous_owners
+        return sum_changes(new_customers, owners, (ledger, logs, cases), news, prev_as_of, as_of, days)
     new_ledger, new_logs, new_cases = news or (None, None, None)
     touched_accounts = _touched(ledger, "posting_date", "account_id", prev_as_of, as_of, days,
                                 new_ledger).distinct()
@@ -79,8 +94,11 @@ def advance_features(previous: DataFrame, customers: DataFrame, accounts: DataFr
     """The feature snapshot at ``as_of`` from the one at ``prev_as_of``.
 
     ``changed`` may be given as a stored table of the changed customer ids;
-    it is read by five joins, so storing it once saves recomputing it.
+    it is read by five joins, so storing it once saves recomputing it. If it holds
+    the changes of a running ``previous``, they are added up and nothing else is read.
     """
+    if changed is not None and "customer_rows" in changed.columns:
+        return running_features(add_sums(previous, changed), as_of)
     if changed is None:
         changed = changed_customers(previous, customers, accounts, ledger, logs, cases,
                                     prev_as_of, as_of, days, previous_owners)
@@ -100,7 +118,8 @@ def feature_changes(previous: DataFrame, current: DataFrame, changed: DataFrame)
     def values(prefix: str) -> str:
         return f"struct({', '.join(f'{prefix}.{c}' for c in FEATURE_COLUMNS)})"
     now = current.join(changed, "customer_id", "left_semi").alias("now")
-    return now.join(previous.alias("before"), "customer_id", "left").filter(
+    before = previous.join(changed, "customer_id", "left_semi").alias("before")
+    return now.join(before, "customer_id", "left").filter(
         f"before.computed_at IS NULL OR NOT ({values('now')} <=> {values('before')})").select("now.*")
 
 

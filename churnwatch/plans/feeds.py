@@ -9,6 +9,7 @@ adds to what is stored; a refresh that is already stored is not repeated.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from churnwatch.functions.timewin import DEFAULT_AS_OF, ts_literal
 from churnwatch.operators import events, incremental, search
-from churnwatch.operators.features import FEATURE_COLUMNS, customer_features
+from churnwatch.operators.features import FEATURE_COLUMNS, account_owners, customer_features
 from churnwatch.session import workspace
 from churnwatch.sources.bank import EVENT_TIMES, BankStore
 from churnwatch.sources.snapshots import SnapshotStore
@@ -54,36 +55,57 @@ def arrivals(spark: SparkSession, root: str, names: list[str], clock: list[dt.da
     return rows
 
 
+def by_refresh(rows: DataFrame, clock: list[dt.datetime], folder: str) -> Callable[[dt.datetime], DataFrame]:
+    """A reader for the rows that arrive at one refresh of ``clock``.
+
+    The first refresh takes most of a long history straight from ``rows``. What
+    comes later is set apart in ``folder`` once, so that no refresh searches the
+    whole history for its few rows.
+    """
+    rows.filter(F.col("arrive") > ts_literal(clock[0])).hint("rebalance", "arrive") \
+        .write.mode("overwrite").partitionBy("arrive").parquet(folder)
+    later = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return lambda now: (rows if now == clock[0] else later).filter(F.col("arrive") == ts_literal(now))
+
+
 def keep_features_current(spark: SparkSession, root: str, folder: str,
                           clock: list[dt.datetime]) -> DataFrame:
     """Run every refresh that ``folder`` does not hold yet; returns all published changes."""
     store, snaps = BankStore(spark, f"{folder}/bank"), SnapshotStore(spark, f"{folder}/features")
     done = snaps.latest_id() or 0
     if done < len(clock):
-        coming = arrivals(spark, root, [*EVENT_TIMES, "dim_customers"], clock, folder)
+        coming = {name: by_refresh(rows, clock[done:], f"{folder}/arriving/{name}") for name, rows in
+                  arrivals(spark, root, [*EVENT_TIMES, "dim_customers"], clock, folder).items()}
         for name in ("dim_customers", "dim_accounts"):
             store.write(read_table(spark, root, name), name, "start")
+        account_owners(store.read("dim_accounts")).write.mode("overwrite").parquet(f"{folder}/owners")
+        owners = spark.read.parquet(f"{folder}/owners")
     for number, now in list(enumerate(clock, start=1))[done:]:
         load = f"refresh-{number}"
-        for name, rows in coming.items():
-            store.write(rows.filter(F.col("arrive") == ts_literal(now)), name, load)
-        before = clock[number - 2] if number > 1 else now
-        # What left the window since the last refresh is a little older than the window itself.
-        t = store.window(before)
-        current = (t.customers, t.accounts, t.ledger, t.logs, t.cases)
+        for name, arriving in coming.items():
+            store.write(arriving(now), name, load)
         if number == 1:
-            features = customer_features(*current, as_of=now)
-            snaps.publish({"features": features, "changes": lambda written: written("features")}, now, 1)
+            t = store.window(now)
+            snaps.publish({
+                "features": customer_features(t.customers, t.accounts, t.ledger, t.logs, t.cases,
+                                              as_of=now, running=True),
+                "changes": lambda written: written("features").filter("customer_rows > 0")}, now, 1)
             continue
+        # What left the window since the last refresh is a little older than the window itself.
+        before = clock[number - 2]
+        t = store.window(before, without=load)
+        current = (t.customers, t.accounts, t.ledger, t.logs, t.cases)
         previous = snaps.read("features", number - 1)
-        news = tuple(store.load(name, load) for name in EVENT_TIMES)
-        changed = incremental.changed_customers(previous, *current, before, now, news=news)
+        news = {name: arriving(now).drop("arrive") for name, arriving in coming.items()}
         snaps.publish({
-            "changed": changed,
+            "changed": incremental.changed_customers(
+                previous, *current, before, now, news=tuple(news[name] for name in EVENT_TIMES),
+                previous_owners=owners, new_customers=news["dim_customers"]),
             "features": lambda written: incremental.advance_features(
                 previous, *current, before, now, changed=written("changed")),
             "changes": lambda written: incremental.feature_changes(
-                previous, written("features"), written("changed"))}, now, number)
+                previous.filter("customer_rows > 0"), written("features").filter("customer_rows > 0"),
+                written("changed"))}, now, number)
     return reduce(DataFrame.unionByName, [snaps.read("changes", n + 1) for n in range(len(clock))])
 
 
@@ -102,9 +124,10 @@ def grow_index(spark: SparkSession, root: str, folder: str, clock: list[dt.datet
     index = SnapshotStore(spark, f"{folder}/index")
     done = index.latest_id() or 0
     if done < len(clock):
-        logs = arrivals(spark, root, ["app_activity_logs"], clock, folder)["app_activity_logs"]
+        logs = by_refresh(arrivals(spark, root, ["app_activity_logs"], clock, folder)["app_activity_logs"],
+                          clock[done:], f"{folder}/arriving")
     for number, now in list(enumerate(clock, start=1))[done:]:
-        corpus = search.error_corpus(logs.filter(F.col("arrive") == ts_literal(now)))
+        corpus = search.error_corpus(logs(now))
         held = segments(index, "documents", number - 1) if number > 1 else None
         index.publish({
             "documents": search.new_documents(corpus, held),

@@ -77,13 +77,18 @@ class BankStore:
         """The table with the columns that place its rows (event date, load)."""
         return self.spark.read.schema(self._schema(name)).parquet(self.path(name))
 
-    def read(self, name: str, since: dt.datetime | None = None) -> DataFrame:
-        """The table's declared columns; with ``since``, of that date and later ones only."""
+    def read(self, name: str, since: dt.datetime | None = None, without: str | None = None) -> DataFrame:
+        """The table's declared columns; with ``since``, of that date and later ones only.
+
+        ``without`` names a load to leave out.
+        """
         if name == "agent_intervention_log":
             return self.contacts.read()
         rows = self.stored(name)
         if since is not None and name in EVENT_TIMES:
             rows = rows.filter(F.col("event_date") >= F.lit(since.date()))
+        if without is not None:
+            rows = rows.filter(F.col("load") != without)
         return rows.select(*schemas.BASE_TABLES[name].fieldNames())
 
     def load(self, name: str, load: str) -> DataFrame:
@@ -105,18 +110,19 @@ class BankStore:
         return not self.finished(name, load) and \
             self.stored(name).filter(F.col("load") != load).isEmpty()
 
-    def window(self, as_of, days: int = 30) -> StoredTables:
+    def window(self, as_of, days: int = 30, without: str | None = None) -> StoredTables:
         """All tables for jobs that look back ``days`` from ``as_of``: older dates stay unread."""
-        return StoredTables(self, window_start(as_timestamp(as_of), days))
+        return StoredTables(self, window_start(as_timestamp(as_of), days), without)
 
 
 class StoredTables(Tables):
     """The tables of a shared store under the names that jobs use."""
 
-    def __init__(self, store: BankStore, since: dt.datetime | None = None):
+    def __init__(self, store: BankStore, since: dt.datetime | None = None, without: str | None = None):
         super().__init__(store.spark, store.root)
         self._store = store
         self._since = since
+        self._without = without
 
     def _read(self, name: str) -> DataFrame:
-        return self._store.read(name, self._since)
+        return self._store.read(name, self._since, self._without)

@@ -84,3 +84,26 @@ def test_a_grown_index_equals_a_rebuilt_one(spark, small_root, arrived):
     assert grown.count() == grown.select("doc_id").distinct().count() == indexed
     hits = search.search(segments(index, "postings", len(CLOCK)), grown, "ERR 503", 5).collect()
     assert hits == search.search(search.postings(docs), docs, "ERR 503", 5).collect()
+
+
+def test_a_running_refresh_adds_what_moved_and_equals_a_full_one(spark):
+    prev, long_ago = AS_OF - DAY, AS_OF - 30 * DAY - DAY / 2
+    accounts = frame(spark, "dim_accounts", [account("A1", "C1"), account("A2", "C2"), account("A3", "C3")])
+    before, signed_up = (frame(spark, "dim_customers", [customer(c) for c in ids]) for ids in (["C1", "C2"], ["C3"]))
+    # T1 leaves the window with one of its two rows, T2 altogether; C3 was active before signing up.
+    stored = (frame(spark, "fact_transaction_ledger", [
+                  txn("T1", "A1", 1.5, when=long_ago), txn("T1", "A1", 2.25, when=prev), txn("T2", "A1", 4.0, when=long_ago),
+                  txn("T3", "A2", 8.0, when=prev), txn("T4", "A3", 16.0, when=prev)]),
+              frame(spark, "app_activity_logs", [log("L1", "C1", long_ago), log("L2", "C3", prev)]),
+              frame(spark, "support_cases", [case("K1", "C1", 0.2, long_ago), case("K2", "C1", 0.6, prev)]))
+    news = (frame(spark, "fact_transaction_ledger", [txn("T1", "A1", 32.0, when=AS_OF - 20 * DAY),
+                                                     txn("T5", "A1", 64.0, when=long_ago)]),
+            frame(spark, "app_activity_logs", [log("L3", "C1", AS_OF)]),
+            frame(spark, "support_cases", [case("K2", "C1", 0.9, AS_OF)]))
+    previous = customer_features(before, accounts, *stored, as_of=prev, running=True)
+    changed = changed_customers(previous, before, accounts, *stored, prev, AS_OF, news=news, new_customers=signed_up)
+    assert {r["customer_id"] for r in changed.collect()} == {"C1", "C3"}
+    got = advance_features(previous, before, accounts, *stored, prev, AS_OF, changed=changed)
+    full = customer_features(before.unionAll(signed_up), accounts, *[a.unionAll(b) for a, b in zip(stored, news)],
+                             as_of=AS_OF)
+    assert sorted(got.filter("customer_rows > 0").select(*full.columns).collect()) == sorted(full.collect())
